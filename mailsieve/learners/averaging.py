@@ -1,0 +1,69 @@
+"""A linear learner for streams of very many small batches.
+
+Updating one model batch after batch takes as many steps in sequence as there are batches. When
+batches have a fixed size, their number grows with the data. Here every batch is fitted on its own,
+all at once, and the model after a batch is the mean of the fits so far, weighted by their rows
+(Zinkevich et al., 2010).
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from mailsieve.functions import vectors
+from mailsieve.learners.linear import LinearSvm
+from mailsieve.operators.ordering import running_totals
+from mailsieve.runtime import checkpointed, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Iterations of one batch's fit, and the least slack that a row is weighted by.
+ITERATIONS = 20
+LEAST_SLACK = 1e-3
+
+
+def averaged_versions(learner: LinearSvm, rows: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
+    """A table of the model after every ``batch_id``, separately for each value of ``runs``.
+
+    One task fits a whole batch, so this is only for batches of a bounded size.
+    """
+    keys, width, alpha = [*runs, "batch_id"], learner.width, learner.alpha
+    sums = [f"weighted_{dim}" for dim in range(width + 1)]
+
+    def fit_batch(batch: pa.Table) -> pa.Table:
+        train = batch.filter(batch["is_train"])
+        features = train["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        weighted = len(train) * _fit_hinge(features, train["label"].to_numpy(), alpha)
+        columns = {name: batch[name][:1] for name in keys}
+        return pa.table({**columns, "n_rows": [len(train)], **{name: [value] for name, value in zip(sums, weighted)}})
+
+    fitted_columns = StructType.fromDDL(", ".join(["n_rows bigint", *(f"{name} double" for name in sums)]))
+    fits = (
+        rows.select(*keys, "label", "is_train", "features")
+        .groupBy(*keys)
+        .applyInArrow(fit_batch, StructType([*rows.select(*keys).schema, *fitted_columns]))
+    )
+    *weights, intercept = (f"{name} / greatest(n_rows, 1)" for name in sums)
+    models = running_totals(checkpointed(fits), runs, "batch_id", ["n_rows", *sums]).select(
+        *keys,
+        F.lit(learner.name).alias("learner"),
+        F.lit(None).cast("array<bigint>").alias("counts"),
+        F.array(vectors.array_of(weights)).alias("params"),
+        F.expr(intercept).alias("intercept"),
+    )
+    return checkpointed(models)
+
+
+def _fit_hinge(features: np.ndarray, labels: np.ndarray, alpha: float) -> np.ndarray:
+    """Weights and intercept by iteratively reweighted least squares (Groenen et al., 2008)."""
+    signed = np.column_stack([features, np.ones(len(features))]) * (2.0 * labels - 1)[:, None]
+    penalty = np.diag(np.append(np.full(features.shape[1], 2 * alpha * len(features)), 0.0))
+    point = np.zeros(signed.shape[1])
+    for _ in range(ITERATIONS if len(features) else 0):
+        weight = 1 / np.maximum(np.abs(1 - signed @ point), LEAST_SLACK)
+        point = np.linalg.solve((signed.T * weight) @ signed + penalty, signed.T @ (weight + 1))
+    return point

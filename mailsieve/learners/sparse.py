@@ -1,0 +1,112 @@
+"""Classifiers on hashed bigrams, where a row lists its few ``dims`` out of many thousands."""
+
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mailsieve.functions import vectors
+from mailsieve.functions.hashing import HASH_BUCKETS
+from mailsieve.learners.base import Model
+from mailsieve.learners.linear import PENALTY
+from mailsieve.learners.naive_bayes import (
+    LABELS,
+    BernoulliNaiveBayes,
+    MultinomialNaiveBayes,
+    NaiveBayes,
+    log_prior,
+    verdict,
+)
+from mailsieve.operators.emails import FIELDS
+from mailsieve.operators.hashed import CLASS_SIZE_DIM, HASHED_WIDTH, count_by_class
+from mailsieve.operators.lookup import lookup
+from mailsieve.operators.metrics import evaluate
+from mailsieve.operators.ordering import key_span, running_totals
+from mailsieve.runtime import checkpointed
+
+
+def fit_naive_bayes(train: DataFrame) -> dict[str, Model]:
+    """Both naive Bayes models by learner name, from one pass. The hash buckets bound their size."""
+    counts = count_by_class(train).toArrow()
+
+    def model(name: str, amount: str) -> Model:
+        table = np.zeros((len(LABELS), HASHED_WIDTH + 1), np.int64)
+        table[counts["label"].to_numpy(), counts["dim"].to_numpy()] = counts[amount].to_numpy()
+        return Model(name, table[:, CLASS_SIZE_DIM].tolist(), table[:, :HASHED_WIDTH].astype(float).tolist())
+
+    amounts = {BernoulliNaiveBayes.name: "n_emails", MultinomialNaiveBayes.name: "occurrences"}
+    return {name: model(name, amount) for name, amount in amounts.items()}
+
+
+def class_scores(spark: SparkSession, learner: NaiveBayes, model: Model) -> list[Column]:
+    """Each class's log score of a row, summed within the row from the model's weights."""
+    constants = learner.constants(spark, model)
+    dims = F.array_distinct("dims") if isinstance(learner, BernoulliNaiveBayes) else F.col("dims")
+
+    def score(label: int) -> Column:
+        weights = vectors.constant(constants.weights[label])
+        return F.aggregate(dims, F.lit(constants.biases[label]), lambda total, dim: total + weights[dim])
+
+    return [score(label) for label in LABELS]
+
+
+def multinomial_learning_curve(rows: DataFrame, alpha: float = 1.0) -> DataFrame:
+    """One row of metrics per batch, whose held-out rows are scored by the counts up to that batch.
+
+    The models of all batches are running totals per dimension, so the rows, which should be
+    cached, are scanned the same few times however many batches there are.
+    """
+    trains = [f"is_train AND label = {label}" for label in LABELS]
+    terms = rows.select("email_id", "batch_id", "label", "is_train", F.explode_outer("dims").alias("dim"))
+
+    class_sizes = rows.groupBy("batch_id").agg(
+        *(F.expr(f"count_if({trains[label]}) AS rows_{label}") for label in LABELS),
+        *(F.expr(f"sum(if({trains[label]}, size(dims), 0)) AS terms_{label}") for label in LABELS),
+    )
+    term_counts = terms.dropna(subset="dim").groupBy("dim", "batch_id").agg(
+        F.expr("bool_or(NOT is_train) AS is_needed"),
+        *(F.expr(f"count_if({trains[label]}) AS count_{label}") for label in LABELS),
+    )
+    span = key_span(rows, "batch_id")
+    class_sizes = running_totals(class_sizes, [], "batch_id", class_sizes.columns[1:], span)
+    term_counts = running_totals(term_counts, ["dim"], "batch_id", ["count_0", "count_1"], span).where("is_needed")
+
+    held_out = (
+        lookup(terms.where("NOT is_train"), checkpointed(term_counts), ["dim", "batch_id"])
+        .groupBy("email_id", "batch_id", "label", "is_train")
+        .agg(
+            F.count("dim").alias("n_terms"),
+            *(F.sum(F.log(F.col(f"count_{label}") + alpha)).alias(f"log_counts_{label}") for label in LABELS),
+        )
+    )
+    scores = [
+        log_prior(F.col(f"rows_{label}"), F.col("rows_0") + F.col("rows_1"))
+        + F.coalesce(f"log_counts_{label}", F.lit(0.0))
+        - F.col("n_terms") * F.log(F.col(f"terms_{label}") + alpha * HASHED_WIDTH)
+        for label in LABELS
+    ]
+    scored = lookup(held_out, checkpointed(class_sizes), ["batch_id"]).withColumn("prediction", verdict(*scores))
+    return evaluate(scored.unionByName(rows.where("is_train"), allowMissingColumns=True), ["batch_id"])
+
+
+def fit_svm(train: DataFrame, alpha: float = PENALTY, max_iterations: int = 30) -> PipelineModel:
+    """A linear hinge-loss classifier on ``subject_bigrams`` and ``message_bigrams``.
+
+    The hashed counts are scaled to unit length, so that long messages do not outweigh the rest.
+    """
+    counts = [f"{field}_counts" for field in FIELDS]
+    stages = [
+        *(HashingTF(inputCol=f"{field}_bigrams", outputCol=f"{field}_counts", numFeatures=HASH_BUCKETS) for field in FIELDS),
+        VectorAssembler(inputCols=counts, outputCol="counts"),
+        Normalizer(inputCol="counts", outputCol="features"),
+        LinearSVC(regParam=alpha, standardization=False, maxIter=max_iterations, tol=1e-4),
+    ]
+    return Pipeline(stages=stages).fit(train)
+
+
+def svm_scores(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the fitted classifier's ``score``."""
+    return model.transform(rows).select(*rows.columns, vector_to_array("rawPrediction")[1].alias("score"))
