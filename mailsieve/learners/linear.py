@@ -6,6 +6,7 @@ penalised. Stepping row by row would tie a batch to one task, so each step is on
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -97,6 +98,19 @@ class Fit:
     lower_bound: float
 
 
+class _Step(NamedTuple):
+    """A Newton step from the point of ``fit``.
+
+    ``gain`` is twice the drop that it promises, and ``blur`` the part of the gap between objective
+    and bound that only less smoothing can close.
+    """
+
+    fit: Fit
+    direction: np.ndarray
+    gain: float
+    blur: float
+
+
 @dataclass(frozen=True, kw_only=True)
 class NewtonSvm(LinearSvm):
     """Takes Newton steps on a smoothed hinge (Chapelle, 2007), which need no learning rate.
@@ -109,36 +123,41 @@ class NewtonSvm(LinearSvm):
         """One step that lowers the batch's objective. The smoothing shrinks until there is one."""
         signed, point, smoothing = self._signed(train), self._as_point(model), 0.5
         while smoothing >= LEAST_SMOOTHING:
-            fit, step = self._newton_step(signed, point, smoothing)
-            if fit.objective <= fit.lower_bound:
+            step = self._newton_step(signed, point, smoothing)
+            if step.fit.objective <= step.fit.lower_bound:
                 break
-            if length := self._best_length(signed, point, step, smoothing=0.0):
-                return self._as_model(point + length * step)
+            if length := self._best_length(signed, point, step.direction, smoothing=0.0):
+                return self._as_model(point + length * step.direction)
             smoothing /= 8
         return model
 
     def fit(self, train: DataFrame, tolerance: float = 0.02, max_steps: int = 100) -> Fit:
-        """Step until the objective is proven within the share ``tolerance`` of the least possible."""
+        """Step until the objective is proven within the share ``tolerance`` of the least possible.
+
+        The smoothing is halved whenever it, and not the distance still to go, keeps the gap open.
+        """
         signed, point, smoothing = self._signed(train), np.zeros(self.width + 1), 0.5
         for _ in range(max_steps):
-            fit, step = self._newton_step(signed, point, smoothing)
-            allowed_gap = tolerance * max(fit.lower_bound, 0.01)
-            if fit.objective - fit.lower_bound <= allowed_gap:
-                return fit
-            point = point + self._best_length(signed, point, step, smoothing) * step
-            smoothing = max(smoothing / 2, allowed_gap)
+            step = self._newton_step(signed, point, smoothing)
+            allowed_gap = tolerance * max(step.fit.lower_bound, 0.01)
+            if step.fit.objective - step.fit.lower_bound <= allowed_gap:
+                return step.fit
+            point = point + self._best_length(signed, point, step.direction, smoothing) * step.direction
+            if step.blur > max(step.gain, allowed_gap / 2):
+                smoothing /= 2
         raise ArithmeticError(f"the linear model did not converge in {max_steps} steps")
 
-    def _newton_step(self, signed: DataFrame, point: np.ndarray, smoothing: float) -> tuple[Fit, np.ndarray]:
+    def _newton_step(self, signed: DataFrame, point: np.ndarray, smoothing: float) -> _Step:
         """How good the point is, and where the smoothed objective's curvature says to go."""
         size = self.width + 1
-        n_rows, loss, pull, spam_pull, curvature = (
+        n_rows, loss, blur, pull, spam_pull, curvature = (
             signed.withColumn("slack", 1 - self._margin(point))
             .selectExpr("*", f"sqrt(slack * slack + {smoothing**2!r}D) AS radius")
             .selectExpr("*", "(1 + slack / radius) / 2 AS slope", f"{smoothing**2 / 2!r}D / (radius * radius * radius) AS bend")
             .agg(
                 F.count("*"),
                 F.expr("avg(greatest(slack, 0D))"),
+                F.expr("avg(greatest(slack, 0D) - slope * slack)"),
                 vectors.total("signed", size, weight="slope"),
                 vectors.total("signed", size, weight=f"if(get(signed, {self.width}) > 0, slope, 0D)"),
                 vectors.product_totals("signed", size, weight="bend"),
@@ -146,14 +165,16 @@ class NewtonSvm(LinearSvm):
             .first()
         )
         if n_rows == 0:
-            return Fit(self._as_model(point), 0, 0.0, 0.0), np.zeros(size)
+            return _Step(Fit(self._as_model(point), 0, 0.0, 0.0), np.zeros(size), 0.0, 0.0)
         pull, spam_pull = np.array(pull) / n_rows, np.array(spam_pull) / n_rows
         hessian = np.zeros((size, size))
         hessian[np.triu_indices(size)] = np.array(curvature) / n_rows
         hessian += np.triu(hessian, 1).T + np.diag(self._penalties)
-        step = np.linalg.lstsq(hessian, pull - self._penalties * point, rcond=None)[0]
+        downhill = pull - self._penalties * point
+        direction = np.linalg.lstsq(hessian, downhill, rcond=None)[0]
         bound = self._dual_objective(pull - spam_pull, spam_pull)
-        return Fit(self._as_model(point), n_rows, loss + self._penalty(point), bound), step
+        fit = Fit(self._as_model(point), n_rows, loss + self._penalty(point), bound)
+        return _Step(fit, direction, float(downhill @ direction), blur)
 
     def _best_length(self, signed: DataFrame, point: np.ndarray, step: np.ndarray, smoothing: float) -> float:
         """The multiple of the step with the lowest objective, or 0 if none is lower than now."""

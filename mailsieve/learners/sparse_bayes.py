@@ -1,17 +1,11 @@
-"""Classifiers on hashed bigrams, where a row lists its few ``dims`` out of many thousands."""
+"""Naive Bayes on hashed bigrams, where a row lists its few ``dims`` out of many thousands."""
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve.functions import vectors
-from mailsieve.functions.hashing import HASH_BUCKETS
 from mailsieve.learners.base import Model
-from mailsieve.learners.linear import PENALTY
 from mailsieve.learners.naive_bayes import (
     LABELS,
     BernoulliNaiveBayes,
@@ -20,7 +14,6 @@ from mailsieve.learners.naive_bayes import (
     log_prior,
     verdict,
 )
-from mailsieve.operators.emails import FIELDS
 from mailsieve.operators.hashed import CLASS_SIZE_DIM, HASHED_WIDTH, count_by_class
 from mailsieve.operators.lookup import lookup
 from mailsieve.operators.metrics import evaluate
@@ -28,7 +21,7 @@ from mailsieve.operators.ordering import key_span, running_totals
 from mailsieve.runtime import checkpointed
 
 
-def fit_naive_bayes(train: DataFrame) -> dict[str, Model]:
+def fit(train: DataFrame) -> dict[str, Model]:
     """Both naive Bayes models by learner name, from one pass. The hash buckets bound their size."""
     counts = count_by_class(train).toArrow()
 
@@ -53,8 +46,8 @@ def class_scores(spark: SparkSession, learner: NaiveBayes, model: Model) -> list
     return [score(label) for label in LABELS]
 
 
-def multinomial_learning_curve(rows: DataFrame, alpha: float = 1.0) -> DataFrame:
-    """One row of metrics per batch, whose held-out rows are scored by the counts up to that batch.
+def learning_curve(rows: DataFrame, alpha: float = 1.0) -> DataFrame:
+    """One row of metrics per batch, whose holdout is scored by the multinomial model up to that batch.
 
     The models of all batches are running totals per dimension, so the rows, which should be
     cached, are scanned the same few times however many batches there are.
@@ -90,23 +83,3 @@ def multinomial_learning_curve(rows: DataFrame, alpha: float = 1.0) -> DataFrame
     ]
     scored = lookup(held_out, checkpointed(class_sizes), ["batch_id"]).withColumn("prediction", verdict(*scores))
     return evaluate(scored.unionByName(rows.where("is_train"), allowMissingColumns=True), ["batch_id"])
-
-
-def fit_svm(train: DataFrame, alpha: float = PENALTY, max_iterations: int = 30) -> PipelineModel:
-    """A linear hinge-loss classifier on ``subject_bigrams`` and ``message_bigrams``.
-
-    The hashed counts are scaled to unit length, so that long messages do not outweigh the rest.
-    """
-    counts = [f"{field}_counts" for field in FIELDS]
-    stages = [
-        *(HashingTF(inputCol=f"{field}_bigrams", outputCol=f"{field}_counts", numFeatures=HASH_BUCKETS) for field in FIELDS),
-        VectorAssembler(inputCols=counts, outputCol="counts"),
-        Normalizer(inputCol="counts", outputCol="features"),
-        LinearSVC(regParam=alpha, standardization=False, maxIter=max_iterations, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(train)
-
-
-def svm_scores(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the fitted classifier's ``score``."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("rawPrediction")[1].alias("score"))

@@ -8,9 +8,11 @@ fixed number of rows, however large the group and however its keys are scattered
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsieve.runtime import checkpointed
+
 # A window covers at most 2**10 of the caller's rows, which may be wide, or 2**18 block totals.
 ROW_BITS = 10
 TOTAL_BITS = 18
@@ -22,6 +24,15 @@ def key_span(rows: DataFrame, order: str) -> int:
     return 0 if low is None else high - low + 1
 
 
+def sort_key(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a unique integer column that rises with any ``order``, for use as the order key below.
+
+    The rows are sorted by range. The key depends on where the ranges happened to be cut, so it is
+    checkpointed before anything relies on it.
+    """
+    return checkpointed(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str], span: int | None = None
 ) -> DataFrame:

@@ -2,23 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.functions import text
 from mailsieve.functions.hashing import is_train
 from mailsieve.functions.labels import class_name
-from mailsieve.learners import BernoulliNaiveBayes, MultinomialNaiveBayes, sparse
+from mailsieve.learners import BernoulliNaiveBayes, MultinomialNaiveBayes, sparse_bayes, sparse_svm
 from mailsieve.learners.linear import PENALTY
 from mailsieve.learners.naive_bayes import NaiveBayes, verdict
-from mailsieve.operators.emails import FIELDS, labelled, unlabelled
+from mailsieve.operators.emails import labelled, unlabelled
 from mailsieve.operators.hashed import HASHED_WIDTH, hash_emails
 from mailsieve.operators.metrics import CONFUSION, evaluate, evaluate_each
 from mailsieve.runtime import cached
 from mailsieve.sources.folders import output_folder
+from mailsieve.sources.models import ModelStore
 from mailsieve.sources.tables import SPLITS, read_emails, read_stop_words, stream_table
-from mailsieve.sources.versioned import VersionedTable, save
+from mailsieve.sources.versioned import save
 from mailsieve.streaming.filtering import HashedCounts
 
 
@@ -29,7 +28,7 @@ def hashed_nb_learning_curve(
     emails = labelled(read_emails(spark, data_dir)).withColumn("is_train", is_train("email_id"))
     hashed = hash_emails(emails, read_stop_words(spark, data_dir), ["email_id", "batch_id", "label", "is_train"])
     with cached(hashed):
-        curve = save(sparse.multinomial_learning_curve(hashed, alpha), output_folder(spark, out_dir) / "metrics")
+        curve = save(sparse_bayes.learning_curve(hashed, alpha), output_folder(spark, out_dir) / "metrics")
     return curve.select("batch_id", "n_train", "n_test", *CONFUSION, "accuracy", "f1")
 
 
@@ -59,11 +58,11 @@ def nb_alpha_sweep(spark: SparkSession, data_dir: str, *, alphas: Sequence[float
     """
     stop_words = read_stop_words(spark, data_dir)
     train, test = (hash_emails(split, stop_words, ["label"]) for split in _splits(spark, data_dir))
-    models = sparse.fit_naive_bayes(train)
+    models = sparse_bayes.fit(train)
     variants = [
         (
             {"model": kind.name, "alpha": float(alpha)},
-            verdict(*sparse.class_scores(spark, kind(width=HASHED_WIDTH, alpha=alpha), models[kind.name])),
+            verdict(*sparse_bayes.class_scores(spark, kind(width=HASHED_WIDTH, alpha=alpha), models[kind.name])),
         )
         for kind in (BernoulliNaiveBayes, MultinomialNaiveBayes)
         for alpha in alphas
@@ -76,20 +75,14 @@ def hashed_svm_test_predictions(
 ) -> DataFrame:
     """Train a linear spam filter on the train split and classify the test split.
 
-    Writes the ``model`` as a Spark ML pipeline, the ``predictions`` and their ``metrics``. Without
-    training rows there is no model and every score is 0.
+    Writes the model to ``models``, and the ``predictions`` and their ``metrics``.
     """
     out, stop_words = output_folder(spark, out_dir), read_stop_words(spark, data_dir)
-    bigrams = [text.bigrams(field, stop_words).alias(f"{field}_bigrams") for field in FIELDS]
-    train, test = (split.select("email_id", "label", *bigrams) for split in _splits(spark, data_dir))
-    if train.isEmpty():
-        scored = test.withColumn("score", F.lit(0.0))
-    else:
-        models = VersionedTable(out / "model")
-        with models.new_version() as draft:
-            sparse.fit_svm(train, alpha).save(draft.path)
-        scored = sparse.svm_scores(test, PipelineModel.load(models.location(models.versions()[-1]).path))
-    predictions = save(scored.selectExpr("email_id", "label", "score", "int(score > 0) AS prediction"), out / "predictions")
+    train, test = (hash_emails(split, stop_words, ["email_id", "label"]) for split in _splits(spark, data_dir))
+    model = sparse_svm.fit(train, alpha)
+    ModelStore(out / "models").save(model)
+    scored = test.select("email_id", "label", sparse_svm.score(model).alias("score"))
+    predictions = save(scored.withColumn("prediction", (F.col("score") > 0).cast("int")), out / "predictions")
     save(evaluate(predictions), out / "metrics")
     return predictions
 
@@ -114,8 +107,8 @@ def _splits(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _classify(learner: NaiveBayes, train: DataFrame, emails: DataFrame, stop_words: list[str], keep: list[str]) -> DataFrame:
     """Both classes' scores and the prediction; no rows if a class has no training row."""
-    model = sparse.fit_naive_bayes(hash_emails(train, stop_words, ["label"]))[learner.name]
-    score_0, score_1 = sparse.class_scores(emails.sparkSession, learner, model)
+    model = sparse_bayes.fit(hash_emails(train, stop_words, ["label"]))[learner.name]
+    score_0, score_1 = sparse_bayes.class_scores(emails.sparkSession, learner, model)
     return (
         hash_emails(emails if all(model.counts) else emails.limit(0), stop_words, keep)
         .select(*keep, score_0.alias("score_0"), score_1.alias("score_1"))

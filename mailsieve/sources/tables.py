@@ -1,9 +1,11 @@
 """The input tables, each stored as ``<data_dir>/<name>.parquet``, and their declared schemas."""
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve.runtime import spread
+from mailsieve.sources.folders import Folder
 
 SCHEMAS = {
     "emails": "email_id bigint, batch_id bigint, split_name string, subject string, message string, ham_spam string",
@@ -65,7 +67,9 @@ def read_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    """The stop-word list."""
+    """The ``stop_words`` table or, if there is none, Spark's English list and the lone hyphen."""
+    if not Folder(spark, f"{data_dir}/stop_words.parquet").exists():
+        return sorted([*StopWordsRemover.loadDefaultStopWords("english"), "-"])
     rows = read_table(spark, data_dir, "stop_words").take(MAX_STOP_WORDS + 1)
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"a stop-word list may hold at most {MAX_STOP_WORDS} words")

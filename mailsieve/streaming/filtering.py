@@ -16,7 +16,7 @@ from mailsieve.sources.versioned import VersionedTable
 from mailsieve.streaming.job import StreamJob
 
 # A single e-mail has no batch to take a range from, so this range is scaled to [0, 1].
-VECTOR_RANGE = (-0.5, 0.5)
+VECTOR_RANGE = (-0.25, 0.25)
 
 # A score this close to zero is no evidence of spam.
 LEAST_SPAM_SCORE = 1e-9
