@@ -56,7 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, show, result_dir = (settings.pop(name) for name in ("job", "show", "result_dir"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"mailsieve {job.__name__}").getOrCreate()
+    builder = SparkSession.builder.appName(f"mailsieve {job.__name__}")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
     result = job(spark, **settings)
     if result_dir:
         result.write.parquet(result_dir)

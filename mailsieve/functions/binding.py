@@ -1,4 +1,4 @@
-"""Naming an intermediate value inside a column expression."""
+"""Making sure that a costly expression is evaluated only once per row."""
 
 from collections.abc import Callable
 
@@ -13,3 +13,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     would make work on long texts quadratic. A lambda's own argument is only looked up.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def pinned(**columns: Column) -> Column:
+    """New columns for a ``select`` whose expressions the optimiser will not copy elsewhere.
+
+    They come from a generator of one row. An ordinary column's expression is copied into every
+    later filter on it, which would parse a text twice. A constant is copied into the generated
+    code, which would be compiled anew for every step of an iterative fit.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

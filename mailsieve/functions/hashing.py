@@ -21,6 +21,11 @@ def bucket(term: Column | str, buckets: int = HASH_BUCKETS) -> Column:
     return (portable_hash(term) % buckets).cast("int")
 
 
+def quick_bucket(term: Column | str, buckets: int = HASH_BUCKETS) -> Column:
+    """Like ``bucket`` but far cheaper, for models that only Spark has to apply."""
+    return F.pmod(F.hash(term), F.lit(buckets))
+
+
 def is_train(*ids: Column | str, seed: int = SEED, percent: int = TRAIN_PERCENT) -> Column:
     """Whether the row with these ids trains; the others are held out."""
     return portable_hash(F.concat_ws(":", F.lit(seed), *ids)) % 100 < percent

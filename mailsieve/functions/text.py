@@ -54,8 +54,12 @@ def tokens(text: Column | str) -> Column:
 
 
 def without_stop_words(words: Column | str, stop_words: Sequence[str]) -> Column:
-    """The tokens that are no stop word, in order and with their repeats."""
-    return F.filter(words, lambda word: ~word.isin(*stop_words))
+    """The tokens that are no stop word, in order and with their repeats.
+
+    The list goes to the JVM as one piece of SQL, not word by word; in hex it needs no escaping.
+    """
+    listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in stop_words)
+    return F.call_function("filter", words, F.expr(f"token -> token NOT IN ({listed})" if listed else "token -> true"))
 
 
 def neighbour_pairs(words: Column) -> Column:

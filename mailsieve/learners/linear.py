@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions import numbers, vectors
+from mailsieve.functions.binding import pinned
 from mailsieve.learners.base import Learner, Model, has_shape
 
 PENALTY = 0.0001
@@ -66,8 +67,11 @@ class LinearSvm(Learner):
         values = [f"(2D * label - 1) * {value}" for value in [*vectors.entries("features", self.width), "1"]]
         return train.select(vectors.array_of(values).alias("signed"))
 
-    def _margin(self, point: np.ndarray) -> Column:
-        return vectors.dot("signed", point.tolist(), self.width + 1)
+    def _with_margins(self, signed: DataFrame, **points: np.ndarray) -> DataFrame:
+        """Add each row's margin at each point, under the point's name."""
+        constants = pinned(**{name: vectors.constant(point.tolist()) for name, point in points.items()})
+        margins = {name: vectors.dot("signed", name, self.width + 1) for name in points}
+        return signed.select("signed", constants).withColumns(margins)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -81,7 +85,7 @@ class SubgradientSvm(LinearSvm):
         signed, point = self._signed(train), self._as_point(model)
         sums = [F.count("*"), vectors.total("signed", self.width + 1, weight="if(margin <= 1, 1D, 0D)")]
         for _ in range(self.steps):
-            n_rows, pull = signed.withColumn("margin", self._margin(point)).agg(*sums).first()
+            n_rows, pull = self._with_margins(signed, margin=point).agg(*sums).first()
             if n_rows == 0:
                 break
             point = (1 - self.rate * self._penalties) * point + self.rate / n_rows * np.array(pull)
@@ -149,43 +153,42 @@ class NewtonSvm(LinearSvm):
 
     def _newton_step(self, signed: DataFrame, point: np.ndarray, smoothing: float) -> _Step:
         """How good the point is, and where the smoothed objective's curvature says to go."""
-        size = self.width + 1
-        n_rows, loss, blur, pull, spam_pull, curvature = (
-            signed.withColumn("slack", 1 - self._margin(point))
-            .selectExpr("*", f"sqrt(slack * slack + {smoothing**2!r}D) AS radius")
-            .selectExpr("*", "(1 + slack / radius) / 2 AS slope", f"{smoothing**2 / 2!r}D / (radius * radius * radius) AS bend")
+        by_dim = sorted(
+            self._with_margins(signed, margin=point)
+            .selectExpr("signed", "1 - margin AS slack", f"hypot(1 - margin, {smoothing!r}D) AS radius")
+            .selectExpr("*", "(1 + slack / radius) / 2 AS slope", f"{smoothing**2 / 2!r}D / pow(radius, 3) AS bend")
+            .selectExpr("*", "posexplode(signed) AS (dim, value)")
+            .groupBy("dim")
             .agg(
-                F.count("*"),
-                F.expr("avg(greatest(slack, 0D))"),
-                F.expr("avg(greatest(slack, 0D) - slope * slack)"),
-                vectors.total("signed", size, weight="slope"),
-                vectors.total("signed", size, weight=f"if(get(signed, {self.width}) > 0, slope, 0D)"),
-                vectors.product_totals("signed", size, weight="bend"),
+                F.expr("count(*) AS n_rows"),
+                F.expr("avg(greatest(slack, 0D)) AS loss"),
+                F.expr("avg(greatest(slack, 0D) - slope * slack) AS blur"),
+                F.expr(f"avg(if(signed[{self.width}] < 0, slope * value, 0D)) AS ham_pull"),
+                F.expr(f"avg(if(signed[{self.width}] > 0, slope * value, 0D)) AS spam_pull"),
+                vectors.total("signed", len(point), weight="bend * value").alias("curvature"),
             )
-            .first()
+            .collect()
         )
-        if n_rows == 0:
-            return _Step(Fit(self._as_model(point), 0, 0.0, 0.0), np.zeros(size), 0.0, 0.0)
-        pull, spam_pull = np.array(pull) / n_rows, np.array(spam_pull) / n_rows
-        hessian = np.zeros((size, size))
-        hessian[np.triu_indices(size)] = np.array(curvature) / n_rows
-        hessian += np.triu(hessian, 1).T + np.diag(self._penalties)
-        downhill = pull - self._penalties * point
-        direction = np.linalg.lstsq(hessian, downhill, rcond=None)[0]
-        bound = self._dual_objective(pull - spam_pull, spam_pull)
-        fit = Fit(self._as_model(point), n_rows, loss + self._penalty(point), bound)
+        if not by_dim:
+            return _Step(Fit(self._as_model(point), 0, 0.0, 0.0), np.zeros_like(point), 0.0, 0.0)
+        _, n_rows, loss, blur, *_ = by_dim[0]
+        ham_pull, spam_pull, curvature = map(np.array, zip(*(row[-3:] for row in by_dim)))
+        downhill = ham_pull + spam_pull - self._penalties * point
+        direction = np.linalg.lstsq(curvature / n_rows + np.diag(self._penalties), downhill, rcond=None)[0]
+        fit = Fit(self._as_model(point), n_rows, loss + self._penalty(point), self._dual_objective(ham_pull, spam_pull))
         return _Step(fit, direction, float(downhill @ direction), blur)
 
     def _best_length(self, signed: DataFrame, point: np.ndarray, step: np.ndarray, smoothing: float) -> float:
         """The multiple of the step with the lowest objective, or 0 if none is lower than now."""
-        slacks = [f"(slack - {length!r}D * gain)" for length in STEP_LENGTHS]
         losses = (
-            signed.select((1 - self._margin(point)).alias("slack"), self._margin(step).alias("gain"))
-            .select(vectors.array_of([f"avg({u} + sqrt({u} * {u} + {smoothing**2!r}D)) / 2" for u in slacks]))
-            .first()[0]
+            self._with_margins(signed, margin=point, gain=step)
+            .withColumn("length", F.explode(vectors.constant(STEP_LENGTHS)))
+            .selectExpr("length", "1 - margin - length * gain AS slack")
+            .groupBy("length")
+            .agg(F.expr(f"avg(slack + sqrt(slack * slack + {smoothing**2!r}D)) / 2"))
+            .collect()
         )
-        objectives = [loss + self._penalty(point + length * step) for loss, length in zip(losses, STEP_LENGTHS)]
-        return STEP_LENGTHS[np.argmin(objectives)]
+        return min((loss + self._penalty(point + length * step), length) for length, loss in losses)[1]
 
     def _penalty(self, point: np.ndarray) -> float:
         return float(self._penalties @ point**2 / 2)

@@ -61,7 +61,8 @@ class NaiveBayes(Learner):
 
     def update(self, model: Model, train: DataFrame) -> Model:
         batch = train.agg(*self._sums("true")).select(*self._as_model()).first()
-        return Model(self.name, np.add(model.counts, batch.counts).tolist(), np.add(model.params, batch.params).tolist())
+        counts, params = np.add(model.counts, batch.counts), np.add(model.params, batch.params)
+        return Model(self.name, counts.tolist(), params.tolist())
 
     def versions(self, rows: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
         """A table of the model after every ``batch_id``, separately for each value of ``runs``."""
@@ -86,7 +87,8 @@ class NaiveBayes(Learner):
         evidence = [self.evidence(feature) for feature in vectors.entries("features", self.width)]
 
         def score(label: int) -> Column:
-            terms = (f"{amount} * {weight}" for amount, weight in zip(evidence, vectors.entries(f"weights[{label}]", self.width)))
+            weights = vectors.entries(f"weights[{label}]", self.width)
+            terms = (f"{amount} * {weight}" for amount, weight in zip(evidence, weights))
             return F.expr(" + ".join([f"biases[{label}]", *terms]))
 
         scored = rows.withColumns({f"score_{label}": score(label) for label in LABELS})
@@ -97,7 +99,8 @@ class NaiveBayes(Learner):
         return (
             models.select("*", F.posexplode(F.array(*map(self.probabilities, LABELS))).alias("class_no", "of_class"))
             .select("*", F.posexplode("of_class").alias("dim", "probability"))
-            .selectExpr(*keep, "class_no", "dim", "counts[class_no] AS n_rows", "params[class_no][dim] AS total", "probability")
+            .withColumns({"n_rows": F.expr("counts[class_no]"), "total": F.expr("params[class_no][dim]")})
+            .select(*keep, "class_no", "dim", "n_rows", "total", "probability")
         )
 
     def _sums(self, trains: str) -> list[Column]:
@@ -106,7 +109,8 @@ class NaiveBayes(Learner):
             in_class = f"{trains} AND label = {label}"
             sums.append(f"count_if({in_class}) AS rows_{label}")
             for dim, feature in enumerate(vectors.entries("features", self.width)):
-                sums.append(f"coalesce(sum({self.evidence(feature)}) FILTER (WHERE {in_class}), 0D) AS total_{label}_{dim}")
+                total = f"sum({self.evidence(feature)}) FILTER (WHERE {in_class})"
+                sums.append(f"coalesce({total}, 0D) AS total_{label}_{dim}")
         return [F.expr(text) for text in sums]
 
     def _as_model(self) -> list[Column]:

@@ -35,7 +35,7 @@ INTERCEPT_RATE = 0.02
 def fit(train: DataFrame, alpha: float = PENALTY, epochs: int = 3) -> Model:
     """Fit on rows with ``label``, ``dims`` and a unique ``email_id``."""
     shards = max(1, math.ceil(train.count() / SHARD_ROWS))
-    dealt = train.withColumn("shard", F.pmod(F.xxhash64("email_id"), F.lit(shards))).repartition(shards, "shard")
+    dealt = train.withColumn("shard", F.pmod(F.hash("email_id"), F.lit(shards))).repartitionById(shards, "shard")
     point = np.zeros(HASHED_WIDTH + 1)
     with cached(dealt):
         for epoch in range(epochs):

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions import numbers, text, vectors
+from mailsieve.functions.binding import pinned
 from mailsieve.operators.feature_rows import FEATURE_WIDTH
 from mailsieve.operators.ordering import number_rows
 from mailsieve.runtime import checkpointed
@@ -14,6 +15,7 @@ CLUSTERS = 2
 SNAPSHOT = ("experiment_id", "batch_no")
 
 _PATH = r"\Aclusters/batch([0-9]+)_kmeans\.txt\z"
+_ONLY_NUMBERS = rf"\A\s*+(?:{numbers.DECIMAL}(?:\s++|\z))++\z"
 
 
 def centroid_file(batch_no: int, centres: Sequence[Sequence[float]]) -> tuple[str, str]:
@@ -24,16 +26,14 @@ def centroid_file(batch_no: int, centres: Sequence[Sequence[float]]) -> tuple[st
 
 def parse(files: DataFrame) -> DataFrame:
     """Add ``batch_no``, all the file's ``coordinates``, and the ``reason`` if it is rejected."""
-    coordinates = F.transform(F.split(text.stripped("content"), r"\s+"), lambda cell: numbers.finite_number(cell))
+    batch_no = F.regexp_extract("file_path", _PATH, 1).try_cast("bigint")
+    cells = F.split(text.stripped("content"), r"\s+")
+    coordinates = F.when(F.col("content").rlike(_ONLY_NUMBERS), cells.try_cast("array<double>"))
     reason = (
         F.when(F.col("batch_no").isNull(), "unknown path")
         .when(~vectors.is_finite("coordinates", CLUSTERS * FEATURE_WIDTH), "wrong shape")
     )
-    return (
-        files.withColumn("batch_no", F.regexp_extract("file_path", _PATH, 1).try_cast("bigint"))
-        .withColumn("coordinates", F.explode(F.array(coordinates)))
-        .withColumn("reason", reason)
-    )
+    return files.select("*", pinned(batch_no=batch_no, coordinates=coordinates)).withColumn("reason", reason)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

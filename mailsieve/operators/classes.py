@@ -3,21 +3,23 @@
 Rows are first reduced to one count per label, and only those counts are ranked.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.operators.lookup import lookup
+from mailsieve.operators.ordering import rank_rows
 from mailsieve.runtime import checkpointed
 
 
 def index_by_frequency(rows: DataFrame) -> DataFrame:
     """Add each label's rank from 0, commonest first: ``label`` in its batch, ``overall_label`` in all."""
-    counts = rows.groupBy("batch_id", "label_text").agg(F.count("*").alias("n_rows"))
-    overall = counts.groupBy("label_text").agg(F.sum("n_rows").alias("n_rows"))
-    index = counts.select("batch_id", "label_text", _frequency_rank(["batch_id"]).alias("label")).join(
-        overall.select("label_text", _frequency_rank([]).alias("overall_label")), "label_text"
+    by_frequency = [F.desc("n_rows"), "label_text"]
+    in_batch = checkpointed(rows.groupBy("batch_id", "label_text").agg(F.count("*").alias("n_rows")))
+    overall = in_batch.groupBy("label_text").agg(F.sum("n_rows").alias("n_rows"))
+    index = (
+        rank_rows(in_batch, ["batch_id"], by_frequency, "label")
+        .join(rank_rows(overall, [], by_frequency, "overall_label"), "label_text")
+        .select("batch_id", "label_text", F.col("label").cast("int"), F.col("overall_label").cast("int"))
     )
     return lookup(rows, checkpointed(index), ["batch_id", "label_text"])
 
@@ -27,16 +29,15 @@ def discover(rows: DataFrame) -> DataFrame:
 
     ``class_no`` is null for the labels that only turn up later or only in held-out rows.
     """
-    labels = rows.groupBy("label_text").agg(
-        F.count("*").alias("n_emails"),
-        F.min("batch_id").alias("first_batch_id"),
-        F.min(F.when(F.col("is_train"), F.col("batch_id"))).alias("first_trained"),
+    labels = checkpointed(
+        rows.groupBy("label_text").agg(
+            F.count("*").alias("n_emails"),
+            F.min("batch_id").alias("first_batch_id"),
+            F.min(F.when(F.col("is_train"), F.col("batch_id"))).alias("first_trained"),
+        )
+    )
+    classes = labels.where(F.col("first_trained") == labels.agg(F.min("first_trained")).first()[0])
+    numbered = rank_rows(classes.select("label_text"), [], ["label_text"], "class_no")
+    return labels.join(numbered, "label_text", "left").select(
+        "label_text", F.col("class_no").cast("int"), "n_emails", "first_batch_id"
     )
-    labels = checkpointed(labels)
-    from_the_start = F.col("first_trained") == labels.agg(F.min("first_trained")).first()[0]
-    place = F.row_number().over(Window.partitionBy("first_trained").orderBy("label_text")) - 1
-    return labels.select("label_text", F.when(from_the_start, place).alias("class_no"), "n_emails", "first_batch_id")
-
-
-def _frequency_rank(groups: Sequence[str]) -> Column:
-    return F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("n_rows"), "label_text")) - 1

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions import json_text, text
-from mailsieve.functions.binding import let
+from mailsieve.functions.binding import let, pinned
 from mailsieve.functions.labels import class_number
 
 # Where an e-mail's columns travel in a record.
@@ -43,11 +43,10 @@ def classify(envelopes: DataFrame) -> DataFrame:
         .when(lines.isNotNull(), "lines")
         .otherwise("malformed")
     )
-    parsed = F.struct(records_in(payload).alias("records"), json_text.parse_strings(payload).alias("lines"))
-    # Filters cannot move below a generator, so each payload is parsed once whatever follows.
+    n_entries = F.coalesce(F.array_size(F.map_keys(records)), F.array_size(lines), F.lit(0))
     return (
-        envelopes.select("*", F.inline(F.array(parsed)))
-        .withColumns({"status": status, "n_entries": F.coalesce(F.array_size(F.map_keys(records)), F.array_size(lines), F.lit(0))})
+        envelopes.select("*", pinned(records=records_in(payload), lines=json_text.parse_strings(payload)))
+        .withColumns({"status": status, "n_entries": n_entries})
         .drop("lines")
     )
 

@@ -1,6 +1,6 @@
 """Sparse features without a vocabulary: bigrams counted in a fixed number of hash buckets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from mailsieve.functions import text
 from mailsieve.functions.binding import let
 from mailsieve.functions.hashing import HASH_BUCKETS, bucket
 from mailsieve.operators.emails import FIELDS
-from mailsieve.operators.vocabulary import occurrences_of
+from mailsieve.operators.vocabulary import explode_terms
 
 HASHED_WIDTH = len(FIELDS) * HASH_BUCKETS
 
@@ -17,7 +17,9 @@ HASHED_WIDTH = len(FIELDS) * HASH_BUCKETS
 CLASS_SIZE_DIM = HASHED_WIDTH
 
 
-def hash_emails(emails: DataFrame, stop_words: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def hash_emails(
+    emails: DataFrame, stop_words: Sequence[str], keep: Sequence[str], bucket_of: Callable[[Column], Column] = bucket
+) -> DataFrame:
     """The ``keep`` columns and ``dims``, which lists one dimension for each bigram of the e-mail.
 
     Each field has its own range of dimensions, the subject's first.
@@ -25,7 +27,7 @@ def hash_emails(emails: DataFrame, stop_words: Sequence[str], keep: Sequence[str
     by_field = F.transform(
         F.array(*FIELDS),
         lambda field, place: F.transform(
-            text.bigrams(field, stop_words), lambda bigram: bucket(bigram) + place * HASH_BUCKETS
+            text.bigrams(field, stop_words), lambda bigram: bucket_of(bigram) + place * HASH_BUCKETS
         ),
     )
     return emails.select(*keep, F.flatten(by_field).alias("dims"))
@@ -61,7 +63,7 @@ def count_by_class(hashed: DataFrame) -> DataFrame:
     The result includes ``CLASS_SIZE_DIM``. Its size is bounded by the number of dimensions.
     """
     return (
-        hashed.select("label", occurrences_of(F.array_append("dims", CLASS_SIZE_DIM), "dim"))
+        explode_terms(hashed, F.array_append("dims", CLASS_SIZE_DIM), "dim", ["label"])
         .groupBy("label", "dim")
-        .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("n_emails"))
+        .agg(F.count("*").alias("occurrences"), F.count_if("is_last").alias("n_emails"))
     )

@@ -1,8 +1,9 @@
 """Joining many rows to a table of unknown size on a key that may be very skewed."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
@@ -11,28 +12,45 @@ from mailsieve.runtime import checkpointed
 BROADCAST_SETTING = "spark.mailsieve.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# Once this many of the commonest keys are salted, no other key holds over a 2,000th of the rows.
-HOT_KEYS = 2000
-HOT_KEY_SAMPLE = 0.01
+# The share of the rows that is looked at to find the common keys.
+KEY_SAMPLE = 0.05
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Give every row the columns of the ``table`` row with its key; ``how`` is left or inner.
+    """Give every row the columns of the one ``table`` row with its key; ``how`` is left or inner.
 
-    The table is measured first, so it should be stored, cached or checkpointed. A small one is
-    broadcast and the rows stay where they are. A large one is joined by shuffle, with the rows
-    of the commonest keys scattered over all partitions.
+    The table is measured first, so it should be stored, cached or checkpointed. If it is small it
+    is broadcast and the rows stay where they are. Of a larger table, the entries for the commonest
+    keys are broadcast, up to the same size. Only rows with rare keys are then shuffled, and those
+    spread evenly.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    if size_in_bytes(table) <= limit:
+    if table.agg(_total_bytes(table)).first()[0] <= limit:
         return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, list(on), how)
 
+    common = _common_entries(rows, table.withColumn("_found", F.lit(True)), list(on), limit)
+    marked = rows.join(F.broadcast(common), list(on), "left")
+    is_rare = F.expr(" AND ".join(["_heat IS NULL", *(f"{key} IS NOT NULL" for key in on)]))
+    settled = marked.where(F.col("_found") if how == "inner" else ~is_rare).drop("_heat", "_found")
+    return settled.unionByName(marked.where(is_rare).select(*rows.columns).join(table.hint("merge"), list(on), how))
 
-def size_in_bytes(table: DataFrame) -> int:
-    """About how much memory the rows of a table of numbers, strings and arrays take."""
+
+def _common_entries(rows: DataFrame, table: DataFrame, on: list[str], limit: int) -> DataFrame:
+    """The commonest keys, whether the table has them or not, in at most ``limit`` bytes.
+
+    The sample only decides which way a row is joined, never whether it is.
+    """
+    heat = F.floor(2 * F.log2(F.count("*"))).alias("_heat")
+    entries = checkpointed(rows.sample(KEY_SAMPLE, seed=0).groupBy(*on).agg(heat).join(table.hint("merge"), on, "left"))
+    levels = sorted(entries.groupBy("_heat").agg(_total_bytes(entries)).collect(), reverse=True)
+    fitting = [level for (level, _), size in zip(levels, accumulate(size for _, size in levels)) if size <= limit]
+    return entries.where(F.col("_heat").isin(fitting))
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    """Aggregate: about how much memory rows of numbers, strings and arrays take."""
     row_size = " + ".join(_value_size(f"`{field.name}`", field.dataType) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    return F.expr(f"coalesce(sum({row_size}), 0)")
 
 
 def _value_size(value: str, data_type: DataType) -> str:
@@ -44,18 +62,3 @@ def _value_size(value: str, data_type: DataType) -> str:
         element_size = _value_size("element", data_type.elementType)
         return f"coalesce(aggregate({value}, 24L, (size, element) -> size + {element_size}), 8)"
     return f"24L + 8L * coalesce(array_size({value}), 0)"
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    """The sample only decides which keys are scattered. Every row is joined either way."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    commonest = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-    hot = checkpointed(commonest.select(F.xxhash64(*on).alias("_hot")).distinct())
-
-    def flagged(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.xxhash64(*on) == F.col("_hot"), "left")
-
-    salts = F.when(F.col("_hot").isNull(), 1).otherwise(partitions)
-    scattered = flagged(rows).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = flagged(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.drop("_hot").join(repeated.drop("_hot").hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -1,9 +1,10 @@
 """Reading the lines of result files. A run is one file of one experiment; its path names its settings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions import numbers, text
+from mailsieve.functions.binding import pinned
 from mailsieve.operators.lookup import lookup
 from mailsieve.operators.metrics import METRICS
 from mailsieve.operators.ordering import number_rows
@@ -21,35 +22,31 @@ CLUSTERING_ACCURACY = "acc"
 
 # The two shapes of a log's path: 10k/mNB.csv and tuning/bNB_10k_alpha0.5.csv. "allpha" occurs too.
 _MODEL = "(bnb|mnb|sgd|kmc)"
-_SIZE_AS_FOLDER = rf"(?i)\A([0-9]+)k/{_MODEL}\.csv\z"
-_SETTINGS_IN_NAME = rf"(?i)\A(?:[^/]+/)?{_MODEL}(?:_([0-9]+)k)?(?:_all?pha({numbers.DECIMAL}))?\.csv\z"
+_SIZE_AS_FOLDER = rf"([0-9]++)k/{_MODEL}"
+_SETTINGS_IN_NAME = rf"(?:[^/]++/)?{_MODEL}(?:_([0-9]++)k)?(?:_all?pha({numbers.DECIMAL}))?"
+_PATH = rf"(?is)\A(?:(?:{_SIZE_AS_FOLDER}|{_SETTINGS_IN_NAME})\.csv|.*)\z"
 
-_VALUE = f"(?:{numbers.DECIMAL}|{UNDEFINED})"
-_LINE = rf"(?i)\A\s*+{_VALUE}(?:,{_VALUE}){{{len(METRICS) - 1}}}\s*+\z"
+_VALUE = f"(?:{numbers.DECIMAL}|(?i:{UNDEFINED}))"
+_LINE = rf"\A\s*+{','.join([_VALUE] * len(METRICS))}\s*+\z"
 
 
 def parse(logs: DataFrame) -> DataFrame:
     """Add the run's settings, the line's metrics, and the ``reason`` if the line does not count."""
-
-    def in_path(folder_group: int | None, name_group: int) -> Column:
-        shapes = [(_SIZE_AS_FOLDER, folder_group), (_SETTINGS_IN_NAME, name_group)]
-        found = (F.regexp_extract("file_path", shape, group) for shape, group in shapes if group)
-        return F.coalesce(*(F.nullif(part, F.lit("")) for part in found))
-
-    cells = F.split(text.stripped("log_line"), ",").try_cast("array<double>")
-    overflows = F.expr("array_contains(cells, double('inf')) OR array_contains(cells, double('-inf'))")
-    reason = (
-        F.when(~F.col("file_path").rlike(_SETTINGS_IN_NAME), "unknown path")
-        .when(F.col("log_line").isNull() | ~F.col("log_line").rlike(_LINE) | overflows, "malformed line")
+    # Any path turns into "model,thousands,alpha", with the parts that it lacks left empty.
+    settings = F.split(F.lower(F.regexp_replace("file_path", _PATH, "$2$3,$1$4,$5")), ",")
+    cells = F.split(F.regexp_substr("log_line", F.lit(r"\S++")), ",")
+    values = F.when(F.col("log_line").rlike(_LINE), cells.try_cast("array<double>"))
+    return logs.select("*", pinned(settings=settings, values=values)).selectExpr(
+        *logs.columns,
+        "nullif(settings[0], '') AS model",
+        "try_multiply(try_cast(nullif(settings[1], '') AS bigint), 1000) AS batch_size",
+        "try_cast(nullif(settings[2], '') AS double) AS alpha",
+        *(f"nanvl(values[{place}], NULL) AS {metric}" for place, metric in enumerate(METRICS)),
+        """CASE WHEN model IS NULL THEN 'unknown path'
+                WHEN values IS NULL OR arrays_overlap(values, array(double('inf'), double('-inf')))
+                THEN 'malformed line'
+           END AS reason""",
     )
-    columns = {
-        "model": F.lower(in_path(None, 1)),
-        "batch_size": F.try_multiply(in_path(1, 2).try_cast("bigint"), F.lit(1000)),
-        "alpha": in_path(None, 3).try_cast("double"),
-        **{metric: F.expr(f"nanvl(get(cells, {place}), NULL)") for place, metric in enumerate(METRICS)},
-        "reason": reason,
-    }
-    return logs.withColumn("cells", F.explode(F.array(cells))).withColumns(columns).drop("cells")
 
 
 def once(parsed: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def evaluate_each(rows: DataFrame, variants: Sequence[tuple[Mapping[str, object]
         F.struct(*(F.lit(value).alias(name) for name, value in settings.items()), *_outcomes(prediction))
         for (settings, _), prediction in zip(variants, predictions)
     ]
-    return with_metrics(rows.withColumns(predictions).agg(F.array(*results).alias("results")).select(F.inline("results")))
+    counted = rows.withColumns(predictions).agg(F.array(*results).alias("results"))
+    return with_metrics(counted.select(F.inline("results")))
 
 
 def majority_label_accuracy(assigned: DataFrame) -> DataFrame:

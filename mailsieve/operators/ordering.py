@@ -24,15 +24,6 @@ def key_span(rows: DataFrame, order: str) -> int:
     return 0 if low is None else high - low + 1
 
 
-def sort_key(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add a unique integer column that rises with any ``order``, for use as the order key below.
-
-    The rows are sorted by range. The key depends on where the ranges happened to be cut, so it is
-    checkpointed before anything relies on it.
-    """
-    return checkpointed(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-
-
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str], span: int | None = None
 ) -> DataFrame:
@@ -54,6 +45,19 @@ def number_rows(
     return counted.withColumn(name, F.col(name) + (start - 1))
 
 
+def rank_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Like ``number_rows``, for any ``order`` without ties.
+
+    Rows too many for one window are sorted by range, which gives them an integer key. That key
+    depends on where the ranges were cut, so it is checkpointed before anything relies on it.
+    """
+    if rows.count() <= 1 << ROW_BITS:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn(name, place.cast("bigint") - 1)
+    keyed = checkpointed(rows.orderBy(*groups, *order).withColumn("_key", F.monotonically_increasing_id()))
+    return number_rows(keyed, groups, "_key", name).drop("_key")
+
+
 def _accumulate(rows: DataFrame, groups: list[str], order: str, amounts: list[str], span: int, bits: int) -> DataFrame:
     if span <= 1 << bits:
         return _window_totals(rows, groups, order, amounts)

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsieve.functions.binding import let
 from mailsieve.functions.hashing import HASH_BUCKETS, bucket
 from mailsieve.operators.lookup import lookup
 
@@ -14,29 +13,26 @@ from mailsieve.operators.lookup import lookup
 SKETCH_REGISTER_BITS = 15
 
 
-def occurrences_of(terms: Column | str, name: str) -> Column:
-    """A generator of one row per element, as ``name``, with ``is_first`` once per distinct value.
+def explode_terms(texts: DataFrame, terms: Column | str, name: str, keep: Sequence[str]) -> DataFrame:
+    """One row per element of ``terms``, as ``name``. ``is_last`` marks each term once per text.
 
-    Counting ``is_first`` gives the number of texts that hold a term, with no shuffle by text.
+    Counting ``is_last`` gives the number of texts that hold a term, with no shuffle by text.
     """
-
-    def flagged(ordered: Column) -> Column:
-        return F.transform(
-            ordered,
-            lambda term, place: F.struct(term.alias(name), (~term.eqNullSafe(F.get(ordered, place - 1))).alias("is_first")),
-        )
-
-    return F.inline(let(F.sort_array(terms), flagged))
+    return (
+        texts.select(*keep, F.sort_array(terms).alias("ordered"))
+        .selectExpr(*keep, f"inline(arrays_zip(ordered, slice(ordered, 2, size(ordered)))) AS ({name}, following)")
+        .selectExpr(*keep, name, f"{name} IS DISTINCT FROM following AS is_last")
+    )
 
 
 def count_bigrams(texts: DataFrame) -> DataFrame:
     """Per field and bigram: its occurrences, the e-mails that have it, and its first batch."""
     return (
-        texts.select("field_name", "batch_id", occurrences_of("bigrams", "bigram"))
+        explode_terms(texts, "bigrams", "bigram", ["field_name", "batch_id"])
         .groupBy("bigram", "field_name")
         .agg(
             F.count("*").alias("occurrences"),
-            F.count_if("is_first").alias("n_emails"),
+            F.count_if("is_last").alias("n_emails"),
             F.min("batch_id").alias("first_batch_id"),
         )
         .select("field_name", "bigram", "occurrences", "n_emails", "first_batch_id")

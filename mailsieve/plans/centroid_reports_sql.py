@@ -30,7 +30,10 @@ accuracies AS (
 
 IMPORT_CENTROID_FILES = f"WITH {_SNAPSHOTS} SELECT * FROM coordinates"
 
-CLUSTERING_ACCURACY_SERIES = f"WITH {_ACCURACIES} SELECT experiment_id, batch_no - 1 AS position, accuracy FROM accuracies"
+CLUSTERING_ACCURACY_SERIES = f"""
+WITH {_ACCURACIES}
+SELECT experiment_id, batch_no - 1 AS position, accuracy FROM accuracies
+"""
 
 CLUSTERING_RUN_REPORT = f"""
 WITH {_SNAPSHOTS}, {_ACCURACIES}

@@ -88,7 +88,8 @@ def multinomial_nb_learning_curve(
     """Track multinomial naive Bayes on each batch's holdout."""
     with cached(_labelled_rows(spark, data_dir)) as rows:
         curve = MultinomialNaiveBayes(alpha=alpha).learning_curve(rows)
-        return save(curve.select("batch_id", "n_train", *CONFUSION, *METRICS), output_folder(spark, out_dir) / "metrics")
+        stored = save(curve, output_folder(spark, out_dir) / "metrics")
+    return stored.select("batch_id", "n_train", *CONFUSION, *METRICS)
 
 
 def linear_svm_learning_curve(

@@ -7,7 +7,7 @@ from mailsieve.functions.hashing import SEED
 from mailsieve.learners import KMeans
 from mailsieve.operators import pca
 from mailsieve.operators.feature_rows import FEATURE_WIDTH, usable, valid
-from mailsieve.operators.metrics import CONFUSION, METRICS, evaluate, majority_label_accuracy
+from mailsieve.operators.metrics import CONFUSION, evaluate, majority_label_accuracy
 from mailsieve.runtime import cached, checkpointed, small_frame, stored_by_batch
 from mailsieve.sources.folders import output_folder
 from mailsieve.sources.logs import export_centroids
@@ -42,7 +42,7 @@ def kmeans_learning_curve(spark: SparkSession, data_dir: str, out_dir: str | Non
     with stored_by_batch(_rows(spark, data_dir, need_label=True).drop("row_id")) as rows:
         assigned = learner.predict_each(rows, learner.versions(rows), ["batch_id"])
         curve = evaluate(assigned, ["batch_id"]).join(majority_label_accuracy(assigned), "batch_id")
-        stored = save(curve.select("batch_id", *CONFUSION, *METRICS, "mapped_accuracy"), output_folder(spark, out_dir) / "metrics")
+        stored = save(curve, output_folder(spark, out_dir) / "metrics")
     return stored.select("batch_id", *CONFUSION, "accuracy", "mapped_accuracy")
 
 
@@ -80,9 +80,8 @@ def kmeans_seed_centres(spark: SparkSession, data_dir: str, *, clusters: int = 2
         {**cluster.asDict(), "n_candidates": n_candidates, "row_id": row.row_id, "centre": row.features}
         for cluster, row in zip(sorted(costs), drawn)
     ]
-    return small_frame(
-        spark, centres, "cluster_no int, n_candidates bigint, row_id bigint, centre array<double>, n_rows bigint, cost double"
-    )
+    columns = "cluster_no int, n_candidates bigint, row_id bigint, centre array<double>, n_rows bigint, cost double"
+    return small_frame(spark, centres, columns)
 
 
 def kmeans_until_converged(spark: SparkSession, data_dir: str, *, max_passes: int = 100) -> DataFrame:
@@ -90,7 +89,8 @@ def kmeans_until_converged(spark: SparkSession, data_dir: str, *, max_passes: in
     learner = KMeans(start=START)
     with cached(_rows(spark, data_dir).select("label", "features")) as rows:
         model = learner.settle(rows, max_passes)
-        spam = rows.groupBy(learner.nearest(model.joined).alias("cluster_no")).agg(F.sum("label").alias("n_spam"))
+        assigned = learner.assign(rows, model.joined, "cluster_no")
+        spam = assigned.groupBy("cluster_no").agg(F.sum("label").alias("n_spam"))
         centres = learner.by_coordinate(model.to_frame(spark), []).join(checkpointed(spam), "cluster_no", "left")
     return centres.fillna(0, "n_spam").select("cluster_no", "dim", "n_rows", "n_spam", "centre")
 

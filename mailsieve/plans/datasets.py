@@ -53,8 +53,8 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the text files into lines, numbered from 0 and without their line ends."""
-    lines = F.posexplode(text.lines("content")).alias("line_no", "line_text")
-    return read_text_files(spark, data_dir).select("file_id", lines).withColumn("line_no", F.col("line_no").cast("bigint"))
+    lines = read_text_files(spark, data_dir).select("file_id", F.posexplode(text.lines("content")))
+    return lines.selectExpr("file_id", "bigint(pos) AS line_no", "col AS line_text")
 
 
 def batch_emails_in_file_order(

@@ -2,7 +2,8 @@
 
 SPLIT_TEXT_LINES = r"""
 WITH files AS (
-    SELECT file_id, string_split(regexp_replace(regexp_replace(content, '\r\n|\r', chr(10), 'g'), '\n\z', ''), chr(10)) AS lines
+    SELECT file_id, regexp_replace(content, '\r\n|\r', chr(10), 'g') AS unified,
+           string_split(regexp_replace(unified, '\n\z', ''), chr(10)) AS lines
     FROM dataset_files WHERE dataset = 'text' AND content <> '')
 SELECT file_id, unnest(range(len(lines))) AS line_no, unnest(lines) AS line_text FROM files
 """

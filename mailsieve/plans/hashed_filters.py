@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.functions.hashing import is_train
+from mailsieve.functions.hashing import is_train, quick_bucket
 from mailsieve.functions.labels import class_name
 from mailsieve.learners import BernoulliNaiveBayes, MultinomialNaiveBayes, sparse_bayes, sparse_svm
 from mailsieve.learners.linear import PENALTY
@@ -78,7 +78,8 @@ def hashed_svm_test_predictions(
     Writes the model to ``models``, and the ``predictions`` and their ``metrics``.
     """
     out, stop_words = output_folder(spark, out_dir), read_stop_words(spark, data_dir)
-    train, test = (hash_emails(split, stop_words, ["email_id", "label"]) for split in _splits(spark, data_dir))
+    keep = ["email_id", "label"]
+    train, test = (hash_emails(split, stop_words, keep, quick_bucket) for split in _splits(spark, data_dir))
     model = sparse_svm.fit(train, alpha)
     ModelStore(out / "models").save(model)
     scored = test.select("email_id", "label", sparse_svm.score(model).alias("score"))
@@ -105,7 +106,9 @@ def _splits(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [emails.where(F.col("split_name") == split) for split in SPLITS]
 
 
-def _classify(learner: NaiveBayes, train: DataFrame, emails: DataFrame, stop_words: list[str], keep: list[str]) -> DataFrame:
+def _classify(
+    learner: NaiveBayes, train: DataFrame, emails: DataFrame, stop_words: list[str], keep: list[str]
+) -> DataFrame:
     """Both classes' scores and the prediction; no rows if a class has no training row."""
     model = sparse_bayes.fit(hash_emails(train, stop_words, ["label"]))[learner.name]
     score_0, score_1 = sparse_bayes.class_scores(emails.sparkSession, learner, model)

@@ -50,7 +50,8 @@ def discover_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenise_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split subjects and messages into lower-case tokens."""
-    return read_emails(spark, data_dir).select("email_id", *(text.tokens(field).alias(f"{field}_tokens") for field in FIELDS))
+    tokens = (text.tokens(field).alias(f"{field}_tokens") for field in FIELDS)
+    return read_emails(spark, data_dir).select("email_id", *tokens)
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

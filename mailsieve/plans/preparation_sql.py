@@ -17,7 +17,8 @@ SPLIT_TRAIN_TEST = f"SELECT email_id, batch_id, {trains('email_id')} AS is_train
 
 INDEX_LABELS_PER_BATCH = f"""
 WITH counted AS (
-    SELECT *, count(*) OVER (PARTITION BY batch_id, label_text) AS in_batch, count(*) OVER (PARTITION BY label_text) AS in_all
+    SELECT *, count(*) OVER (PARTITION BY batch_id, label_text) AS in_batch,
+           count(*) OVER (PARTITION BY label_text) AS in_all
     FROM (SELECT email_id, batch_id, {_LABEL_TEXT} FROM emails))
 SELECT email_id, batch_id, label_text,
        (dense_rank() OVER (PARTITION BY batch_id ORDER BY in_batch DESC, label_text) - 1)::INT AS label,

@@ -12,7 +12,8 @@ PUBLISH_FLAT_IMAGES = f"""
 WITH widths AS (
     SELECT file_name, arg_min(len(pixels), image_id) AS width FROM flat_images WHERE len(pixels) > 0 GROUP BY ALL),
 members AS (
-    SELECT *, list_transform(range(width), lambda i: '"feature' || i || '":' || coalesce(pixels[i + 1]::VARCHAR, 'null')) AS fields
+    SELECT *, list_transform(
+        range(width), lambda i: '"feature' || i || '":' || coalesce(pixels[i + 1]::VARCHAR, 'null')) AS fields
     FROM flat_images JOIN widths USING (file_name) WHERE label IS NOT NULL AND len(pixels) >= width),
 records AS (SELECT *, '{{' || array_to_string(fields, ',') || ',"label":' || label || '}}' AS record FROM members),
 {_PACK_RECORDS}"""

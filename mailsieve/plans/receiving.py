@@ -23,7 +23,7 @@ def validate_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None =
     Payloads are parsed where they are read; only the malformed ones are shuffled.
     """
     out = output_folder(spark, out_dir)
-    classified = envelopes.classify(spread(read_table(spark, data_dir, "envelopes"), "envelope_id")).withColumns(
+    classified = envelopes.classify(spread(read_table(spark, data_dir, "envelopes"))).withColumns(
         {
             "n_emails": envelopes.count_emails(F.col("records")),
             "payload": F.when(F.col("status") == "malformed", F.col("payload")),
@@ -100,4 +100,4 @@ def stream_arrivals_per_second(
 
 def _envelopes_once(spark: SparkSession, data_dir: str, is_wanted: Column) -> DataFrame:
     wanted = read_table(spark, data_dir, "envelopes").where(is_wanted).drop("received_at")
-    return spread(wanted, "envelope_id").dropDuplicates(["envelope_id"])
+    return wanted.dropDuplicates(["envelope_id"])

@@ -26,7 +26,8 @@ series AS (
     SELECT *, unnest(['accuracy', 'precision', 'recall', 'f1']) AS metric,
            unnest([accuracy, precision, recall, f1]) AS metric_value
     FROM lines),
-compared AS (SELECT * FROM series WHERE model <> 'kmc' AND alpha IS NULL AND batch_size IN (1000, 5000, 10000, 15000))"""
+compared AS (
+    SELECT * FROM series WHERE model <> 'kmc' AND alpha IS NULL AND batch_size IN (1000, 5000, 10000, 15000))"""
 
 _BY_MODEL = ", ".join(f"avg(coalesce(metric_value, 0)) FILTER (model = '{m}') AS {m}" for m in ("bnb", "mnb", "sgd"))
 _BY_SIZE = ", ".join(f"avg(metric_value) FILTER (batch_size = {k}000) AS size_{k}k" for k in (1, 5, 10, 15))

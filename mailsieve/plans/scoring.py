@@ -85,4 +85,5 @@ def _predict(spark: SparkSession, data_dir: str, learner: Learner, outputs: list
     saved = newest_model(read_table(spark, data_dir, "saved_models"), learner)
     model_id, model = saved or (None, learner.untrained())
     scored = learner.predict(rows if saved else rows.limit(0), model).select("row_id", *outputs)
-    return scored.dropDuplicates(["row_id"]).select("row_id", F.lit(model_id).cast("bigint").alias("model_id"), *outputs)
+    once = scored.dropDuplicates(["row_id"])
+    return once.select("row_id", F.lit(model_id).cast("bigint").alias("model_id"), *outputs)

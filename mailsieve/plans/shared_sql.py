@@ -60,7 +60,8 @@ tokenised AS (
     SELECT * EXCLUDE (text),
            CASE WHEN text = '' THEN ['']
                 WHEN rtrim(text, {WHITE_SPACE}) = '' THEN []
-                ELSE string_split(regexp_replace(lower(rtrim(text, {WHITE_SPACE})), '{WHITE_SPACE_PATTERN}', ' ', 'g'), ' ')
+                ELSE string_split(
+                    regexp_replace(lower(rtrim(text, {WHITE_SPACE})), '{WHITE_SPACE_PATTERN}', ' ', 'g'), ' ')
            END AS tokens
     FROM fields)"""
 
@@ -85,7 +86,8 @@ known AS (
 embedded AS (
     SELECT email_id, batch_id, label, field_name, place, place + 5 * (field_name = 'message')::INT AS dim, n_bigrams,
            count(value)::INT AS n_known, coalesce(sum(value) / any_value(n_bigrams), 0) AS value
-    FROM (SELECT email_id, batch_id, label, field_name, len(bigrams)::INT AS n_bigrams, unnest(range(5)) AS place FROM texts)
+    FROM (SELECT email_id, batch_id, label, field_name, len(bigrams)::INT AS n_bigrams, unnest(range(5)) AS place
+          FROM texts)
     LEFT JOIN known USING (email_id, field_name, place)
     GROUP BY ALL)"""
 
@@ -115,8 +117,8 @@ totals AS (
     WINDOW so_far AS (PARTITION BY run, model, class_no, dim ORDER BY batch_id)),
 versions AS (
     SELECT *, sum(n_rows) OVER (PARTITION BY run, model, batch_id, dim) AS all_rows,
-           (total + 1) / if(model = 'bnb', n_rows + 2, sum(total) OVER (PARTITION BY run, model, batch_id, class_no) + 10)
-               AS probability
+           sum(total) OVER (PARTITION BY run, model, batch_id, class_no) AS all_totals,
+           (total + 1) / if(model = 'bnb', n_rows + 2, all_totals + 10) AS probability
     FROM totals),
 scores AS (
     SELECT run, model, batch_id, row_id, label, is_train, class_no,

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from mailsieve.learners import learner_named
 from mailsieve.learners.linear import LinearSvm
 from mailsieve.learners.naive_bayes import NaiveBayes
-from mailsieve.sources.folders import output_folder
+from mailsieve.operators.featuriser import Featuriser
+from mailsieve.sources.folders import Folder, output_folder
 from mailsieve.sources.streams import stream_envelopes
 from mailsieve.sources.tables import read_stop_words, read_table, stream_table
 from mailsieve.streaming.ingest import RECORD_KEY
@@ -21,24 +22,31 @@ def stream_train(
     *,
     learner: str = "kmc",
     alpha: float | None = None,
+    threshold: float | None = None,
     source: str | None = None,
+    featuriser_dir: str | None = None,
     follow: bool = False,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Learn from streamed e-mails batch by batch, score each batch's holdout, and save the model.
 
-    ``learner`` is bnb, mnb, sgd or kmc, and ``alpha`` a classifier's smoothing or penalty. The
-    envelopes come from the ``envelopes`` table, or from ``source``: an outbox, or
-    ``socket://host:port``. Writes ``emails``, ``quarantine`` and ``features``, and for the learner
-    ``models``, ``metrics`` and ``logs``. Returns every e-mail's features and prediction.
+    ``learner`` is bnb, mnb, sgd or kmc. ``alpha`` is a classifier's smoothing or penalty, and
+    ``threshold`` is where bnb takes a feature as present. The envelopes come from the ``envelopes``
+    table, or from ``source``: an outbox, or ``socket://host:port``. Features are fitted anew on each
+    batch, unless ``featuriser_dir`` names a featuriser that ``featurise_emails`` saved.
+
+    Writes ``emails``, ``quarantine`` and ``features``, and for the learner ``models``, ``metrics``
+    and ``logs``. Returns every e-mail's features and prediction.
     """
-    chosen = learner_named(learner, **({} if alpha is None else {"alpha": alpha}))
+    settings = {name: value for name, value in (("alpha", alpha), ("threshold", threshold)) if value is not None}
+    chosen, stop_words = learner_named(learner, **settings), read_stop_words(spark, data_dir)
+    featuriser = Featuriser(Folder(spark, featuriser_dir), stop_words) if featuriser_dir else None
     if source:
         # An envelope from these sources is a whole batch, so there is nothing to wait for.
         stream, open_batches = stream_envelopes(spark, source, files_per_trigger), 0
     else:
         stream, open_batches = stream_table(spark, data_dir, "envelopes", files_per_trigger), 1
-    job = Training(output_folder(spark, out_dir), chosen, read_stop_words(spark, data_dir), open_batches if follow else None)
+    job = Training(output_folder(spark, out_dir), chosen, stop_words, open_batches if follow else None, featuriser)
     scored = job.run(stream, follow).withColumn("held_out", ~F.col("is_train"))
     if isinstance(chosen, NaiveBayes):
         scored = scored.withColumn("prediction", F.when(F.col("held_out"), F.col("prediction")))

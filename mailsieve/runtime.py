@@ -44,10 +44,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Repartition a scan that has fewer partitions than there are cores. Large scans stay as is."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition a scan that has fewer partitions than there are cores. Large scans stay as is.
+
+    Name ``keys`` only if they are unique. Later grouping by them then needs no shuffle of its own.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

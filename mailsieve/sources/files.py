@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions import text
 from mailsieve.functions.csv_text import MISSING_CELLS
-from mailsieve.operators.ordering import number_rows, sort_key
+from mailsieve.operators.ordering import rank_rows
 from mailsieve.sources.folders import Folder
 from mailsieve.sources.tables import SPLITS, TEXT_DATASET
 
@@ -29,7 +29,7 @@ def read_dataset_files(folder: Folder) -> DataFrame:
     ``<dataset>/<split>.csv`` and ``<dataset>/<split>/<part>.csv`` are CSV; other files are text.
     """
     dataset, split = (F.nullif(F.regexp_extract("path", _CSV_PATH, group), F.lit("")) for group in (1, 2))
-    return _numbered(_whole_files(folder), ["path"], "file_id").select(
+    return rank_rows(_whole_files(folder), [], ["path"], "file_id").select(
         "file_id", F.coalesce(dataset, F.lit(TEXT_DATASET)).alias("dataset"), split.alias("split_name"), "content"
     )
 
@@ -46,7 +46,7 @@ def read_metric_logs(folder: Folder) -> DataFrame:
 
 def read_centroid_files(folder: Folder) -> DataFrame:
     """Rows of ``centroid_files`` from the text files under ``[<experiment number>/]<file_path>``."""
-    files = _numbered(_whole_files(folder, "*.txt"), ["modified_at", "path"], "snapshot_id")
+    files = rank_rows(_whole_files(folder, "*.txt"), [], ["modified_at", "path"], "snapshot_id")
     return _by_experiment(files).select("snapshot_id", "experiment_id", "file_path", "content")
 
 
@@ -66,7 +66,7 @@ def read_csv_splits(folder: Folder, columns: Sequence[str], splits: Sequence[str
         return records.select(position.alias("position"), F.lit(split).alias("split_name"), *cells)
 
     records = reduce(DataFrame.union, (read(place, split) for place, split in enumerate(splits)))
-    return _numbered(records, ["position"], "record_id").select("record_id", "split_name", *columns)
+    return rank_rows(records, [], ["position"], "record_id").select("record_id", "split_name", *columns)
 
 
 def _whole_files(folder: Folder, names: str = "*") -> DataFrame:
@@ -82,7 +82,3 @@ def _whole_files(folder: Folder, names: str = "*") -> DataFrame:
 def _by_experiment(files: DataFrame) -> DataFrame:
     number, file_path = (F.regexp_extract("path", _EXPERIMENT_PATH, group) for group in (1, 2))
     return files.withColumns({"experiment_id": F.coalesce(number.try_cast("bigint"), F.lit(0)), "file_path": file_path})
-
-
-def _numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    return number_rows(sort_key(rows, order, "sort_key"), [], "sort_key", name)

@@ -24,6 +24,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri_path(self) -> str:
+        """The absolute path without scheme and host, escaped as in the file names that Spark reports."""
+        return self._file_system.makeQualified(self._location).toUri().getRawPath().rstrip("/")
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._location)

@@ -24,7 +24,8 @@ class SavedModel(NamedTuple):
 
 def complete_models(models: DataFrame, learner: Learner, is_usable: Column | None = None) -> DataFrame:
     """The learner's models, without the saves that were cut short."""
-    return models.where((F.col("learner") == learner.name) & (learner.is_complete() if is_usable is None else is_usable))
+    is_usable = learner.is_complete() if is_usable is None else is_usable
+    return models.where((F.col("learner") == learner.name) & is_usable)
 
 
 def newest_model(models: DataFrame, learner: Learner, is_usable: Column | None = None) -> SavedModel | None:
@@ -41,23 +42,23 @@ def save_versions(versions: DataFrame, folder: Folder) -> DataFrame:
 class ModelStore(VersionedTable):
     """Every version of one job's model, with the columns of the ``saved_models`` input table.
 
-    The version number is the ``model_id``. ``batch_id`` is the last batch learned,
-    ``batches_completed`` counts them, and ``revision`` tells apart the versions of a batch that
-    was learned again because of late rows.
+    The version number is the ``model_id``. ``settings`` describes the learner, ``batch_id`` is the
+    last batch learned, ``batches_completed`` counts them, and ``revision`` tells apart the versions
+    of a batch that was learned again because of late rows.
     """
 
     def __init__(self, folder: Folder):
-        progress = "batch_id bigint, batches_completed bigint, revision bigint"
-        super().__init__(folder, f"model_id bigint, {MODEL_COLUMNS}, {progress}")
+        details = "settings string, batch_id bigint, batches_completed bigint, revision bigint"
+        super().__init__(folder, f"model_id bigint, {MODEL_COLUMNS}, {details}")
 
-    def save(self, model: Model, model_id: int | None = None, **progress: int) -> int:
+    def save(self, model: Model, model_id: int | None = None, **details: int | str) -> int:
         """Store the model under the given or the next id, unless that is taken, and return the id.
 
         A model is a single row, so its file is written directly and not by a Spark job.
         """
         model_id = self.next_version() if model_id is None else model_id
         if not self.location(model_id).exists():
-            row = {"model_id": model_id, **asdict(model), **progress}
+            row = {"model_id": model_id, **asdict(model), **details}
             content = pa.BufferOutputStream()
             pq.write_table(pa.Table.from_pylist([row], to_arrow_schema(self.schema)), content)
             with self.new_version(model_id) as draft:

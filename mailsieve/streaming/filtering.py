@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsieve.functions import vectors
 from mailsieve.functions.hashing import HASH_BUCKETS
 from mailsieve.learners import NewtonSvm
 from mailsieve.operators.emails import FIELDS, field_bigrams, labelled
 from mailsieve.operators.embedding import assemble, embed
 from mailsieve.operators.hashed import CLASS_SIZE_DIM, count_by_class, hash_emails
-from mailsieve.operators.scaling import scale_between
+from mailsieve.operators.scaling import rescale
 from mailsieve.runtime import spread
 from mailsieve.sources.folders import Folder
 from mailsieve.sources.models import newest_model
@@ -31,7 +32,8 @@ class EmailScoring(StreamJob):
         self._saved = newest_model(saved_models, self._learner)
         self._vocabulary = vocabulary
         self._stop_words = stop_words
-        self._verdicts = VersionedTable(folder / "verdicts", "email_id bigint, model_id bigint, score double, prediction int")
+        columns = "email_id bigint, model_id bigint, score double, prediction int"
+        self._verdicts = VersionedTable(folder / "verdicts", columns)
 
     def run(self, stream: DataFrame, follow: bool = False) -> DataFrame:
         """Without a model nothing is read, so that a later run with one misses no e-mail."""
@@ -42,7 +44,8 @@ class EmailScoring(StreamJob):
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         texts = field_bigrams(spread(rows, "email_id"), self._stop_words, ["email_id"])
-        features = scale_between(assemble(embed(texts, self._vocabulary)), *VECTOR_RANGE, self._learner.width)
+        lows, highs = (vectors.constant([bound] * self._learner.width) for bound in VECTOR_RANGE)
+        features = rescale(assemble(embed(texts, self._vocabulary)), lows, highs)
         model_id = F.lit(self._saved.model_id).cast("bigint").alias("model_id")
         scored = self._learner.predict(features, self._saved.model)
         self._verdicts.commit(scored.select("email_id", model_id, "score", "prediction"), trigger_id)

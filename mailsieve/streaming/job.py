@@ -1,5 +1,6 @@
 """The frame of a streaming job, and the memory of what it has already been sent."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from mailsieve.sources.versioned import VersionedTable
 
 TRIGGER_INTERVAL = "1 second"
 
+# PySpark sets up the callback for foreachBatch on first use, and not in a thread-safe way.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and all its tables in one folder.
@@ -37,13 +41,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, follow: bool = False) -> StreamingQuery:
         """Start or resume. The query drains the source or, with ``follow``, looks every second."""
         trigger = {"processingTime": TRIGGER_INTERVAL} if follow else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.prepare(stream).writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
+        with _STARTING:
+            return writer.foreachBatch(self.process).trigger(**trigger).start()
 
     def run(self, stream: DataFrame, follow: bool = False) -> DataFrame:
         """Start, wait until the source is drained or the query is stopped, and return the result."""
@@ -74,9 +74,13 @@ class DeliveryLedger:
         low, high = rows.agg(F.min(self._names[0]), F.max(self._names[0])).first()
         return self._keys.read(versions).where(F.col(self._names[0]).between(low, high))
 
-    def first_deliveries(self, rows: DataFrame, trigger_id: int) -> DataFrame:
-        """One row for each key that no earlier trigger brought."""
-        return rows.dropDuplicates(self._names).join(self.earlier(rows, trigger_id), self._names, "left_anti")
+    def first_deliveries(self, rows: DataFrame, trigger_id: int, reduced: DataFrame | None = None) -> DataFrame:
+        """One row for each key that no earlier trigger brought.
+
+        To shuffle less, pass the narrower rows that were derived from ``rows`` as ``reduced``.
+        """
+        once = (rows if reduced is None else reduced).dropDuplicates(self._names)
+        return once.join(self.earlier(rows, trigger_id), self._names, "left_anti")
 
     def record(self, first_deliveries: DataFrame, trigger_id: int) -> None:
         """Remember a trigger's new keys."""

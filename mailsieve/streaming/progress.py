@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsieve.functions import json_text
 from mailsieve.operators import envelopes, metric_logs
 from mailsieve.operators.ordering import number_rows
-from mailsieve.runtime import cached, together
+from mailsieve.runtime import cached, spread, together
 from mailsieve.sources.folders import Folder
 from mailsieve.sources.versioned import KeyedTable
 from mailsieve.streaming.job import DeliveryLedger, StreamJob
@@ -22,15 +23,17 @@ class BatchCounter(StreamJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._progress = KeyedTable(folder / "progress", "batch_id bigint, n_envelopes bigint, n_rows bigint", ["batch_id"])
+        columns = "batch_id bigint, n_envelopes bigint, n_rows bigint"
+        self._progress = KeyedTable(folder / "progress", columns, ["batch_id"])
         self._ledger = DeliveryLedger(folder / "delivered", "envelope_id bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        with_records = envelopes.classify(stream).where(F.col("status") == "records")
-        return with_records.selectExpr("envelope_id", "batch_id", "1L AS n_envelopes", "n_entries AS n_rows")
+        return stream.where(json_text.opens_with(F.col("payload"), "{")).drop("received_at")
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
-        with cached(self._ledger.first_deliveries(rows, trigger_id)) as new:
+        with_records = envelopes.classify(spread(rows)).where(F.col("status") == "records")
+        sizes = with_records.selectExpr("envelope_id", "batch_id", "1L AS n_envelopes", "n_entries AS n_rows")
+        with cached(self._ledger.first_deliveries(rows, trigger_id, reduced=sizes)) as new:
             together(
                 rows.sparkSession,
                 lambda: _merge(self._progress, new, _sums("n_envelopes", "n_rows"), trigger_id),
@@ -56,7 +59,10 @@ class ArrivalMonitor(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.selectExpr(
-            "envelope_id", "batch_id", "unix_seconds(received_at) AS epoch_second", "coalesce(length(payload), 0) AS size"
+            "envelope_id",
+            "batch_id",
+            "unix_seconds(received_at) AS epoch_second",
+            "coalesce(length(payload), 0) AS size",
         )
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
@@ -100,8 +106,7 @@ class RunStatus(StreamJob):
         self._ledger = DeliveryLedger(folder / "delivered", "experiment_id bigint, file_path string, line_no int")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        lines = metric_logs.parse(stream).where(F.col("reason").isNull())
-        return lines.select(*metric_logs.RUN, "line_no", "model", "accuracy", "f1")
+        return stream.drop("received_at")
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         merged = [
@@ -109,7 +114,9 @@ class RunStatus(StreamJob):
             F.max("model").alias("model"),
             *(F.max_by(name, "last_line_no").alias(name) for name in ("last_line_no", "last_accuracy", "last_f1")),
         ]
-        with cached(self._ledger.first_deliveries(rows, trigger_id)) as new:
+        lines = metric_logs.counted(metric_logs.parse(spread(rows)))
+        lines = lines.select(*metric_logs.RUN, "line_no", "model", "accuracy", "f1")
+        with cached(self._ledger.first_deliveries(rows, trigger_id, reduced=lines)) as new:
             changes = new.selectExpr(
                 *metric_logs.RUN,
                 "model",

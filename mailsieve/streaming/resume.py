@@ -57,8 +57,8 @@ class ResumeNaiveBayes(_ResumingJob):
         """One row per learner, class and dimension of the newest models."""
 
         def parameters(learner: NaiveBayes) -> DataFrame:
-            model = _with_base_id(self._model(learner).to_frame(self.folder.spark), self._bases[learner])
-            return learner.by_parameter(model, ["learner", "base_model_id"])
+            model = self._model(learner).to_frame(self.folder.spark)
+            return _with_base_id(learner.by_parameter(model, ["learner"]), self._bases[learner])
 
         both = reduce(DataFrame.union, map(parameters, self._learners))
         return both.select("learner", "class_no", "dim", "base_model_id", "n_rows", "total")
@@ -79,7 +79,8 @@ class ResumeKMeans(_ResumingJob):
         self.models = ModelStore(folder / "models" / KMeans.name)
         self._learner = KMeans()
         self._base = newest_model(self._saved, self._learner)
-        self._train = VersionedTable(folder / "rows", "batch_id bigint, features array<double>", partition_by=["batch_id"])
+        columns = "batch_id bigint, features array<double>"
+        self._train = VersionedTable(folder / "rows", columns, partition_by=["batch_id"])
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         with cached(self._ledger.first_deliveries(rows, trigger_id)) as new:
@@ -96,7 +97,7 @@ class ResumeKMeans(_ResumingJob):
     def result(self) -> DataFrame:
         """Learn what is outstanding, and return one row per cluster and dimension."""
         model = self._catch_up(last_arrivals(self._train)) if self._base else self._learner.untrained()
-        centres = self._learner.by_coordinate(_with_base_id(model.to_frame(self.folder.spark), self._base), ["base_model_id"])
+        centres = _with_base_id(self._learner.by_coordinate(model.to_frame(self.folder.spark), []), self._base)
         return centres.select("cluster_no", "dim", "base_model_id", "n_rows", "centre")
 
     def _catch_up(self, arrivals: Revisions) -> Model:

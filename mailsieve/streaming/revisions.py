@@ -24,7 +24,9 @@ Revisions = Mapping[int, int]
 
 def last_arrivals(landed: VersionedTable) -> Revisions:
     """The last trigger that brought rows for each batch, read off the table's folder names."""
-    last = {batch_id: trigger for trigger in landed.versions() for batch_id in landed.location(trigger).numbered("batch_id")}
+    last = {}
+    for trigger in landed.versions():
+        last |= dict.fromkeys(landed.location(trigger).numbered("batch_id"), trigger)
     return dict(sorted(last.items()))
 
 
@@ -54,6 +56,10 @@ class BatchTable:
         revision = F.map_from_arrays(F.lit(list(revisions)), F.lit(list(revisions.values())))[F.col("batch_id")]
         self._table.commit(rows.withColumn("revision", revision).select(*self._table.schema.names))
 
+    def versions(self) -> list[int]:
+        """One number for each call of ``add`` so far."""
+        return self._table.versions()
+
     def read(self, wanted: Revisions) -> DataFrame:
         """The rows of the wanted batches."""
         stored = self._stored()
@@ -64,7 +70,8 @@ class BatchTable:
         for version in map(self._table.location, self._table.versions()):
             for batch_id in version.numbered("batch_id"):
                 batch = version / f"batch_id={batch_id}"
-                stored |= {(batch_id, revision): batch / f"revision={revision}" for revision in batch.numbered("revision")}
+                for revision in batch.numbered("revision"):
+                    stored[batch_id, revision] = batch / f"revision={revision}"
         return stored
 
 
@@ -76,14 +83,19 @@ def learn_missing(
     Learning goes on from the stored model of the batch before, and from ``start`` only if there
     is no such batch. Returns the id of the current model of every wanted batch.
     """
-    saved = store.read().select("batch_id", "revision", "model_id").toLocalIterator() if store.versions() else []
-    stored = {(batch_id, revision): model_id for batch_id, revision, model_id in saved}
+    stored = {}
+    for row in store.read().select("batch_id", "revision", "model_id", "settings").toLocalIterator():
+        if row.settings != repr(learner):
+            raise ValueError(f"{store.folder.path} holds models of {row.settings}; use another output folder")
+        stored[row.batch_id, row.revision] = row.model_id
+
     model_ids, model = {}, None
     for completed, (batch_id, revision) in enumerate(wanted.items(), start=1):
         model_id = stored.get((batch_id, revision))
         if model_id is None:
             model = model or (store.load(next(reversed(model_ids.values()))) if model_ids else start)
             model = learner.update(model, train(batch_id))
-            model_id = store.save(model, batch_id=batch_id, batches_completed=completed, revision=revision)
+            progress = {"batch_id": batch_id, "batches_completed": completed, "revision": revision}
+            model_id = store.save(model, settings=repr(learner), **progress)
         model_ids[batch_id] = model_id
     return model_ids

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from mailsieve.functions.hashing import is_train
 from mailsieve.learners import Learner
 from mailsieve.operators.featuriser import Featuriser
-from mailsieve.operators.metrics import CONFUSION, METRICS, evaluate
+from mailsieve.operators.metrics import evaluate
 from mailsieve.sources.folders import Folder, scratch_folder
-from mailsieve.sources.logs import export_logs
+from mailsieve.sources.logs import export_learner_log
 from mailsieve.sources.models import ModelStore
 from mailsieve.streaming.ingest import RECORD_KEY, EmailIngest, as_raw_emails
 from mailsieve.streaming.revisions import (
@@ -24,25 +24,38 @@ from mailsieve.streaming.revisions import (
 
 logger = logging.getLogger(__name__)
 
-_FEATURE_COLUMNS = "envelope_id bigint, row_no int, batch_id bigint, label int, is_train boolean, features array<double>"
-_METRIC_COLUMNS = ", ".join(
-    [*(f"{name} bigint" for name in ("batch_id", "n_train", "n_test", *CONFUSION)), *(f"{name} double" for name in METRICS)]
+_FEATURE_COLUMNS = (
+    "envelope_id bigint, row_no int, batch_id bigint, label int, is_train boolean, features array<double>"
+)
+_METRIC_COLUMNS = (
+    "batch_id bigint, n_train bigint, n_test bigint, tp bigint, fp bigint, fn bigint, tn bigint,"
+    " r2 double, accuracy double, precision double, recall double, f1 double"
 )
 
 
 class Training(EmailIngest):
-    """Lands the e-mails, featurises each batch on its own, updates the model and logs the metrics.
+    """Lands the e-mails, featurises them, updates the model and logs the metrics.
+
+    Unless a fitted ``featuriser`` is given, a new one is fitted on every batch.
 
     With ``open_batches`` set, every trigger learns all but that many of the newest batches. Without
     it, learning waits until the result is asked for, which suits draining a backlog. The outcome
     is the same either way.
     """
 
-    def __init__(self, folder: Folder, learner: Learner, stop_words: list[str], open_batches: int | None = None):
+    def __init__(
+        self,
+        folder: Folder,
+        learner: Learner,
+        stop_words: list[str],
+        open_batches: int | None = None,
+        featuriser: Featuriser | None = None,
+    ):
         super().__init__(folder)
         self.learner = learner
         self.stop_words = stop_words
         self.open_batches = open_batches
+        self.featuriser = featuriser
         self.models = ModelStore(folder / "models" / learner.name)
         self._features = BatchTable(folder / "features", _FEATURE_COLUMNS)
         self._metrics = BatchTable(folder / "metrics" / learner.name, _METRIC_COLUMNS)
@@ -80,13 +93,19 @@ class Training(EmailIngest):
         if unscored := self._metrics.missing(wanted):
             self._metrics.add(evaluate(scored.where(F.col("batch_id").isin(*unscored)), ["batch_id"]), unscored)
             logger.info("%s: %d batches completed", self.learner.name, len(wanted))
-        export_logs(self._metrics.read(wanted), self.folder / "logs" / self.learner.name, [], "batch_id")
+        if versions := self._metrics.versions():
+            name = self.learner.name
+            export_learner_log(self._metrics.read(wanted), self.folder / "logs" / name, name, versions[-1])
         return scored
 
     def _featurise(self, batches: Revisions) -> None:
         """Batches do not depend on each other here, so all of them go through in one pass."""
         landed = self.emails.read().where(F.col("batch_id").isin(*batches))
         emails = as_raw_emails(landed).withColumn("is_train", is_train("envelope_id", "row_no"))
+        keep = [*RECORD_KEY, "label", "is_train"]
+        if self.featuriser:
+            self._features.add(self.featuriser.transform(emails, keep), batches)
+            return
         with scratch_folder(self.folder.spark) as scratch:
             featuriser = Featuriser(scratch, self.stop_words, per=["batch_id"])
-            self._features.add(featuriser.fit_transform(emails, [*RECORD_KEY, "label", "is_train"]), batches)
+            self._features.add(featuriser.fit_transform(emails, keep), batches)

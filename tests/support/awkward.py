@@ -11,7 +11,10 @@ NAN, INF = float("nan"), float("inf")
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
 STOP_WORDS = ["the", "a", "is", "at", "now", "-"]
-WORDS = {"ham": "meeting notes agenda lunch report draft the is at".split(), "spam": "win free prize claim cash now a -".split()}
+WORDS = {
+    "ham": "meeting notes agenda lunch report draft the is at".split(),
+    "spam": "win free prize claim cash now a -".split(),
+}
 
 TEXTS = [
     None,
@@ -114,7 +117,8 @@ CSV_FILES = [
     ("spam", "train", ""),
     ("spam", "train", "subject,message,label"),
     ("spam", "train", '\ufeff"sub,ject",message,label\r\n"a, b","line\r\n\r\nbreak ""q"" \\",spam\r\n\r\n x ,,ham'),
-    ("spam", "train", '\n\ns,m,l\nNA,"NA",""\ntoo,few\none,too,many,cells\n \n,,\n""\n"""",na, NA\nsame,row,ham\nsame,row,ham\n'),
+    ("spam", "train", '\n\ns,m,l\nNA,"NA",""\ntoo,few\none,too,many,cells\n \n,,\n""\n"""",na, NA\n'),
+    ("spam", "train", "s,m,l\nsame,row,ham\nsame,row,ham\n"),
     ("spam", "test", 'two,columns\n1,"[2]"\n'),
     ("spam", "test", "a,b,c,d\n007,é🙂,spam,extra\n"),
     ("spam", None, "s,m,l\nno,split,ham\n"),
@@ -126,7 +130,8 @@ CSV_FILES = [
     ("moods", "valid", "one\nx\n\ny\n"),
 ]
 
-TEXT_FILES = [None, "", "\n", "one", "a\r\nb\rc\n\n\r\r\nd", ' "q" \\ \t\x0b\x0c\u0085\u2028🙂\n', "x\n" * 199, "y\r" * 98]
+TEXT_FILES = [None, "", "\n", "one", "a\r\nb\rc\n\n\r\r\nd", ' "q" \\ \t\x0b\x0c\u0085\u2028🙂\n']
+TEXT_FILES += ["x\n" * 199, "y\r" * 98]
 
 LOG_PATHS = [
     "1k/mNB.csv",
@@ -168,9 +173,14 @@ def emails(rng: random.Random) -> list[tuple]:
     contents += [(message(rng, label, 4), message(rng, label), label) for label in ["ham", "spam"] * 150]
     ids = [*rng.sample(range(-3000, 3000), len(contents) - 3), 2**62, -(2**62), 2**40]
     splits = ["train"] * 12 + ["test"] * 4 + ["Train"]
-    rows = [(email_id, rng.choice([-1, 0, 3, 2**33]), rng.choice(splits), *content) for email_id, content in zip(ids, contents)]
+    rows = [(n, rng.choice([-1, 0, 3, 2**33]), rng.choice(splits), *content) for n, content in zip(ids, contents)]
     # The first batch has only a held-out row, the next only one class, and the last no bigram.
-    return [*rows, (3003, -7, "test", "win free", "", "spam"), (3000, -5, "train", "x", "lunch notes", "ham"), (3002, 2**34, "train", None, "", "ham")]
+    return [
+        *rows,
+        (3003, -7, "test", "win free", "", "spam"),
+        (3000, -5, "train", "x", "lunch notes", "ham"),
+        (3002, 2**34, "train", None, "", "ham"),
+    ]
 
 
 def envelopes(rng: random.Random) -> list[tuple]:
@@ -178,10 +188,14 @@ def envelopes(rng: random.Random) -> list[tuple]:
     payloads += [(2, envelope(email_record(text, text, "ham"), email_record(text, text, "spam"))) for text in TEXTS]
     for batch_id in [0, 2, 5] * 8:
         labels = rng.choices(["ham", "spam"], k=6)
-        payloads.append((batch_id, envelope(*(email_record(message(rng, kind, 4), message(rng, kind), kind) for kind in labels))))
+        records = [email_record(message(rng, label, 4), message(rng, label), label) for label in labels]
+        payloads.append((batch_id, envelope(*records)))
     # One batch has no record, one no e-mail, and one a single e-mail without any bigram.
     payloads += [(3, "{}"), (4, envelope({"feature0": 1})), (9, envelope(email_record("x", None, "ham")))]
-    rows = [(n, batch_id, START + timedelta(seconds=rng.uniform(0, 6)), payload) for n, (batch_id, payload) in enumerate(payloads)]
+    rows = [
+        (envelope_id, batch_id, START + timedelta(seconds=rng.uniform(0, 6)), payload)
+        for envelope_id, (batch_id, payload) in enumerate(payloads)
+    ]
     return _with_repeats(rng, rows)
 
 
@@ -205,9 +219,11 @@ def metric_logs(rng: random.Random) -> list[tuple]:
         return ",".join(rng.choice([str(rng.random())] * 4 + ["nan"]) for _ in range(5))
 
     logs = {(1, path): [line(), *LOG_LINES, line()] for path in LOG_PATHS}
-    logs |= {(2, "1k/mNB.csv"): ["0,1,1,1,0.5"], (2, "1k/bNB.csv"): ["0,0,1,1,0.4999999999"], (3, "KMC.csv"): ["nan," * 4 + "nan"]}
+    logs |= {(2, "1k/mNB.csv"): ["0,1,1,1,0.5"], (2, "1k/bNB.csv"): ["0,0,1,1,0.4999999999"]}
+    logs |= {(3, "KMC.csv"): ["nan," * 4 + "nan"]}
+    batches = ["1, 0.5 ,0.9\r", "", "2", "3,nan", "4,1e999", "5,x", "6,.25"]
     logs |= {
-        (1, "clusters/kmeans.csv"): [None, " ", "n, acc\t,acc\r", "1, 0.5 ,0.9\r", "", "2", "3,nan", "4,1e999", "5,x", "6,.25"],
+        (1, "clusters/kmeans.csv"): [None, " ", "n, acc\t,acc\r", *batches],
         (2, "clusters/kmeans.csv"): ["n,spread", "1,0.5"],
         (3, "clusters/kmeans.csv"): ["acc"],
         (9, "clusters/kmeans.csv"): ["acc", "0.75"],
@@ -224,11 +240,14 @@ def centroid_files(rng: random.Random) -> list[tuple]:
     def numbers(count: int = 20, gap: str = " ") -> str:
         return gap.join(f"{rng.uniform(-1, 1):.6e}" for _ in range(count))
 
-    broken = [None, "", numbers(19), numbers(40), *(f"{numbers(19)} {last}" for last in ("nan", "1e999", "1d")), numbers(gap=",")]
-    files = [(1, "1", numbers()), (1, "2", numbers(gap="\r\n")), (1, "02", f"\t{numbers(gap=' \t')}\n"), (1, "5000000000", numbers())]
-    files += [*((1, "1", content) for content in broken), (2, "3", numbers()), (2, "7", numbers()), (4, "4", numbers())]
+    broken = [None, "", numbers(19), numbers(40), numbers(gap=",")]
+    broken += [f"{numbers(19)} {last}" for last in ("nan", "1e999", "1d")]
+    files = [(1, "1", numbers()), (1, "2", numbers(gap="\r\n")), (1, "02", f"\t{numbers(gap=' \t')}\n")]
+    files += [(1, "1", content) for content in broken]
+    files += [(1, "5000000000", numbers()), (2, "3", numbers()), (2, "7", numbers()), (4, "4", numbers())]
     rows = [(experiment, f"clusters/batch{batch}_kmeans.txt", content) for experiment, batch, content in files]
-    rows += [(1, path, numbers()) for path in ("clusters/batch1_kmeans.txt.bak", "clusters/batch_kmeans.txt", "batch1_kmeans.txt")]
+    other_paths = ("clusters/batch1_kmeans.txt.bak", "clusters/batch_kmeans.txt", "batch1_kmeans.txt")
+    rows += [(1, path, numbers()) for path in other_paths]
     return [(snapshot_id, *row) for snapshot_id, row in enumerate(rows)]
 
 
@@ -244,7 +263,8 @@ def saved_models(rng: random.Random) -> list[tuple]:
         ("kmc", [20, 30], matrix(2, 0, 1, last=-0.5), None),
     ]
     broken = [("sgd", None, matrix(1, -1, 1), intercept) for intercept in (None, NAN)]
-    broken += [("bnb", [20, 30], matrix(2, 0, 20, last=25.0), None), ("mnb", [20, 30], matrix(2, 0, 20, last=-1.0), None)]
+    broken += [("bnb", [20, 30], matrix(2, 0, 20, last=25.0), None)]
+    broken += [("mnb", [20, 30], matrix(2, 0, 20, last=-1.0), None)]
     for learner, counts, params, intercept in complete[1:]:
         shapes = [None, [], [None] * len(params), params * 2, [row[:9] for row in params]]
         shapes += [matrix(len(params), 0, 1, last) for last in (None, NAN, INF)]
@@ -259,15 +279,15 @@ def bigram_vectors(rng: random.Random) -> list[tuple]:
 
     bigrams = sorted({f"{a} {b}" for words in WORDS.values() for a in words for b in words} | {"padded ", " with"})
     rows = [(field, bigram, vector()) for field in ("subject", "message") for bigram in bigrams if rng.random() < 0.7]
-    unusable = {"leading tab": [], "tab vertical": [1.0] * 6, "vertical feed": [1.0] * 4 + [NAN], " leading": [None] * 5}
+    unusable = {"leading tab": [], "tab vertical": [1.0] * 6, "vertical feed": [NAN] * 5, " leading": [None] * 5}
     return [*rows, *(("message", *entry) for entry in unusable.items()), ("body", "win free", vector())]
 
 
 def tables() -> dict[str, list[tuple]]:
     rng = random.Random(7)
     files = [*CSV_FILES, *(("text", None, content) for content in TEXT_FILES)]
-    flat = [("a", None, 1), ("a", [], 1), ("a", [1, 2, 3], None), ("a", [4, 5], 1), ("a", [6, None, 8, 9], 2), ("b", [], 0)]
-    flat += [("c", list(range(n, n + 12)), n % 10) for n in range(199)]
+    flat = [("a", None, 1), ("a", [], 1), ("a", [1, 2, 3], None), ("a", [4, 5], 1), ("a", [6, None, 8, 9], 2)]
+    flat += [("b", [], 0), *(("c", list(range(n, n + 12)), n % 10) for n in range(199))]
     nested = [("a", None, 1), ("a", [[[1]]], None), ("a", [], 0), ("a", [None, [None, [], [1, None]]], 3)]
     nested += [("b", [[[n, 0], [1, 2]]], n % 10) for n in range(198)]
     wide = [[0.25, *(rng.uniform(-3, 3) for _ in range(63))] for _ in range(5)]

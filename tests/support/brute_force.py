@@ -40,8 +40,8 @@ def csv_records(content: str | None) -> tuple[list[list[str | None]], int]:
     """The records that fit the header, and how many do not."""
     lines = io.StringIO((content or "").removeprefix("\ufeff"), newline="")
     header, *records = [record for record in csv.reader(lines) if record] or [[]]
-    fitting = [[None if cell in ("", "NA") else cell for cell in record] for record in records if len(record) == len(header)]
-    return fitting, len(records) - len(fitting)
+    fitting = [record for record in records if len(record) == len(header)]
+    return [[None if cell in ("", "NA") else cell for cell in row] for row in fitting], len(records) - len(fitting)
 
 
 class Written(str):
@@ -142,7 +142,8 @@ def feature_rows(data_dir: str, need_label: bool) -> Rows:
 
 
 def confusion(labels: np.ndarray, predictions: np.ndarray) -> list[int]:
-    return [int(((labels == label) & (predictions == guess)).sum()) for label, guess in ((1, 1), (0, 1), (1, 0), (0, 0))]
+    outcomes = ((1, 1), (0, 1), (1, 0), (0, 0))
+    return [int(((labels == label) & (predictions == guess)).sum()) for label, guess in outcomes]
 
 
 def nearest(features: np.ndarray, centres: np.ndarray) -> np.ndarray:

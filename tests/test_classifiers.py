@@ -4,7 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mailsieve.learners import BernoulliNaiveBayes, Model, MultinomialNaiveBayes, NewtonSvm, SubgradientSvm, learner_named
+from mailsieve.learners import (
+    BernoulliNaiveBayes,
+    Model,
+    MultinomialNaiveBayes,
+    NewtonSvm,
+    SubgradientSvm,
+    learner_named,
+)
 from mailsieve.learners.averaging import averaged_versions
 from mailsieve.operators.feature_rows import usable
 from mailsieve.operators.metrics import METRICS, evaluate, with_metrics
@@ -16,7 +23,10 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows, write_tables
 
-TWO_BATCHES = ([([0.5, 0.0], 0), ([1.0, 0.5], 0), ([0.0, 1.0], 1)], [([1.0, 0.0], 0), ([0.25, 1.0], 1), ([0.0, 0.5], 1)])
+TWO_BATCHES = (
+    [([0.5, 0.0], 0), ([1.0, 0.5], 0), ([0.0, 1.0], 1)],
+    [([1.0, 0.0], 0), ([0.25, 1.0], 1), ([0.0, 0.5], 1)],
+)
 
 
 def frame(spark, rows):
@@ -59,7 +69,8 @@ def test_metrics_worked_examples(spark):
         (10**12, 10**12, 10**12, 10**12): (-1, 0.5, 0.5, 0.5, 0.5),
     }
     counts = spark.createDataFrame(list(examples), ["tp", "fp", "fn", "tn"])
-    assert_same_rows(with_metrics(counts).select(*counts.columns, *METRICS), [(*key, *value) for key, value in examples.items()])
+    expected = [(*outcomes, *metrics) for outcomes, metrics in examples.items()]
+    assert_same_rows(with_metrics(counts).select(*counts.columns, *METRICS), expected)
 
 
 @pytest.mark.parametrize("name", ["bnb", "mnb", "sgd", "kmc"])
@@ -163,19 +174,22 @@ def test_the_hashed_linear_filter_is_accurate_and_blind_to_test_labels(spark, sa
     test_labels = {e.email_id: brute_force.class_number(e.ham_spam) for e in emails if e.split_name == "test"}
     for email in emails:
         email.ham_spam = swapped.get(email.ham_spam, email.ham_spam) if email.split_name == "test" else email.ham_spam
-    tables = {"emails": [tuple(vars(e).values()) for e in emails], "stop_words": [(w,) for w in brute_force.stop_words(sample_dir)]}
+    stop_words = [(word,) for word in brute_force.stop_words(sample_dir)]
+    tables = {"emails": [tuple(vars(email).values()) for email in emails], "stop_words": stop_words}
 
     predictions = hashed_filters.hashed_svm_test_predictions(spark, sample_dir, out.path)
     with_swapped_labels = hashed_filters.hashed_svm_test_predictions(spark, write_tables(tmp_path, **tables))
 
-    assert_same_rows(predictions.select("email_id", "label"), [entry for entry in test_labels.items() if entry[1] is not None])
+    expected = [(email_id, label) for email_id, label in test_labels.items() if label is not None]
+    assert_same_rows(predictions.select("email_id", "label"), expected)
     assert all(row.prediction == (row.score > 0) for row in predictions.collect())
     assert load(out / "metrics").first().accuracy >= 0.8
     assert_same_rows(predictions.drop("label"), with_swapped_labels.drop("label"))
 
 
 def test_the_hashed_linear_filter_scores_equal_texts_alike(spark, awkward_dir):
-    emails, unwanted, scores = {e.email_id: e for e in read_rows(awkward_dir, "emails")}, brute_force.stop_words(awkward_dir), {}
+    emails = {email.email_id: email for email in read_rows(awkward_dir, "emails")}
+    unwanted, scores = brute_force.stop_words(awkward_dir), {}
     rows = hashed_filters.hashed_svm_test_predictions(spark, awkward_dir).collect()
     for row in rows:
         email = emails[row.email_id]

@@ -45,7 +45,8 @@ def test_versions_and_centroid_files_equal_a_numpy_loop(spark, data_dir, out):
     for batch_no, (batch_id, train, _) in enumerate(rows.batches(), start=1):
         centres.join(rows.features[train])
         expected += [(batch_id, *entry) for entry in coordinates(centres)]
-        assert np.allclose(np.loadtxt(f"{out.path}/centroids/version=0/clusters/batch{batch_no}_kmeans.txt"), centres.values)
+        written = np.loadtxt(f"{out.path}/centroids/version=0/clusters/batch{batch_no}_kmeans.txt")
+        assert np.allclose(written, centres.values)
     assert_same_rows(history, expected)
 
 
@@ -55,7 +56,8 @@ def test_the_learning_curve_equals_a_numpy_loop(spark, data_dir):
     for batch_id, train, test in rows.batches():
         np.add.at(members, (centres.join(rows.features[train]), rows.label[train].astype(int)), 1)
         clusters, labels = nearest(rows.features[test], centres.values), rows.label[test]
-        accuracies = [(guess == labels).mean() if test.any() else None for guess in (clusters, members.argmax(axis=1)[clusters])]
+        mapped = members.argmax(axis=1)[clusters]
+        accuracies = [(guess == labels).mean() if test.any() else None for guess in (clusters, mapped)]
         expected.append((batch_id, *brute_force.confusion(labels, clusters), *accuracies))
     assert_same_rows(clustering.kmeans_learning_curve(spark, data_dir), expected)
 
@@ -66,7 +68,8 @@ def test_clusters_of_projections_equal_a_numpy_loop(spark, data_dir):
         if train.sum() >= 4:
             projected = brute_force.principal_components(rows.features[train], rows.features)
             centres.join(projected[train])
-            expected += zip(rows.row_id[test], rows.batch_id[test], *projected[test].T, nearest(projected[test], centres.values))
+            clusters = nearest(projected[test], centres.values)
+            expected += zip(rows.row_id[test], rows.batch_id[test], *projected[test].T, clusters)
     assert_same_rows(clustering.pca_kmeans_clusters(spark, data_dir), expected)
 
 

@@ -24,7 +24,10 @@ def cells(data_dir):
 
 
 def named_cells(data_dir):
-    return [(file.file_id, record_no, f"feature{n}", file.dataset, cell) for file, record_no, n, cell in cells(data_dir)]
+    return [
+        (file.file_id, record_no, f"feature{column_no}", file.dataset, cell)
+        for file, record_no, column_no, cell in cells(data_dir)
+    ]
 
 
 def test_email_files_become_a_typed_table_and_misfits_are_quarantined(spark, data_dir, out):

@@ -28,17 +28,21 @@ def numbered_emails(count: int) -> str:
     return "subject,message,label\n" + "".join(f"number {n},made up for the test,ham\n" for n in range(count))
 
 
+def as_fields(record: list[str | None], text_columns: set[int]) -> list[tuple]:
+    return [(f"feature{n}", cell if not cell or n in text_columns else Decimal(cell)) for n, cell in enumerate(record)]
+
+
 def test_csv_envelopes_hold_the_records_in_order(spark, data_dir, out):
     splits = defaultdict(list)
     for file in sorted(read_rows(data_dir, "dataset_files"), key=lambda file: file.file_id):
         if file.dataset != "text" and file.split_name in ("train", "test"):
-            splits[file.dataset, file.split_name] += [(file.file_id, r) for r in brute_force.csv_records(file.content)[0]]
+            records, _ = brute_force.csv_records(file.content)
+            splits[file.dataset, file.split_name] += [(file.file_id, record) for record in records]
     expected = []
-    for split, records in splits.items():
-        text_columns = {n for _, r in records for n, cell in enumerate(r) if cell and not brute_force.DECIMAL.fullmatch(cell)}
-        for batch_no, batch in enumerate(batched(records, 100)):
-            typed = [[cell if not cell or n in text_columns else Decimal(cell) for n, cell in enumerate(r)] for _, r in batch]
-            content = [(str(row_no), [(f"feature{n}", cell) for n, cell in enumerate(r)]) for row_no, r in enumerate(typed)]
+    for split, rows in splits.items():
+        texts = {n for _, row in rows for n, cell in enumerate(row) if cell and not brute_force.DECIMAL.fullmatch(cell)}
+        for batch_no, batch in enumerate(batched(rows, 100)):
+            content = [(str(row_no), as_fields(record, texts)) for row_no, (_, record) in enumerate(batch)]
             expected.append((*split, batch_no, len(batch), batch[0][0], len(batch) >= 99, content))
 
     envelopes = publishing.publish_csv_datasets(spark, data_dir, out.path).collect()
@@ -53,8 +57,8 @@ def test_csv_envelopes_hold_the_records_in_order(spark, data_dir, out):
 
 def test_line_envelopes_give_the_files_back(spark, data_dir, out):
     expected = []
-    for file in read_rows(data_dir, "dataset_files"):
-        lines = re.findall("[^\n]*\n|[^\n]+", re.sub("\r\n?", "\n", file.content or "")) if file.dataset == "text" else []
+    for file in (file for file in read_rows(data_dir, "dataset_files") if file.dataset == "text"):
+        lines = re.findall("[^\n]*\n|[^\n]+", re.sub("\r\n?", "\n", file.content or ""))
         for batch_no, batch in enumerate(batched(lines, 100)):
             expected.append((file.file_id, batch_no, len(batch), len("".join(batch)), len(batch) >= 99, batch))
 
@@ -86,7 +90,8 @@ def test_senseless_batching_is_refused(spark, awkward_dir, settings):
 
 def test_rejected_images_are_quarantined_with_a_reason(spark, awkward_dir, out):
     envelopes = publishing.publish_flat_images(spark, awkward_dir, out.path, file_names=["a", "b"])
-    assert [row.payload for row in envelopes.collect()] == ['{"0":{"feature0":6,"feature1":null,"feature2":8,"label":2}}']
+    (envelope,) = envelopes.collect()
+    assert envelope.payload == '{"0":{"feature0":6,"feature1":null,"feature2":8,"label":2}}'
     reasons = load(out / "quarantine").groupBy("reason").count()
     assert_same_rows(reasons, [("no pixels", 3), ("no label", 1), ("too few pixels", 1)])
 

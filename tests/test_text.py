@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.ml.feature import NGram, StopWordsRemover, Tokenizer
 
 from mailsieve.functions import text
@@ -57,8 +58,8 @@ def test_vocabulary_growth_is_within_five_percent(spark, data_dir):
     for row in estimates:
         in_batch = set(found[row.batch_id, row.field_name])
         so_far[row.field_name] |= in_batch
-        for estimate, exact in ((row.distinct_in_batch, len(in_batch)), (row.distinct_so_far, len(so_far[row.field_name]))):
-            assert abs(estimate - exact) <= 0.05 * exact
+        assert row.distinct_in_batch == pytest.approx(len(in_batch), rel=0.05)
+        assert row.distinct_so_far == pytest.approx(len(so_far[row.field_name]), rel=0.05)
 
 
 def test_frequent_bigrams_are_within_their_stated_error(spark, data_dir):
@@ -89,4 +90,5 @@ def test_length_quantiles_are_within_half_a_percent_of_their_rank(spark, data_di
         lengths, slack = sorted(groups[row.batch_id, row.label]), 0.005 * row.n_emails + 1
         for share, length in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert length in lengths
-            assert bisect_left(lengths, length) + 1 - slack <= share * row.n_emails <= bisect_right(lengths, length) + slack
+            first, last = bisect_left(lengths, length) + 1, bisect_right(lengths, length)
+            assert first - slack <= share * row.n_emails <= last + slack
