@@ -12,7 +12,7 @@ from mailsieve.functions import vectors
 from mailsieve.operators.feature_rows import FEATURE_WIDTH
 from mailsieve.operators.lookup import lookup
 from mailsieve.operators.metrics import evaluate
-from mailsieve.runtime import small_frame
+from mailsieve.runtime import compact, small_frame
 
 MODEL_COLUMNS = (
     "learner string, counts array<bigint>, params array<array<double>>, intercept double, joined array<array<double>>"
@@ -94,14 +94,15 @@ class Learner(ABC):
         table = models.withColumns(coefficients).select(*on, *coefficients)
         return self.decide(lookup(rows, table, on)).drop(*coefficients)
 
-    def learn_in_order(self, rows: DataFrame) -> Iterator[tuple[int, Model]]:
+    def learn_in_order(self, rows: DataFrame, start: Model | None = None) -> Iterator[tuple[int, Model]]:
         """Update with the ``is_train`` rows of each ``batch_id`` in turn, yielding every version.
 
         Each batch is read by a filter, so the rows should be stored partitioned by batch.
         """
-        model = self.untrained()
-        for (batch_id,) in rows.select("batch_id").distinct().orderBy("batch_id").toLocalIterator():
-            model = self.update(model, rows.where(f"batch_id = {batch_id} AND is_train"))
+        model = start or self.untrained()
+        sizes = rows.groupBy("batch_id").agg(F.count_if("is_train")).orderBy("batch_id")
+        for batch_id, n_train in sizes.toLocalIterator():
+            model = self.update(model, compact(rows.where(f"batch_id = {batch_id} AND is_train"), n_train))
             yield batch_id, model
 
     def versions(self, rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from mailsieve.learners import BernoulliNaiveBayes, MultinomialNaiveBayes, Newto
 from mailsieve.learners.linear import PENALTY
 from mailsieve.operators.feature_rows import rejection_reason, usable
 from mailsieve.operators.metrics import CONFUSION, METRICS, evaluate
-from mailsieve.runtime import cached, small_frame, stored_by_batch, together
+from mailsieve.runtime import cached, compact, small_frame, stored_by_batch, together
 from mailsieve.sources.folders import output_folder
 from mailsieve.sources.models import ModelStore, save_versions
 from mailsieve.sources.tables import read_table
@@ -118,8 +118,9 @@ def linear_svm_until_converged(
     """
     fits = []
     with cached(_labelled_rows(spark, data_dir).select("label", "features")) as rows:
-        if rows.select("label").distinct().count() == 2:
-            fit = NewtonSvm(alpha=alpha).fit(rows)
+        n_rows, n_spam = rows.selectExpr("count(*)", "count_if(label = 1)").first()
+        if 0 < n_spam < n_rows:
+            fit = NewtonSvm(alpha=alpha).fit(compact(rows, n_rows))
             ModelStore(output_folder(spark, out_dir) / "models").save(fit.model)
             weights, intercept = fit.model.params[0], fit.model.intercept
             fits.append({"n_rows": fit.n_rows, "weights": weights, "intercept": intercept, "objective": fit.objective})

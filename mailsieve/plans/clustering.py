@@ -8,7 +8,7 @@ from mailsieve.learners import KMeans
 from mailsieve.operators import pca
 from mailsieve.operators.feature_rows import FEATURE_WIDTH, usable, valid
 from mailsieve.operators.metrics import CONFUSION, evaluate, majority_label_accuracy
-from mailsieve.runtime import cached, checkpointed, small_frame, stored_by_batch
+from mailsieve.runtime import cached, checkpointed, compact, small_frame, stored_by_batch
 from mailsieve.sources.folders import output_folder
 from mailsieve.sources.logs import export_centroids
 from mailsieve.sources.models import save_versions
@@ -88,7 +88,7 @@ def kmeans_until_converged(spark: SparkSession, data_dir: str, *, max_passes: in
     """Cluster all rows until the centres settle, as the yardstick for learning in one pass."""
     learner = KMeans(start=START)
     with cached(_rows(spark, data_dir).select("label", "features")) as rows:
-        model = learner.settle(rows, max_passes)
+        model = learner.settle(compact(rows, rows.count()), max_passes)
         assigned = learner.assign(rows, model.joined, "cluster_no")
         spam = assigned.groupBy("cluster_no").agg(F.sum("label").alias("n_spam"))
         centres = learner.by_coordinate(model.to_frame(spark), []).join(checkpointed(spam), "cluster_no", "left")

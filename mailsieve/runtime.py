@@ -4,6 +4,7 @@ Everything here survives the loss of an executor: cached rows keep their lineage
 only ever cut by writing to the shared folder.
 """
 
+import math
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,9 @@ from pyspark.sql.types import StructType
 from mailsieve.sources.folders import scratch_folder, shared_folder
 from mailsieve.sources.versioned import save
 
+# A task on fewer feature rows than this spends longer on starting than on arithmetic.
+LEAST_ROWS_PER_TASK = 25_000
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -53,6 +57,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def compact(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Merge partitions that are too small to be worth a task in each step of a fit. Others stay."""
+    return rows.coalesce(max(1, math.ceil(n_rows / LEAST_ROWS_PER_TASK)))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -79,26 +79,34 @@ class KeyedTable(VersionedTable):
         super().__init__(folder, schema)
         self.keys = list(keys)
 
-    def current(self, before: int | None = None) -> DataFrame:
+    def current(self) -> DataFrame:
         """The newest row of every key."""
-        versions = self.versions(before)
-        if len(versions) <= 1:
-            return self.read(versions)
-        rows = self._scan(map(self.location, versions))
-        newest = F.max_by(F.struct(*self.schema.names), "version")
-        return rows.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")
+        versions = self.versions()
+        return self.read(versions) if len(versions) <= 1 else self._newest(self._scan(map(self.location, versions)))
 
     def matching(self, rows: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
         """The current rows that agree with some of ``rows`` in the columns ``on``."""
-        if not self.versions(before):
+        versions = self.versions(before)
+        if not versions:
             return self.read([])
-        return self.current(before).join(rows.select(*on).distinct(), list(on), "left_semi")
+        history = in_range_of(rows, self._scan(map(self.location, versions)), on[0])
+        return self._newest(history.join(rows.select(*on).distinct(), list(on), "left_semi"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store those of the rows that are new or differ from the current row of their key."""
         rows = rows.select(*self.schema.names)
         self.commit(rows.subtract(self.current()) if self.versions() else rows)
 
+    def _newest(self, history: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self.schema.names), "version")
+        return history.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")
+
+
+def in_range_of(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose ``column`` is in the range that ``rows`` span, so that other files are skipped."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(low, high))
+
 
 def save(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows as the newest version of the table in ``folder`` and read them back."""

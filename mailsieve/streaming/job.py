@@ -4,11 +4,10 @@ import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailsieve.sources.folders import Folder
-from mailsieve.sources.versioned import VersionedTable
+from mailsieve.sources.versioned import VersionedTable, in_range_of
 
 TRIGGER_INTERVAL = "1 second"
 
@@ -69,10 +68,8 @@ class DeliveryLedger:
     def earlier(self, rows: DataFrame, trigger_id: int) -> DataFrame:
         """The keys of earlier triggers that the rows might repeat."""
         versions = self._keys.versions(before=trigger_id)
-        if not versions:
-            return self._keys.read([])
-        low, high = rows.agg(F.min(self._names[0]), F.max(self._names[0])).first()
-        return self._keys.read(versions).where(F.col(self._names[0]).between(low, high))
+        keys = self._keys.read(versions)
+        return in_range_of(rows, keys, self._names[0]) if versions else keys
 
     def first_deliveries(self, rows: DataFrame, trigger_id: int, reduced: DataFrame | None = None) -> DataFrame:
         """One row for each key that no earlier trigger brought.

@@ -101,14 +101,8 @@ class ResumeKMeans(_ResumingJob):
         return centres.select("cluster_no", "dim", "base_model_id", "n_rows", "centre")
 
     def _catch_up(self, arrivals: Revisions) -> Model:
-        rows = self._train.read()
-        model_ids = learn_missing(
-            self._learner,
-            self.models,
-            self._base.model,
-            including_earlier(arrivals),
-            train=lambda batch_id: rows.where(F.col("batch_id") == batch_id),
-        )
+        rows = self._train.read().withColumn("is_train", F.lit(True))
+        model_ids = learn_missing(self._learner, self.models, rows, including_earlier(arrivals), self._base.model)
         return self.models.load(model_ids[max(model_ids)]) if model_ids else self._base.model
 
 

@@ -7,8 +7,8 @@ computed. That one rule resumes after a stop, makes a replay do nothing, and let
 wind learning back to its batch and no further.
 """
 
-from collections.abc import Callable, Mapping
-from itertools import accumulate
+from collections.abc import Mapping
+from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +76,7 @@ class BatchTable:
 
 
 def learn_missing(
-    learner: Learner, store: ModelStore, start: Model, wanted: Revisions, train: Callable[[int], DataFrame]
+    learner: Learner, store: ModelStore, rows: DataFrame, wanted: Revisions, start: Model | None = None
 ) -> dict[int, int]:
     """Learn and save, one by one, the batches whose model is not stored at its revision.
 
@@ -89,13 +89,12 @@ def learn_missing(
             raise ValueError(f"{store.folder.path} holds models of {row.settings}; use another output folder")
         stored[row.batch_id, row.revision] = row.model_id
 
-    model_ids, model = {}, None
-    for completed, (batch_id, revision) in enumerate(wanted.items(), start=1):
-        model_id = stored.get((batch_id, revision))
-        if model_id is None:
-            model = model or (store.load(next(reversed(model_ids.values()))) if model_ids else start)
-            model = learner.update(model, train(batch_id))
-            progress = {"batch_id": batch_id, "batches_completed": completed, "revision": revision}
-            model_id = store.save(model, settings=repr(learner), **progress)
-        model_ids[batch_id] = model_id
+    learned = takewhile(lambda entry: entry in stored, wanted.items())
+    model_ids = {batch_id: stored[batch_id, revision] for batch_id, revision in learned}
+    if missing := list(wanted)[len(model_ids) :]:
+        start = store.load(model_ids[max(model_ids)]) if model_ids else start
+        outstanding = rows.where(F.col("batch_id").between(missing[0], missing[-1]))
+        for batch_id, model in learner.learn_in_order(outstanding, start):
+            progress = {"batch_id": batch_id, "batches_completed": len(model_ids) + 1, "revision": wanted[batch_id]}
+            model_ids[batch_id] = store.save(model, settings=repr(learner), **progress)
     return model_ids

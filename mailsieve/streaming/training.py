@@ -81,13 +81,7 @@ class Training(EmailIngest):
         features = self._features.read(arrivals)
 
         wanted = including_earlier(arrivals)
-        model_ids = learn_missing(
-            self.learner,
-            self.models,
-            self.learner.untrained(),
-            wanted,
-            train=lambda batch_id: features.where(f"batch_id = {batch_id} AND is_train"),
-        )
+        model_ids = learn_missing(self.learner, self.models, features, wanted)
         scored = self.learner.predict_each(features, self.models.read(model_ids.values()), ["batch_id"])
 
         if unscored := self._metrics.missing(wanted):
