@@ -1,5 +1,7 @@
 """Models that learn one batch at a time. Rows stay in Spark; only their sums leave it."""
 
+from dataclasses import fields
+
 from mailsieve.learners.base import Learner, Model
 from mailsieve.learners.kmeans import KMeans
 from mailsieve.learners.linear import NewtonSvm, SubgradientSvm
@@ -23,4 +25,6 @@ def learner_named(name: str, **settings) -> Learner:
     """The learner that logs and saved models call ``bnb``, ``mnb``, ``sgd`` or ``kmc``."""
     if name not in _DEFAULTS:
         raise ValueError(f"unknown learner {name!r}; choose one of {', '.join(_DEFAULTS)}")
+    if unknown := settings.keys() - {field.name for field in fields(_DEFAULTS[name])}:
+        raise ValueError(f"the learner {name} has no setting {', '.join(sorted(unknown))}")
     return _DEFAULTS[name](**settings)

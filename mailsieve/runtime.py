@@ -6,6 +6,7 @@ only ever cut by writing to the shared folder.
 
 import math
 import sys
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,11 +24,25 @@ from mailsieve.sources.versioned import save
 # A task on fewer feature rows than this spends longer on starting than on arithmetic.
 LEAST_ROWS_PER_TASK = 25_000
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CHANGING_SETTINGS = threading.Lock()
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows once for all actions in the block, and release them afterwards."""
-    rows = rows.persist()
+    """Compute the rows once for all actions in the block, and release them afterwards.
+
+    By default Spark does not merge the small partitions of a shuffle that is cached, and each would
+    become a file of every table written from it. That default is lifted for this plan only.
+    """
+    settings = rows.sparkSession.conf
+    with _CHANGING_SETTINGS:
+        former = settings.get(_MERGE_CACHED_PARTITIONS)
+        settings.set(_MERGE_CACHED_PARTITIONS, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_MERGE_CACHED_PARTITIONS, former)
     try:
         rows.count()
         yield rows

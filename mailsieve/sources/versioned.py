@@ -63,13 +63,14 @@ class VersionedTable:
         return rows.select(*self.schema.names) if self.schema else rows.drop("version")
 
     def _scan(self, folders: Iterable[Folder]) -> DataFrame:
-        paths = [folder.path for folder in folders]
-        reader = self.folder.spark.read
-        if self.schema:
-            reader = reader.schema(StructType(list(self.schema)).add("version", "long"))
-        elif not paths:
+        spark, paths = self.folder.spark, [folder.path for folder in folders]
+        schema = StructType(list(self.schema)).add("version", "long") if self.schema else None
+        if paths:
+            return spark.read.load(paths, "parquet", schema, basePath=self.folder.path)
+        if schema is None:
             raise FileNotFoundError(f"nothing has been saved under {self.folder.path}")
-        return reader.option("basePath", self.folder.path).parquet(*paths) if paths else reader.parquet().limit(0)
+        # The limit lets the optimiser see that there are no rows, and drop the joins with them.
+        return spark.createDataFrame([], schema).limit(0)
 
 
 class KeyedTable(VersionedTable):

@@ -81,7 +81,9 @@ def test_a_batch_without_training_rows_changes_nothing_and_predicts_zero(spark,
     assert learner.predict(frame(spark, [([0.3, 1.0], 1)]), model).first().prediction == 0
 
 
-@pytest.mark.parametrize(("name", "settings"), [("tree", {}), ("mnb", {"alpha": 0}), ("sgd", {"alpha": -1})])
+@pytest.mark.parametrize(
+    ("name", "settings"), [("tree", {}), ("mnb", {"alpha": 0}), ("sgd", {"alpha": -1}), ("kmc", {"alpha": 1})]
+)
 def test_senseless_learners_are_refused(name, settings):
     with pytest.raises(ValueError):
         learner_named(name, **settings)
