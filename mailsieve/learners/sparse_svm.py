@@ -20,7 +20,7 @@ from mailsieve.functions.hashing import SEED
 from mailsieve.learners.base import Model
 from mailsieve.learners.linear import PENALTY, LinearSvm
 from mailsieve.operators.hashed import HASHED_WIDTH
-from mailsieve.runtime import cached, ship_with_tasks
+from mailsieve.runtime import cached, deal, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -31,16 +31,18 @@ STEP_ROWS = 16
 # Every row moves the intercept but only a few weights, so the intercept takes shorter steps.
 INTERCEPT_RATE = 0.02
 
+_POINT_COLUMNS = "dim bigint, value double"
+
 
 def fit(train: DataFrame, alpha: float = PENALTY, epochs: int = 3) -> Model:
     """Fit on rows with ``label``, ``dims`` and a unique ``email_id``."""
     shards = max(1, math.ceil(train.count() / SHARD_ROWS))
-    dealt = train.withColumn("shard", F.pmod(F.hash("email_id"), F.lit(shards))).repartitionById(shards, "shard")
+    dealt = deal(train.withColumn("shard", F.pmod(F.hash("email_id"), F.lit(shards))), F.col("shard"))
     point = np.zeros(HASHED_WIDTH + 1)
     with cached(dealt):
         for epoch in range(epochs):
             descend = partial(_descend, point, epoch, alpha)
-            fitted = dealt.groupBy("shard").applyInArrow(lambda shard: descend(shard), "dim bigint, value double")
+            fitted = dealt.groupBy("task", "shard").applyInArrow(lambda shard: descend(shard), _POINT_COLUMNS)
             means = fitted.groupBy("dim").agg(F.avg("value").alias("value")).toArrow()
             point = np.bincount(means["dim"].to_numpy(), means["value"].to_numpy(), len(point)).astype(float)
     return Model(LinearSvm.name, None, [point[:-1].tolist()], float(point[-1]))

@@ -12,7 +12,7 @@ from mailsieve.runtime import checkpointed
 BROADCAST_SETTING = "spark.mailsieve.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# The share of the rows that is looked at to find the common keys.
+# The largest share of the rows that is looked at to find the common keys.
 KEY_SAMPLE = 0.05
 
 
@@ -25,23 +25,28 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     spread evenly.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    if table.agg(_total_bytes(table)).first()[0] <= limit:
+    size = table.agg(_total_bytes(table)).first()[0]
+    if size <= limit:
         return rows.join(F.broadcast(table), list(on), how)
 
-    common = _common_entries(rows, table.withColumn("_found", F.lit(True)), list(on), limit)
-    marked = rows.join(F.broadcast(common), list(on), "left")
+    # The sample only decides which way a row is joined. It shrinks as the data grows.
+    sample = rows.sample(min(KEY_SAMPLE, 4 * limit / size), seed=0)
+    marked = rows.join(F.broadcast(_common_entries(sample, table, list(on), limit)), list(on), "left")
     is_rare = F.expr(" AND ".join(["_heat IS NULL", *(f"{key} IS NOT NULL" for key in on)]))
     settled = marked.where(F.col("_found") if how == "inner" else ~is_rare).drop("_heat", "_found")
     return settled.unionByName(marked.where(is_rare).select(*rows.columns).join(table.hint("merge"), list(on), how))
 
 
-def _common_entries(rows: DataFrame, table: DataFrame, on: list[str], limit: int) -> DataFrame:
-    """The commonest keys, whether the table has them or not, in at most ``limit`` bytes.
+def _common_entries(sample: DataFrame, table: DataFrame, on: list[str], limit: int) -> DataFrame:
+    """The commonest keys, whether the table has them or not, with their entries."""
+    keys = _hottest(sample.groupBy(*on).agg(F.floor(2 * F.log2(F.count("*"))).alias("_heat")), limit)
+    found = table.join(F.broadcast(keys), on, "left_semi").withColumn("_found", F.lit(True))
+    return _hottest(keys.join(found, on, "left"), limit)
 
-    The sample only decides which way a row is joined, never whether it is.
-    """
-    heat = F.floor(2 * F.log2(F.count("*"))).alias("_heat")
-    entries = checkpointed(rows.sample(KEY_SAMPLE, seed=0).groupBy(*on).agg(heat).join(table.hint("merge"), on, "left"))
+
+def _hottest(entries: DataFrame, limit: int) -> DataFrame:
+    """The highest levels of ``_heat``, of which there are under 128, that fit in ``limit`` bytes."""
+    entries = checkpointed(entries)
     levels = sorted(entries.groupBy("_heat").agg(_total_bytes(entries)).collect(), reverse=True)
     fitting = [level for (level, _), size in zip(levels, accumulate(size for _, size in levels)) if size <= limit]
     return entries.where(F.col("_heat").isin(fitting))

@@ -14,7 +14,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def deal(rows: DataFrame, shard: Column) -> DataFrame:
+    """Partition by a new column ``task``, which takes consecutive shard numbers in turn.
+
+    Shards can be few and large, and hashing would pile some of them up in one task.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("task", F.pmod(shard, F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+
+
 def compact(rows: DataFrame, n_rows: int) -> DataFrame:
     """Merge partitions that are too small to be worth a task in each step of a fit. Others stay."""
     return rows.coalesce(max(1, math.ceil(n_rows / LEAST_ROWS_PER_TASK)))

@@ -36,7 +36,8 @@ _METRIC_COLUMNS = (
 class Training(EmailIngest):
     """Lands the e-mails, featurises them, updates the model and logs the metrics.
 
-    Unless a fitted ``featuriser`` is given, a new one is fitted on every batch.
+    Unless a fitted ``featuriser`` is given, a new one is fitted on every batch. Learners that are
+    run one after another in the same folder share its e-mails and features.
 
     With ``open_batches`` set, every trigger learns all but that many of the newest batches. Without
     it, learning waits until the result is asked for, which suits draining a backlog. The outcome
@@ -86,12 +87,18 @@ class Training(EmailIngest):
 
         if unscored := self._metrics.missing(wanted):
             self._metrics.add(evaluate(scored.where(F.col("batch_id").isin(*unscored)), ["batch_id"]), unscored)
-            logger.info("%s: %d batches completed", self.learner.name, len(wanted))
+            self._report(unscored, completed=len(wanted))
         if versions := self._metrics.versions():
             name = self.learner.name
             export_learner_log(self._metrics.read(wanted), self.folder / "logs" / name, name, versions[-1])
         return scored
 
+    def _report(self, batches: Revisions, completed: int) -> None:
+        if logger.isEnabledFor(logging.INFO):
+            for batch in self._metrics.read(batches).orderBy("batch_id").toLocalIterator():
+                logger.info("%s: %s", self.learner.name, batch.asDict())
+            logger.info("%s: %d batches completed", self.learner.name, completed)
+
     def _featurise(self, batches: Revisions) -> None:
         """Batches do not depend on each other here, so all of them go through in one pass."""
         landed = self.emails.read().where(F.col("batch_id").isin(*batches))

@@ -61,9 +61,9 @@ def out(spark, tmp_path) -> Folder:
 @pytest.fixture
 def nothing_fits_in_a_broadcast(spark):
     """Makes every join take the way that it takes on large data."""
-    settings = (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for name in settings:
-        spark.conf.set(name, "-1")
+    settings = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
     for name in settings:
         spark.conf.unset(name)

@@ -16,7 +16,7 @@ from mailsieve.streaming.ingest import EmailIngest
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.crashes import crash_before_commit
-from tests.support.tables import read_rows, write_tables
+from tests.support.tables import append_rows, read_rows, write_tables
 
 
 def sent_lines(out) -> list[str]:
@@ -111,6 +111,16 @@ def test_a_rerun_after_a_stop_sends_every_batch_once(spark, awkward_dir, out, st
         assert sent_lines(out) == [row.payload for row in envelopes if row.published]
 
 
+def test_new_records_follow_but_a_sent_batch_may_not_change(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path, dataset_files=[(1, "spam", "train", numbered_emails(25))])
+    publishing.publish_csv_datasets(spark, data_dir, out.path, batch_size=10)
+    append_rows(data_dir, "dataset_files", [(2, "spam", "train", numbered_emails(15))])
+    publishing.publish_csv_datasets(spark, data_dir, out.path, batch_size=10)
+    with pytest.raises(Exception, match="already published"):
+        publishing.publish_csv_datasets(spark, data_dir, out.path, batch_size=8)
+    assert [len(json.loads(line)) for line in sent_lines(out)] == [10] * 4
+
+
 def test_a_stream_reads_the_outbox_in_batch_order(spark, tmp_path, out, monkeypatch):
     monkeypatch.setattr(outbox, "RECORDS_PER_FILE", 6)
     files = [(1, "spam", "train", numbered_emails(50)), (2, "other", "train", numbered_emails(9))]

@@ -25,6 +25,15 @@ def room_for_a_few_entries(spark, nothing_fits_in_a_broadcast):
     spark.conf.set(BROADCAST_SETTING, "400")
 
 
+@pytest.fixture
+def partitions_stay_apart(spark):
+    """Shows how the keys spread. Spark would otherwise merge partitions as small as those of a test."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.mark.parametrize(
     "keys",
     [
@@ -42,7 +51,7 @@ def test_running_totals_are_exact_however_the_keys_are_scattered(spark, keys):
     assert_same_rows(ordering.running_totals(rows, ["name"], "key", ["amount"]), expected)
 
 
-def test_one_large_group_is_numbered_by_many_tasks(spark):
+def test_one_large_group_is_numbered_by_many_tasks(spark, partitions_stay_apart):
     numbered = ordering.number_rows(spark.range(0, 600_000, 3), [], "id", "place")
     with cached(numbered):
         assert numbered.where("id != 3 * place").isEmpty()
@@ -68,7 +77,7 @@ def test_a_lookup_in_a_large_table_equals_a_plain_join(spark, room_for_a_few_ent
 
 
 @pytest.mark.parametrize("hot_key", ["0L", "-1L", "NULL"])
-def test_a_hot_key_does_not_gather_in_one_task(spark, room_for_a_few_entries, hot_key):
+def test_a_hot_key_does_not_gather_in_one_task(spark, room_for_a_few_entries, partitions_stay_apart, hot_key):
     rows = spark.range(0, 90_000, 1, 8).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
     with cached(lookup(rows, spark.range(90_000).selectExpr("id AS key", "-id AS value"), ["key"])) as joined:
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
