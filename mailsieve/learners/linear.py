@@ -21,7 +21,8 @@ PENALTY = 0.0001
 # The multiples of a Newton step that one pass compares.
 STEP_LENGTHS = (0.0, *(2 ** (k / 2) for k in range(6, -5, -1)), *(8.0**-k for k in range(1, 7)))
 
-# A hinge that is smoothed less than this is the hinge itself for all practical purposes.
+# With smoothing s, max(0, u) becomes (u + sqrt(u^2 + s^2)) / 2. These are the bounds of s.
+FIRST_SMOOTHING = 0.5
 LEAST_SMOOTHING = 1e-6
 
 
@@ -120,12 +121,12 @@ class NewtonSvm(LinearSvm):
     """Takes Newton steps on a smoothed hinge (Chapelle, 2007), which need no learning rate.
 
     With ten features the curvature costs no more passes than the gradient, and one step with a
-    line search comes within a few percent of a batch's optimum.
+    line search usually comes within a few percent of a batch's optimum.
     """
 
     def update(self, model: Model, train: DataFrame) -> Model:
         """One step that lowers the batch's objective. The smoothing shrinks until there is one."""
-        signed, point, smoothing = self._signed(train), self._as_point(model), 0.5
+        signed, point, smoothing = self._signed(train), self._as_point(model), FIRST_SMOOTHING
         while smoothing >= LEAST_SMOOTHING:
             step = self._newton_step(signed, point, smoothing)
             if step.fit.objective <= step.fit.lower_bound:
@@ -140,7 +141,7 @@ class NewtonSvm(LinearSvm):
 
         The smoothing is halved whenever it, and not the distance still to go, keeps the gap open.
         """
-        signed, point, smoothing = self._signed(train), np.zeros(self.width + 1), 0.5
+        signed, point, smoothing = self._signed(train), np.zeros(self.width + 1), FIRST_SMOOTHING
         for _ in range(max_steps):
             step = self._newton_step(signed, point, smoothing)
             allowed_gap = tolerance * max(step.fit.lower_bound, 0.01)
@@ -181,9 +182,9 @@ class NewtonSvm(LinearSvm):
     def _best_length(self, signed: DataFrame, point: np.ndarray, step: np.ndarray, smoothing: float) -> float:
         """The multiple of the step with the lowest objective, or 0 if none is lower than now."""
         losses = (
-            self._with_margins(signed, margin=point, gain=step)
+            self._with_margins(signed, margin=point, rise=step)
             .withColumn("length", F.explode(vectors.constant(STEP_LENGTHS)))
-            .selectExpr("length", "1 - margin - length * gain AS slack")
+            .selectExpr("length", "1 - margin - length * rise AS slack")
             .groupBy("length")
             .agg(F.expr(f"avg(slack + sqrt(slack * slack + {smoothing**2!r}D)) / 2"))
             .collect()

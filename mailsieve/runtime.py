@@ -73,12 +73,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle before small partitions are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def deal(rows: DataFrame, shard: Column) -> DataFrame:
     """Partition by a new column ``task``, which takes consecutive shard numbers in turn.
 
     Shards can be few and large, and hashing would pile some of them up in one task.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     return rows.withColumn("task", F.pmod(shard, F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
 
 

@@ -52,9 +52,10 @@ class BatchTable:
         return {batch_id: revision for batch_id, revision in wanted.items() if (batch_id, revision) not in stored}
 
     def add(self, rows: DataFrame, revisions: Revisions) -> None:
-        """Store all rows of the given batches in one commit."""
+        """Store all rows of the given batches in one commit, in files of an even size."""
         revision = F.map_from_arrays(F.lit(list(revisions)), F.lit(list(revisions.values())))[F.col("batch_id")]
-        self._table.commit(rows.withColumn("revision", revision).select(*self._table.schema.names))
+        stored = rows.withColumn("revision", revision).select(*self._table.schema.names)
+        self._table.commit(stored.hint("rebalance", "batch_id"))
 
     def versions(self) -> list[int]:
         """One number for each call of ``add`` so far."""

@@ -3,7 +3,11 @@
 from pathlib import Path
 from urllib.parse import unquote
 
+import pytest
+
+from mailsieve.operators.metric_logs import RUN
 from mailsieve.plans import centroid_reports, run_reports
+from mailsieve.sources.folders import Folder
 from mailsieve.sources.versioned import load
 from tests.support.awkward import START
 from tests.support.compare import assert_same_rows
@@ -50,8 +54,12 @@ def test_importing_logs_again_adds_nothing_and_late_lines_take_their_place(spark
     assert_same_rows(load(out / "quarantine"), [(1, "1k/mNB.csv", 4, "cut,off", "malformed line")])
 
 
-def test_exported_logs_import_to_the_same_metrics(spark, awkward_dir, tmp_path, out):
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_exported_logs_import_to_the_same_metrics(spark, awkward_dir, tmp_path, out, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(Folder, "mounted_path", None)
     imported = run_reports.import_metric_logs(spark, awkward_dir, out.path)
+    assert_same_rows(spark.read.csv(f"{out.path}/export").select(*RUN), imported.select(*RUN))
     lines = []
     for path in sorted(Path(out.path, "export/version=0").glob("*/*/part-*")):
         experiment, file_path = (unquote(part.partition("=")[2]) for part in path.parts[-3:-1])
