@@ -7,7 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEED = 42
+
+# The share of each batch that is learned from.
 TRAIN_PERCENT = 80
+
+# How many hashed features a text field has.
 HASH_BUCKETS = 8000
 
 

@@ -60,7 +60,9 @@ def stored_by_batch(rows: DataFrame) -> Iterator[DataFrame]:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, for a result that is read later."""
-    shared_folder(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession).path)
     return rows.checkpoint()
 
 

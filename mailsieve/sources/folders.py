@@ -76,16 +76,17 @@ class Folder:
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """This application's checkpoint folder, which every executor can reach.
+    """The folder for working files, under ``spark.checkpoint.dir``, which every executor can reach.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset.
+    Only a local session may leave that setting out.
     """
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return Folder(spark, configured) / "mailsieve"
     context = spark.sparkContext
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="mailsieve-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="mailsieve-"))
     return Folder(spark, context.getCheckpointDir())
 
 
