@@ -65,9 +65,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*RUN, "line_no", "log_line", "reason")
 
 
-def number_batches(lines: DataFrame, span: int | None = None) -> DataFrame:
+def number_batches(lines: DataFrame) -> DataFrame:
     """Add ``batch_no``, which counts a run's lines from 1 in the order of ``line_no``."""
-    return number_rows(lines, RUN, "line_no", "batch_no", start=1, span=span)
+    return number_rows(lines, RUN, "line_no", "batch_no", start=1)
 
 
 def clustering_lines(logs: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ def running_totals(
     """Replace each amount by its sum over this and all earlier rows of the group.
 
     ``order`` is an integer column that is unique within a group; it, the groups and the amounts
-    are never null. Pass the ``key_span`` of the source table if that is cheaper to scan than
-    ``rows``.
+    are never null. The rows are scanned up to three times, so costly ones should be cached or
+    checkpointed. Passing the ``key_span`` of their source table saves one scan.
     """
     span = key_span(rows, order) if span is None else span
     return _accumulate(rows, list(groups), order, list(amounts), span, ROW_BITS)
