@@ -24,8 +24,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     keys are broadcast, up to the same size. Only rows with rare keys are then shuffled, and those
     spread evenly.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    size = table.agg(_total_bytes(table)).first()[0]
+    size, limit = _size_and_limit(table)
     if size <= limit:
         return rows.join(F.broadcast(table), list(on), how)
 
@@ -37,6 +36,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return settled.unionByName(marked.where(is_rare).select(*rows.columns).join(table.hint("merge"), list(on), how))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table and mark it for a broadcast if it fits. This suits joins on keys without skew."""
+    size, limit = _size_and_limit(table)
+    return F.broadcast(table) if size <= limit else table.hint("merge")
+
+
+def _size_and_limit(table: DataFrame) -> tuple[int, int]:
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return table.agg(_total_bytes(table)).first()[0], limit
+
+
 def _common_entries(sample: DataFrame, table: DataFrame, on: list[str], limit: int) -> DataFrame:
     """The commonest keys, whether the table has them or not, with their entries."""
     keys = _hottest(sample.groupBy(*on).agg(F.floor(2 * F.log2(F.count("*"))).alias("_heat")), limit)
