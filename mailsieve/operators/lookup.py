@@ -5,7 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from mailsieve.runtime import checkpointed
 
@@ -63,7 +63,7 @@ def _hottest(entries: DataFrame, limit: int) -> DataFrame:
 
 
 def _total_bytes(table: DataFrame) -> Column:
-    """Aggregate: about how much memory rows of numbers, strings and arrays take."""
+    """Aggregate: about how much memory rows of numbers, strings, structs and arrays take."""
     row_size = " + ".join(_value_size(f"`{field.name}`", field.dataType) for field in table.schema)
     return F.expr(f"coalesce(sum({row_size}), 0)")
 
@@ -71,9 +71,11 @@ def _total_bytes(table: DataFrame) -> Column:
 def _value_size(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType):
         return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(["16L", *(_value_size(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
     if not isinstance(data_type, ArrayType):
         return "8L"
-    if isinstance(data_type.elementType, (StringType, ArrayType)):
+    if isinstance(data_type.elementType, (StringType, ArrayType, StructType)):
         element_size = _value_size("element", data_type.elementType)
         return f"coalesce(aggregate({value}, 24L, (size, element) -> size + {element_size}), 8)"
     return f"24L + 8L * coalesce(array_size({value}), 0)"
