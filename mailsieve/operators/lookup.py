@@ -16,18 +16,19 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 KEY_SAMPLE = 0.05
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", costly: bool = False) -> DataFrame:
     """Give every row the columns of the one ``table`` row with its key; ``how`` is left or inner.
 
     The table is measured first, so it should be stored, cached or checkpointed. If it is small it
     is broadcast and the rows stay where they are. Of a larger table, the entries for the commonest
     keys are broadcast, up to the same size. Only rows with rare keys are then shuffled, and those
-    spread evenly.
+    spread evenly. That way reads the rows three times, so ``costly`` ones are checkpointed first.
     """
     size, limit = _size_and_limit(table)
     if size <= limit:
         return rows.join(F.broadcast(table), list(on), how)
 
+    rows = checkpointed(rows) if costly else rows
     # The sample only decides which way a row is joined. It shrinks as the data grows.
     sample = rows.sample(min(KEY_SAMPLE, 4 * limit / size), seed=0)
     marked = rows.join(F.broadcast(_common_entries(sample, table, list(on), limit)), list(on), "left")

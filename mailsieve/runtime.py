@@ -25,6 +25,8 @@ from mailsieve.sources.versioned import save
 # A task on fewer feature rows than this spends longer on starting than on arithmetic.
 LEAST_ROWS_PER_TASK = 25_000
 
+MOST_SHARDS_PER_TASK = 16
+
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _CHANGING_SETTINGS = threading.Lock()
 
@@ -80,12 +82,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def deal(rows: DataFrame, shard: Column) -> DataFrame:
+def deal(rows: DataFrame, shard: Column, n_shards: int = 0) -> DataFrame:
     """Partition by a new column ``task``, which takes consecutive shard numbers in turn.
 
-    Shards can be few and large, and hashing would pile some of them up in one task.
+    Shards can be few and large, and hashing would pile some of them up in one task. The tasks grow
+    in number with ``n_shards``, the number of shards that the rows would fill.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
+    tasks = max(shuffle_tasks(rows.sparkSession), math.ceil(n_shards / MOST_SHARDS_PER_TASK))
     return rows.withColumn("task", F.pmod(shard, F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
 
 
