@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.binding import let
 from mailsieve.llm.columns import whole_row
-from mailsieve.operators.lookup import broadcast_if_small
+from mailsieve.operators.lookup import lookup
 from mailsieve.runtime import checkpointed
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -69,7 +69,7 @@ PARTS = (
     Part(
         "service_token",
         SECRET,
-        r"\b(gh[pousr]_[A-Za-z0-9]{36,}|[sr]k_live_[A-Za-z0-9]{20,}|xox[abprs]-[A-Za-z0-9-]{20,})",
+        r"(?<!\w)(gh[pousr]_[A-Za-z0-9]{36,}|[sr]k_live_[A-Za-z0-9]{20,}|xox[abprs]-[A-Za-z0-9-]{20,})",
         hints=["_", "xox"],
     ),
     Part("url_password", SECRET, r"(?<=://)[^\s/:@]{1,100}:[^\s/@]{1,200}(?=@)", hints=["://"]),
@@ -88,7 +88,7 @@ PARTS = (
         hints=":=",
         weak=True,
     ),
-    Part("session_access", IDENTIFIER, r"\bASIA[A-Z0-9]{16}\b", hints=["ASIA"], weak=True),
+    Part("session_access", IDENTIFIER, r"(?<!\w)ASIA[A-Z0-9]{16}(?!\w)", hints=["ASIA"], weak=True),
     Part(
         "account",
         IDENTIFIER,
@@ -96,7 +96,7 @@ PARTS = (
         hints=":=",
         weak=True,
     ),
-    Part("url", ENDPOINT, rf"\b[a-z][a-z0-9+]{{1,15}}://{_URL_REST}+", hints=["://"], weak=True),
+    Part("url", ENDPOINT, rf"(?<!\w)[a-z][a-z0-9+]{{1,15}}://{_URL_REST}+", hints=["://"], weak=True),
     Part(
         "host",
         ENDPOINT,
@@ -121,7 +121,7 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = RE
     different kinds may overlap. Null and empty texts have none.
     """
     spans = _spans_by_text(docs.select("text").where(_is_suspect(parts)), parts, reach)
-    rows = docs.select("doc_id", _text_key()).join(broadcast_if_small(spans), _TEXT_KEY, "left")
+    rows = lookup(docs.select("doc_id", _text_key()), spans, [_TEXT_KEY], costly=True)
     return rows.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -133,7 +133,7 @@ def redact_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int =
     """
     suspects = checkpointed(docs.where(_is_suspect(parts)))
     spans = _spans_by_text(suspects, parts, reach)
-    rows = suspects.select(whole_row(), _text_key()).join(broadcast_if_small(spans), _TEXT_KEY, "left")
+    rows = lookup(suspects.select(whole_row(), _text_key()), spans, [_TEXT_KEY])
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_redacted(F.col("row.text"), F.col("spans")))
     redacted = rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
     return docs.where(~_is_suspect(parts)).union(redacted)

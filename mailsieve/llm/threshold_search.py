@@ -108,8 +108,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, shard_
     tiles = tiled(queries, "block", n_blocks, "shard", n_shards).unionByName(
         tiled(candidates, "shard", n_shards, "block", n_blocks)
     )
-    dealt = deal(tiles, F.col("shard") * n_blocks + F.col("block")).groupBy("task", "shard", "block")
-    found = dealt.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    dealt = deal(tiles, F.col("shard") * n_blocks + F.col("block"), n_shards * n_blocks)
+    found = dealt.groupBy("task", "shard", "block").applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
