@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.llm.columns import map_texts, slices
-from mailsieve.llm.pretokens import SPLIT_PATTERN, splitter
+from mailsieve.llm.pretokens import SPLIT_PATTERN, Splitter, splitter
 
 # Bounds on what a task remembers: the entries of each memo, and the length of a remembered pre-token.
 MEMO_ENTRIES = 1 << 19
@@ -54,15 +54,15 @@ class _Memo(dict):
 
 
 class Encoder:
-    """Turns texts into packed ids. Each match of the split pattern is encoded on its own."""
+    """Turns texts into packed ids. Each pre-token is encoded on its own."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], split: Splitter):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._automaton = ahocorasick.Automaton()
         for token in self._ranks:
             self._automaton.add_word(token, (len(token) - 1, token))
         self._automaton.make_automaton()
-        self._split = splitter(pattern)
+        self._split = split
         self._shorter = _Memo(self._longest_proper_prefix)
         self._compatible = _Memo(self._survives_merging)
         self._packed = _Memo(self._encode_pretoken)
@@ -147,9 +147,10 @@ def encode_documents(
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary has a token for every single byte")
+    split = splitter(pattern)
 
     def start():
-        encoder, decoder = Encoder(ranks, pattern), Decoder(ranks)
+        encoder, decoder = Encoder(ranks, split), Decoder(ranks)
 
         def encode(texts: list[bytes]) -> pa.StructArray:
             encoded = [encoder.encode(text.decode(errors="replace")) for text in texts]

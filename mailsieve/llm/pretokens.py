@@ -1,25 +1,59 @@
 """Cutting texts into the pre-tokens that a byte-level BPE encodes one by one."""
 
+import re
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import batched
 
 import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 # Contractions, words, numbers, other signs and white space, as the public 50k vocabularies were trained.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A long text's pre-tokens are handed over so many at a time.
+# From a text to all its pre-tokens, in lists of bounded length.
+Splitter = Callable[[str], Iterator[list[str]]]
+
 _AT_ONCE = 1 << 18
 
+# Where Unicode's basic plane ends, and the last plane that has letters or numbers.
+_BASIC_END, _LETTERS_END = 0x10000, 0x40000
+_BEYOND_BASIC = re.compile(r"[^\x00-￿]")
+
 
-def splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], Iterator[list[str]]]:
-    """A function that gives all matches of the pattern in a text, in lists of bounded length."""
-    compiled = regex.compile(pattern)
+def splitter(pattern: str = SPLIT_PATTERN) -> Splitter:
+    """A splitter into the matches of the pattern."""
+    if pattern == SPLIT_PATTERN:
+        basic, general = _spelled_out(_BASIC_END), _spelled_out(_LETTERS_END)
+    else:
+        basic = general = regex.compile(pattern)
 
     def split(text: str) -> Iterator[list[str]]:
+        compiled = general if _BEYOND_BASIC.search(text) else basic
         if len(text) <= _AT_ONCE and not compiled.groups:
             yield compiled.findall(text)
         else:
             yield from map(list, batched((match[0] for match in compiled.finditer(text)), _AT_ONCE))
 
     return split
+
+
+@cache
+def _spelled_out(end: int) -> re.Pattern:
+    """``SPLIT_PATTERN`` for the characters below ``end``, with its classes as the tokenizer libraries know them.
+
+    Python's own tables follow other versions of Unicode, and would split the newest letters
+    differently. Within the basic plane a class is a bitmap, which also halves the time.
+    """
+    characters = "".join(chr(code) for code in range(end) if not 0xD800 <= code < 0xE000)
+
+    def members(name: str) -> str:
+        runs = Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str(characters)
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run, _ in runs)
+
+    letter, number, space = map(members, (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+        f"|[{space}]+(?![^{space}])|[{space}]+"
+    )

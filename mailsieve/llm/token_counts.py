@@ -10,12 +10,12 @@ The sample decides which way a pre-token takes, never a count.
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -76,29 +76,27 @@ class _ByteLevelTokenizer:
 
     def frequencies(self, known: dict[str, int]) -> Column:
         """For ``text``: the ``known_tokens`` that its pre-tokens in ``known`` give, and how often ``others`` occur."""
-        special_pattern = f"({'|'.join(map(regex.escape, self._special)) or '(?!)'})"
-
-        def start():
-            split, special = splitter(), regex.compile(special_pattern)
-
-            def summarise(text: bytes) -> tuple[int, list[tuple[str, int]]]:
-                parts = special.split(text.decode(errors="replace"))
-                counts = Counter(parts[1::2])
-                for ordinary in parts[::2]:
-                    for pretokens in split(ordinary):
-                        counts.update(pretokens)
-                total, others = 0, []
-                for entry, n_pieces in zip(counts.items(), map(known.get, counts)):
-                    if n_pieces:
-                        total += entry[1] * n_pieces
-                    else:
-                        others.append(entry)
-                return total, others
-
-            return lambda texts: list(map(summarise, texts))
+        split, special = splitter(), re.compile(f"({'|'.join(map(re.escape, self._special)) or '(?!)'})")
+
+        def summarise(text: bytes) -> tuple[int, list[tuple[str, int]]]:
+            parts = special.split(text.decode(errors="replace"))
+            counts = Counter(parts[1::2])
+            for ordinary in parts[::2]:
+                for pretokens in split(ordinary):
+                    counts.update(pretokens)
+            total, others = 0, []
+            for entry, n_pieces in zip(counts.items(), map(known.get, counts)):
+                if n_pieces:
+                    total += entry[1] * n_pieces
+                else:
+                    others.append(entry)
+            return total, others
+
+        def kernel(texts: list[bytes]) -> list[tuple]:
+            return [summarise(text) for text in texts]
 
         returns = "struct<known_tokens: bigint, others: array<struct<pretoken: string, frequency: int>>>"
-        return map_texts("text", start, returns)
+        return map_texts("text", lambda: kernel, returns)
 
     def n_pieces(self) -> Column:
         """How many tokens ``pretoken`` becomes."""

@@ -10,7 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from mailsieve.llm import bpe, queries
-from mailsieve.llm.pretokens import SPLIT_PATTERN
+from mailsieve.llm.pretokens import SPLIT_PATTERN, splitter
 from mailsieve.llm.tables import tokenizer_file
 from mailsieve.llm.token_counts import count_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows
@@ -33,7 +33,7 @@ def library_encoder(ranks):
 
 
 def assert_encodes_alike(ranks, texts):
-    encoder, expected = bpe.Encoder(ranks), library_encoder(ranks)
+    encoder, expected = bpe.Encoder(ranks, splitter()), library_encoder(ranks)
     assert [text[:40] for text in texts if np.frombuffer(encoder.encode(text), "<u4").tolist() != expected(text)] == []
 
 
