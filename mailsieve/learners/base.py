@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -15,7 +15,8 @@ from mailsieve.operators.metrics import evaluate
 from mailsieve.runtime import compact, small_frame
 
 MODEL_COLUMNS = (
-    "learner string, counts array<bigint>, params array<array<double>>, intercept double, joined array<array<double>>"
+    "learner string, counts array<bigint>, params array<array<double>>, intercept double, joined array<array<double>>,"
+    " rows_seen bigint, stiffness array<array<double>>"
 )
 
 
@@ -26,7 +27,8 @@ class Model:
     ``counts`` holds the rows learned per class or cluster, and ``params`` one row of feature
     totals per class or one centre per cluster. A linear model has one row of weights, an
     ``intercept`` and no counts. ``joined`` holds the centres as they stood when the last rows
-    joined them.
+    joined them. ``rows_seen`` counts all rows learned, and a linear model's ``stiffness`` says how
+    fast their loss would rise if it moved.
     """
 
     learner: str
@@ -34,11 +36,17 @@ class Model:
     params: list[list[float]]
     intercept: float | None = None
     joined: list[list[float]] | None = None
+    rows_seen: int | None = None
+    stiffness: list[list[float]] | None = None
+
+    def __post_init__(self):
+        if self.rows_seen is None:
+            object.__setattr__(self, "rows_seen", sum(filter(None, self.counts or ())))
 
     @classmethod
     def from_row(cls, row: Row) -> "Model":
         """The model in a row of a table of models."""
-        return cls(row.learner, row.counts, row.params, row.intercept, row.asDict().get("joined"))
+        return cls(**{field.name: row[field.name] for field in fields(cls) if field.name in row})
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as a table of one row."""

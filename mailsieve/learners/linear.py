@@ -25,6 +25,10 @@ STEP_LENGTHS = (0.0, *(2 ** (k / 2) for k in range(6, -5, -1)), *(8.0**-k for k
 FIRST_SMOOTHING = 0.5
 LEAST_SMOOTHING = 1e-6
 
+# An update ends when another step promises less than this share of the objective, or after so many steps.
+UPDATE_TOLERANCE = 0.005
+UPDATE_STEPS = 20
+
 
 @dataclass(frozen=True, kw_only=True)
 class LinearSvm(Learner):
@@ -52,9 +56,9 @@ class LinearSvm(Learner):
         scored = rows.withColumn("score", vectors.dot("features", "weights", self.width) + F.col("bias"))
         return scored.withColumn("prediction", (F.col("score") > self.cut_off).cast("int"))
 
-    def _as_model(self, point: np.ndarray) -> Model:
+    def _as_model(self, point: np.ndarray, **memory) -> Model:
         """A point is the weights followed by the intercept."""
-        return Model(self.name, None, [point[:-1].tolist()], float(point[-1]))
+        return Model(self.name, None, [point[:-1].tolist()], float(point[-1]), **memory)
 
     def _as_point(self, model: Model) -> np.ndarray:
         return np.append(model.params[0], model.intercept)
@@ -83,14 +87,14 @@ class SubgradientSvm(LinearSvm):
     rate: float = 0.5
 
     def update(self, model: Model, train: DataFrame) -> Model:
-        signed, point = self._signed(train), self._as_point(model)
+        signed, point, n_rows = self._signed(train), self._as_point(model), 0
         sums = [F.count("*"), vectors.total("signed", self.width + 1, weight="if(margin <= 1, 1D, 0D)")]
         for _ in range(self.steps):
             n_rows, pull = self._with_margins(signed, margin=point).agg(*sums).first()
             if n_rows == 0:
                 break
             point = (1 - self.rate * self._penalties) * point + self.rate / n_rows * np.array(pull)
-        return self._as_model(point)
+        return self._as_model(point, rows_seen=model.rows_seen + n_rows)
 
 
 @dataclass(frozen=True)
@@ -107,13 +111,31 @@ class _Step(NamedTuple):
     """A Newton step from the point of ``fit``.
 
     ``gain`` is twice the drop that it promises, and ``blur`` the part of the gap between objective
-    and bound that only less smoothing can close.
+    and bound that only less smoothing can close. ``stiffness`` is what the rows add to a ``_Memory``.
     """
 
     fit: Fit
     direction: np.ndarray
     gain: float
     blur: float
+    stiffness: np.ndarray
+
+
+class _Memory(NamedTuple):
+    """All earlier rows as one quadratic around the point that they led to.
+
+    Its curvature is that of the parabolas that touch each row's smoothed hinge from above (Mairal,
+    2013), so a batch can move the model only in proportion to its share of the rows.
+    """
+
+    point: np.ndarray
+    stiffness: np.ndarray
+
+    def pull(self, point: np.ndarray) -> np.ndarray:
+        return self.stiffness @ (self.point - point)
+
+    def cost(self, point: np.ndarray) -> float:
+        return float((self.point - point) @ self.pull(point) / 2)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -125,16 +147,27 @@ class NewtonSvm(LinearSvm):
     """
 
     def update(self, model: Model, train: DataFrame) -> Model:
-        """One step that lowers the batch's objective. The smoothing shrinks until there is one."""
+        """Lower the batch's objective plus the cost of leaving what earlier rows have taught.
+
+        That cost starts at zero, so the batch's own objective falls too. If no step lowers it, the
+        smoothing shrinks until one does.
+        """
         signed, point, smoothing = self._signed(train), self._as_point(model), FIRST_SMOOTHING
-        while smoothing >= LEAST_SMOOTHING:
-            step = self._newton_step(signed, point, smoothing)
-            if step.fit.objective <= step.fit.lower_bound:
+        memory = self._memory(model)
+        for _ in range(UPDATE_STEPS):
+            step = self._newton_step(signed, point, smoothing, memory)
+            has_moved = (point != memory.point).any()
+            is_close = step.gain / 2 <= UPDATE_TOLERANCE * max(step.fit.objective, 0.1)
+            if step.fit.objective <= step.fit.lower_bound or (has_moved and is_close):
                 break
-            if length := self._best_length(signed, point, step.direction, smoothing=0.0):
-                return self._as_model(point + length * step.direction)
-            smoothing /= 8
-        return model
+            if length := self._best_length(signed, point, step, 0.0, memory):
+                point = point + length * step.direction
+                if is_close:
+                    break
+            elif has_moved or (smoothing := smoothing / 8) < LEAST_SMOOTHING:
+                break
+        stiffness = memory.stiffness + step.stiffness
+        return self._as_model(point, rows_seen=model.rows_seen + step.fit.n_rows, stiffness=stiffness.tolist())
 
     def fit(self, train: DataFrame, tolerance: float = 0.02, max_steps: int = 100) -> Fit:
         """Step until the objective is proven within the share ``tolerance`` of the least possible.
@@ -142,22 +175,27 @@ class NewtonSvm(LinearSvm):
         The smoothing is halved whenever it, and not the distance still to go, keeps the gap open.
         """
         signed, point, smoothing = self._signed(train), np.zeros(self.width + 1), FIRST_SMOOTHING
+        memory = self._memory(self.untrained())
         for _ in range(max_steps):
-            step = self._newton_step(signed, point, smoothing)
+            step = self._newton_step(signed, point, smoothing, memory)
             allowed_gap = tolerance * max(step.fit.lower_bound, 0.01)
             if step.fit.objective - step.fit.lower_bound <= allowed_gap:
                 return step.fit
-            point = point + self._best_length(signed, point, step.direction, smoothing) * step.direction
+            point = point + self._best_length(signed, point, step, smoothing, memory) * step.direction
             if step.blur > max(step.gain, allowed_gap / 2):
                 smoothing /= 2
         raise ArithmeticError(f"the linear model did not converge in {max_steps} steps")
 
-    def _newton_step(self, signed: DataFrame, point: np.ndarray, smoothing: float) -> _Step:
+    def _memory(self, model: Model) -> _Memory:
+        return _Memory(self._as_point(model), np.array(model.stiffness or np.zeros((self.width + 1,) * 2)))
+
+    def _newton_step(self, signed: DataFrame, point: np.ndarray, smoothing: float, memory: _Memory) -> _Step:
         """How good the point is, and where the smoothed objective's curvature says to go."""
         by_dim = sorted(
             self._with_margins(signed, margin=point)
             .selectExpr("signed", "1 - margin AS slack", f"hypot(1 - margin, {smoothing!r}D) AS radius")
             .selectExpr("*", "(1 + slack / radius) / 2 AS slope", f"{smoothing**2 / 2!r}D / pow(radius, 3) AS bend")
+            .selectExpr("*", f"0.5D / hypot(slack, {FIRST_SMOOTHING}D) AS firmness")
             .selectExpr("*", "posexplode(signed) AS (dim, value)")
             .groupBy("dim")
             .agg(
@@ -167,29 +205,39 @@ class NewtonSvm(LinearSvm):
                 F.expr(f"avg(if(signed[{self.width}] < 0, slope * value, 0D)) AS ham_pull"),
                 F.expr(f"avg(if(signed[{self.width}] > 0, slope * value, 0D)) AS spam_pull"),
                 vectors.total("signed", len(point), weight="bend * value").alias("curvature"),
+                vectors.total("signed", len(point), weight="firmness * value").alias("stiffness"),
             )
             .collect()
         )
         if not by_dim:
-            return _Step(Fit(self._as_model(point), 0, 0.0, 0.0), np.zeros_like(point), 0.0, 0.0)
+            return _Step(Fit(self._as_model(point), 0, 0.0, 0.0), 0 * point, 0.0, 0.0, 0 * memory.stiffness)
         _, n_rows, loss, blur, *_ = by_dim[0]
-        ham_pull, spam_pull, curvature = map(np.array, zip(*(row[-3:] for row in by_dim)))
-        downhill = ham_pull + spam_pull - self._penalties * point
-        direction = np.linalg.lstsq(curvature / n_rows + np.diag(self._penalties), downhill, rcond=None)[0]
-        fit = Fit(self._as_model(point), n_rows, loss + self._penalty(point), self._dual_objective(ham_pull, spam_pull))
-        return _Step(fit, direction, float(downhill @ direction), blur)
-
-    def _best_length(self, signed: DataFrame, point: np.ndarray, step: np.ndarray, smoothing: float) -> float:
+        ham_pull, spam_pull, curvature, stiffness = map(np.array, zip(*(row[-4:] for row in by_dim)))
+        downhill = ham_pull + spam_pull - self._penalties * point + memory.pull(point) / n_rows
+        direction = np.linalg.lstsq((curvature + memory.stiffness) / n_rows + np.diag(self._penalties), downhill)[0]
+        stiffness += n_rows * np.diag(self._penalties)
+        model = self._as_model(point, rows_seen=n_rows, stiffness=stiffness.tolist())
+        fit = Fit(model, n_rows, loss + self._penalty(point), self._dual_objective(ham_pull, spam_pull))
+        return _Step(fit, direction, float(downhill @ direction), blur, stiffness)
+
+    def _best_length(
+        self, signed: DataFrame, point: np.ndarray, step: _Step, smoothing: float, memory: _Memory
+    ) -> float:
         """The multiple of the step with the lowest objective, or 0 if none is lower than now."""
+
+        def restraint(length: float) -> float:
+            reached = point + length * step.direction
+            return self._penalty(reached) + memory.cost(reached) / step.fit.n_rows
+
         losses = (
-            self._with_margins(signed, margin=point, rise=step)
+            self._with_margins(signed, margin=point, rise=step.direction)
             .withColumn("length", F.explode(vectors.constant(STEP_LENGTHS)))
             .selectExpr("length", "1 - margin - length * rise AS slack")
             .groupBy("length")
             .agg(F.expr(f"avg(slack + sqrt(slack * slack + {smoothing**2!r}D)) / 2"))
             .collect()
         )
-        return min((loss + self._penalty(point + length * step), length) for length, loss in losses)[1]
+        return min((loss + restraint(length), length) for length, loss in losses)[1]
 
     def _penalty(self, point: np.ndarray) -> float:
         return float(self._penalties @ point**2 / 2)

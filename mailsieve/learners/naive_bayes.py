@@ -5,11 +5,11 @@ batched, and the versions after all batches are running totals that need no loop
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mailsieve.functions import vectors
@@ -60,9 +60,15 @@ class NaiveBayes(Learner):
         return Model(self.name, [0 for _ in LABELS], [[0.0] * self.width for _ in LABELS])
 
     def update(self, model: Model, train: DataFrame) -> Model:
-        batch = train.agg(*self._sums("true")).select(*self._as_model()).first()
-        counts, params = np.add(model.counts, batch.counts), np.add(model.params, batch.params)
-        return Model(self.name, counts.tolist(), params.tolist())
+        return self._added(model, train.agg(*self._sums("true")).select(*self._as_model()).first())
+
+    def learn_in_order(self, rows: DataFrame, start: Model | None = None) -> Iterator[tuple[int, Model]]:
+        """One aggregation gives the sums of all batches, however many they are."""
+        model = start or self.untrained()
+        sums = rows.groupBy("batch_id").agg(*self._sums("is_train")).select("batch_id", *self._as_model())
+        for batch in sums.orderBy("batch_id").toLocalIterator():
+            model = self._added(model, batch)
+            yield batch.batch_id, model
 
     def versions(self, rows: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
         """A table of the model after every ``batch_id``, separately for each value of ``runs``."""
@@ -103,6 +109,10 @@ class NaiveBayes(Learner):
             .select(*keep, "class_no", "dim", "n_rows", "total", "probability")
         )
 
+    def _added(self, model: Model, batch: Row) -> Model:
+        counts, params = np.add(model.counts, batch.counts), np.add(model.params, batch.params)
+        return Model(self.name, counts.tolist(), params.tolist())
+
     def _sums(self, trains: str) -> list[Column]:
         sums = []
         for label in LABELS:

@@ -16,7 +16,7 @@ from mailsieve.learners.naive_bayes import (
 )
 from mailsieve.operators.hashed import CLASS_SIZE_DIM, HASHED_WIDTH, count_by_class
 from mailsieve.operators.lookup import lookup
-from mailsieve.operators.metrics import evaluate
+from mailsieve.operators.metrics import CONFUSION, evaluate, with_metrics
 from mailsieve.operators.ordering import key_span, running_totals
 from mailsieve.runtime import checkpointed
 
@@ -50,7 +50,7 @@ def learning_curve(rows: DataFrame, alpha: float = 1.0) -> DataFrame:
     """One row of metrics per batch, whose holdout is scored by the multinomial model up to that batch.
 
     The models of all batches are running totals per dimension, so the rows, which should be
-    cached, are scanned the same few times however many batches there are.
+    cached, are scanned three times however many batches there are.
     """
     trains = [f"is_train AND label = {label}" for label in LABELS]
     terms = rows.select("email_id", "batch_id", "label", "is_train", F.explode_outer("dims").alias("dim"))
@@ -63,7 +63,8 @@ def learning_curve(rows: DataFrame, alpha: float = 1.0) -> DataFrame:
         F.expr("bool_or(NOT is_train) AS is_needed"),
         *(F.expr(f"count_if({trains[label]}) AS count_{label}") for label in LABELS),
     )
-    span = key_span(rows, "batch_id")
+    class_sizes = checkpointed(class_sizes)
+    span, n_train = key_span(class_sizes, "batch_id"), class_sizes.selectExpr("batch_id", "rows_0 + rows_1 AS n_train")
     class_sizes = running_totals(class_sizes, [], "batch_id", class_sizes.columns[1:], span)
     term_counts = running_totals(term_counts, ["dim"], "batch_id", ["count_0", "count_1"], span).where("is_needed")
 
@@ -82,4 +83,5 @@ def learning_curve(rows: DataFrame, alpha: float = 1.0) -> DataFrame:
         for label in LABELS
     ]
     scored = lookup(held_out, checkpointed(class_sizes), ["batch_id"]).withColumn("prediction", verdict(*scores))
-    return evaluate(scored.unionByName(rows.where("is_train"), allowMissingColumns=True), ["batch_id"])
+    outcomes = evaluate(scored, ["batch_id"]).select("batch_id", *CONFUSION)
+    return with_metrics(n_train.join(outcomes, "batch_id", "left").fillna(0, list(CONFUSION)))

@@ -24,28 +24,44 @@ from mailsieve.runtime import cached, deal, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The rows of a shard, which is also how many each epoch visits, and the rows of one step.
+# The rows of a shard, and the rows of one step.
 SHARD_ROWS = 20_000
 STEP_ROWS = 16
 
 # Every row moves the intercept but only a few weights, so the intercept takes shorter steps.
 INTERCEPT_RATE = 0.02
 
+# Fitting stops after so many epochs in a row that bring no real gain.
+PATIENCE = 2
+
 _POINT_COLUMNS = "dim bigint, value double"
 
 
-def fit(train: DataFrame, alpha: float = PENALTY, epochs: int = 3) -> Model:
-    """Fit on rows with ``label``, ``dims`` and a unique ``email_id``."""
-    shards = max(1, math.ceil(train.count() / SHARD_ROWS))
-    dealt = deal(train.withColumn("shard", F.pmod(F.hash("email_id"), F.lit(shards))), F.col("shard"))
-    point = np.zeros(HASHED_WIDTH + 1)
+def fit(train: DataFrame, alpha: float = PENALTY, tolerance: float = 0.05, max_epochs: int = 50) -> Model:
+    """Fit on rows with ``label``, ``dims`` and a unique ``email_id``, and return the best epoch's model.
+
+    An epoch is one pass over the rows. It counts as a gain if it lowers the best objective so far
+    by the share ``tolerance``.
+    """
+    n_rows = train.count()
+    shards = max(1, math.ceil(n_rows / SHARD_ROWS))
+    dealt = deal(train.withColumn("shard", F.pmod(F.hash("email_id"), F.lit(shards))), F.col("shard"), shards)
+    best = point = np.zeros(HASHED_WIDTH + 1)
+    least, without_gain = math.inf, 0
     with cached(dealt):
-        for epoch in range(epochs):
+        for epoch in range(max_epochs):
             descend = partial(_descend, point, epoch, alpha)
             fitted = dealt.groupBy("task", "shard").applyInArrow(lambda shard: descend(shard), _POINT_COLUMNS)
             means = fitted.groupBy("dim").agg(F.avg("value").alias("value")).toArrow()
-            point = np.bincount(means["dim"].to_numpy(), means["value"].to_numpy(), len(point)).astype(float)
-    return Model(LinearSvm.name, None, [point[:-1].tolist()], float(point[-1]))
+            means = np.bincount(means["dim"].to_numpy(), means["value"].to_numpy(), len(point) + 1).astype(float)
+            objective = means[-1] + alpha / 2 * point[:-1] @ point[:-1]
+            without_gain = 0 if objective < (1 - tolerance) * least else without_gain + 1
+            if objective < least:
+                best, least = point, objective
+            if without_gain == PATIENCE:
+                break
+            point = means[:-1]
+    return Model(LinearSvm.name, None, [best[:-1].tolist()], float(best[-1]), rows_seen=n_rows)
 
 
 def score(model: Model) -> Column:
@@ -59,17 +75,19 @@ def _descend(point: np.ndarray, epoch: int, alpha: float, shard: pa.Table) -> pa
     """One epoch from the weights and intercept in ``point``, with steps that shrink from 1 as 1/t.
 
     With such steps the weights are the sum of all pulls so far times the current step length, so
-    the penalty needs no pass over the weights.
+    the penalty needs no pass over the weights. Returns the new point, followed by the mean loss of the old.
     """
-    visits = np.resize(np.random.default_rng([SEED, epoch]).permutation(len(shard)), max(len(shard), SHARD_ROWS))
+    visits = np.random.default_rng([SEED, epoch]).permutation(len(shard))
     rows = shard.sort_by("email_id").take(visits)
     dims, signs = pc.list_flatten(rows["dims"]).to_numpy(), 2.0 * rows["label"].to_numpy() - 1
     sizes = pc.list_value_length(rows["dims"]).to_numpy()
     starts, scales = np.append(0, np.cumsum(sizes)), np.maximum(sizes, 1) ** -0.5
 
     def rate(visited: int) -> float:
-        return 1 / (1 + alpha * (epoch * SHARD_ROWS + visited))
+        return 1 / (1 + alpha * (epoch * len(shard) + visited))
 
+    sums_so_far = np.append(0, np.cumsum(point[dims]))[starts]
+    loss = np.maximum(0, 1 - signs * (scales * np.diff(sums_so_far) + point[-1])).mean()
     pulls, intercept = point[:-1] / rate(0), point[-1]
     for first in range(0, len(visits), STEP_ROWS):
         step = slice(first, min(first + STEP_ROWS, len(visits)))
@@ -79,4 +97,5 @@ def _descend(point: np.ndarray, epoch: int, alpha: float, shard: pa.Table) -> pa
         pull = signs[step] * (signs[step] * scores <= 1)
         np.add.at(pulls, hits, (pull * scales[step])[owners])
         intercept += INTERCEPT_RATE * rate(first) * pull.sum()
-    return pa.table({"dim": np.arange(len(point)), "value": np.append(pulls * rate(len(visits)), intercept)})
+    values = np.append(pulls * rate(len(visits)), [intercept, loss])
+    return pa.table({"dim": np.arange(len(values)), "value": values})

@@ -3,6 +3,7 @@
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from mailsieve.runtime import spread
 from mailsieve.sources.folders import Folder
@@ -24,6 +25,13 @@ SCHEMAS = {
     ),
 }
 
+# Further mail in the same shapes: a dataset whose classes differ in topic, its stream, and a large one as files.
+SCHEMAS |= {
+    "topic_emails": SCHEMAS["emails"],
+    "topic_envelopes": SCHEMAS["envelopes"],
+    "study_files": SCHEMAS["dataset_files"],
+}
+
 # The splits of a dataset, in the order in which they are sent.
 TRAIN_SPLIT = "train"
 SPLITS = (TRAIN_SPLIT, "test")
@@ -32,8 +40,8 @@ SPLITS = (TRAIN_SPLIT, "test")
 EMAIL_DATASET = "spam"
 TEXT_DATASET = "text"
 
-# Stop words become part of the query plan, so a longer list is taken for a mistake.
-MAX_STOP_WORDS = 20_000
+# A stream works off a backlog in triggers of about so many bytes for each core.
+TRIGGER_BYTES_PER_CORE = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,22 +51,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """One input table as a stream of the files that it has and gains."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # Spark refuses a single file as the source of a stream, but accepts a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return paced_reader(spark, files_per_trigger).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def paced_reader(spark: SparkSession, files_per_trigger: int | None = None) -> DataStreamReader:
+    """A reader of files whose triggers take so many files, or else a bounded number of bytes."""
+    if files_per_trigger:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.option("maxBytesPerTrigger", TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
-def read_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_emails(spark: SparkSession, data_dir: str, table: str = "emails") -> DataFrame:
     """The e-mails, in enough partitions to keep every core busy with text work."""
-    return spread(read_table(spark, data_dir, "emails"), "email_id")
+    return spread(read_table(spark, data_dir, table), "email_id")
 
 
-def read_csv_files(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
+def read_csv_files(
+    spark: SparkSession, data_dir: str, dataset: str | None = None, table: str = "dataset_files"
+) -> DataFrame:
     """The files of one CSV dataset, or of all."""
     chosen = F.col("dataset") == dataset if dataset else F.col("dataset") != TEXT_DATASET
-    return spread(read_table(spark, data_dir, "dataset_files").where(chosen), "file_id")
+    return spread(read_table(spark, data_dir, table).where(chosen), "file_id")
 
 
 def read_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +84,4 @@ def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     """The ``stop_words`` table or, if there is none, Spark's English list and the lone hyphen."""
     if not Folder(spark, f"{data_dir}/stop_words.parquet").exists():
         return sorted([*StopWordsRemover.loadDefaultStopWords("english"), "-"])
-    rows = read_table(spark, data_dir, "stop_words").take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"a stop-word list may hold at most {MAX_STOP_WORDS} words")
-    return sorted(row.word for row in rows if row.word is not None)
+    return sorted(row.word for row in read_table(spark, data_dir, "stop_words").dropna().collect())
