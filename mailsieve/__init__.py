@@ -1,3 +1,3 @@
 """Incremental spam classification and clustering of e-mail on Spark tables and streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -15,6 +15,7 @@ from mailsieve.operators.envelopes import EMAIL_FIELDS
 from mailsieve.sources import files
 from mailsieve.sources.folders import Folder
 from mailsieve.sources.tables import SPLITS, read_table
+from mailsieve.sources.versioned import save
 
 _RAW_READERS = {
     "dataset_files": files.read_dataset_files,
@@ -35,12 +36,14 @@ def load(
     """Create an input table from a folder of raw files.
 
     The table is dataset_files, metric_logs, centroid_files or emails, and must not exist yet. For
-    emails, the folder holds one CSV file per split, and the rows are cut into batches in order.
+    emails, the folder holds one CSV file per split, the rows are cut into batches in order, and
+    records of the wrong width go to the table emails_quarantine.
     """
     raw = Folder(spark, raw_dir)
     if table == "emails":
         batch_id = Batching(batch_size).place("record_id")["batch_no"].alias("batch_id")
-        records = files.read_csv_splits(raw, list(EMAIL_FIELDS), splits)
+        records, ragged = files.read_csv_splits(raw, list(EMAIL_FIELDS), splits)
+        save(ragged, Folder(spark, data_dir) / "emails_quarantine")
         rows = records.select(F.col("record_id").alias("email_id"), batch_id, "split_name", *EMAIL_FIELDS)
     elif table in _RAW_READERS:
         rows = _RAW_READERS[table](raw)

@@ -19,7 +19,8 @@ _ONLY_NUMBERS = rf"\A\s*+(?:{numbers.DECIMAL}(?:\s++|\z))++\z"
 
 
 def centroid_file(batch_no: int, centres: Sequence[Sequence[float]]) -> tuple[str, str]:
-    """The path and the content of a batch's file, with one centre a line."""
+    """The path and the content of a batch's file, with one centre a line. Centres not yet drawn are zeros."""
+    centres = [*centres, *[[0.0] * FEATURE_WIDTH] * (CLUSTERS - len(centres))]
     content = "".join(" ".join(f"{value:.18e}" for value in centre) + "\n" for centre in centres)
     return f"clusters/batch{batch_no}_kmeans.txt", content
 

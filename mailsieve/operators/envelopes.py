@@ -70,8 +70,11 @@ def unpack_records(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def unpack_fields(envelopes: DataFrame) -> DataFrame:
-    """One row per record and field, with ``field_name`` and ``cell``, whatever the record's width."""
+def unpack_fields(envelopes: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per record and field, with ``field_name`` and ``cell``, whatever the record's width.
+
+    With ``keep_empty``, a record without fields gives one row in which both are null.
+    """
     record = F.col("record")
     names, fields = F.map_keys(record), F.map_entries(record)
     last_of_each_name = F.filter(
@@ -80,7 +83,7 @@ def unpack_fields(envelopes: DataFrame) -> DataFrame:
     unique = F.when(F.size(F.array_distinct(names)) == F.size(names), fields).otherwise(last_of_each_name)
     return (
         unpack_records(envelopes)
-        .select("*", F.inline(unique))
+        .select("*", F.inline_outer(unique) if keep_empty else F.inline(unique))
         .withColumns({"field_name": json_text.as_name(F.col("key")), "cell": json_text.as_text(F.col("value"))})
         .drop("record", "key", "value")
     )
@@ -92,6 +95,12 @@ def unpack_emails(envelopes: DataFrame) -> DataFrame:
     return unpack_records(envelopes).withColumns(columns).drop("record")
 
 
+def is_email(record: Column) -> Column:
+    """Whether a record has exactly an e-mail's three fields, whatever their values."""
+    names = F.transform(F.map_keys(record), lambda key: json_text.as_name(key))
+    return F.sort_array(F.array_distinct(names)) == F.lit(sorted(EMAIL_FIELDS.values()))
+
+
 def unpack_lines(envelopes: DataFrame) -> DataFrame:
     """One row per element of the line envelopes: ``line_no`` and ``line_text`` without its LF."""
     lines = F.posexplode(json_text.parse_strings(F.col("payload"))).alias("line_no", "line_text")

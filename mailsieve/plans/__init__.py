@@ -4,7 +4,9 @@ A job that also writes tables takes ``out_dir``. Running it again on the same ``
 or supersedes the earlier run. Without one, it writes to a new folder under ``spark.checkpoint.dir``.
 
 Streaming jobs read until their source is drained. With ``follow`` they look for new files every
-second until they are stopped, and ``files_per_trigger`` limits what they take at a time.
+second until they are stopped, and ``files_per_trigger`` limits what they take at a time. In place
+of their table of envelopes they can read a ``source``: any folder of envelope lines, such as an
+outbox, or ``socket://host:port``.
 
 Beside most modules, a ``*_sql`` module states the same results in DuckDB SQL for the tests.
 """

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.operators import centroids, metric_logs
 from mailsieve.runtime import cached, together
+from mailsieve.sources.files import read_results
 from mailsieve.sources.folders import output_folder
 from mailsieve.sources.tables import read_table
 from mailsieve.sources.versioned import KeyedTable, save
@@ -18,16 +19,19 @@ from mailsieve.sources.versioned import KeyedTable, save
 _CENTROID_TABLE = "experiment_id bigint, batch_no bigint, snapshot_id bigint, coordinates array<double>"
 
 
-def clustering_run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clustering_run_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, raw: bool = False
+) -> DataFrame:
     """Line up each batch's centres with its logged accuracy.
 
     Returns ``centroids_by_batch``, and also writes the ``accuracy_series``, the ``rejected_files``
-    and the ``logs_without_accuracy``.
+    and the ``logs_without_accuracy``. With ``raw``, ``data_dir`` holds the result files themselves,
+    such as a version of the ``logs/kmc`` that ``stream_train`` wrote.
     """
     out = output_folder(spark, out_dir)
     with (
-        cached(centroids.parse(read_table(spark, data_dir, "centroid_files"))) as files,
-        cached(metric_logs.clustering_lines(read_table(spark, data_dir, "metric_logs"))) as lines,
+        cached(centroids.parse(read_results(spark, data_dir, "centroid_files", raw))) as files,
+        cached(metric_logs.clustering_lines(read_results(spark, data_dir, "metric_logs", raw))) as lines,
     ):
         accuracy = metric_logs.clustering_accuracy(lines)
         tables = {

@@ -10,10 +10,10 @@ from mailsieve.operators.feature_rows import FEATURE_WIDTH, usable, valid
 from mailsieve.operators.metrics import CONFUSION, evaluate, majority_label_accuracy
 from mailsieve.runtime import cached, checkpointed, compact, small_frame, stored_by_batch
 from mailsieve.sources.folders import output_folder
-from mailsieve.sources.logs import export_centroids
+from mailsieve.sources.logs import write_centroids
 from mailsieve.sources.models import save_versions
 from mailsieve.sources.tables import read_table
-from mailsieve.sources.versioned import save
+from mailsieve.sources.versioned import VersionedTable, save
 
 # Fixed first centres make runs comparable: one pair for scaled features, one for their projections.
 START = ([0.25] * FEATURE_WIDTH, [0.75] * FEATURE_WIDTH)
@@ -28,7 +28,8 @@ def kmeans_state_by_batch(spark: SparkSession, data_dir: str, out_dir: str | Non
     out, learner = output_folder(spark, out_dir), KMeans(start=START)
     with stored_by_batch(_rows(spark, data_dir).drop("row_id", "label")) as rows:
         models = save_versions(learner.versions(rows), out / "models")
-    export_centroids(models, out / "centroids")
+    with VersionedTable(out / "centroids").new_version() as draft:
+        write_centroids(models, draft)
     return learner.by_coordinate(models, ["batch_id"])
 
 

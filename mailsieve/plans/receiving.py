@@ -10,6 +10,7 @@ from mailsieve.functions import json_text
 from mailsieve.operators import envelopes
 from mailsieve.runtime import cached, spread, together
 from mailsieve.sources.folders import output_folder
+from mailsieve.sources.streams import envelope_source, stream_envelopes
 from mailsieve.sources.tables import read_table, stream_table
 from mailsieve.sources.versioned import save
 from mailsieve.streaming.ingest import EmailIngest
@@ -64,12 +65,31 @@ def stream_ingest_emails(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    source: str | None = None,
     follow: bool = False,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Land the envelope stream as a typed table of e-mails, each record exactly once."""
-    stream = stream_table(spark, data_dir, "envelopes", files_per_trigger)
-    return EmailIngest(output_folder(spark, out_dir)).run(stream, follow)
+    job = EmailIngest(output_folder(spark, out_dir), by_batch=not source)
+    return job.run(envelope_source(spark, data_dir, source, files_per_trigger), follow)
+
+
+def receive_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    follow: bool = False,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Land the envelope lines of any senders' files, and account for every record by its path and line.
+
+    Here ``data_dir`` is the folder of those files, whatever their names and subfolders. Writes
+    ``emails`` and ``quarantine``, and returns one row per record, landed or not.
+    """
+    job = EmailIngest(output_folder(spark, out_dir), by_batch=False)
+    job.run(stream_envelopes(spark, data_dir, files_per_trigger), follow)
+    return job.records().drop("batch_id")
 
 
 def stream_batch_counter(
@@ -77,11 +97,12 @@ def stream_batch_counter(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    source: str | None = None,
     follow: bool = False,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Count the records of each batch and number the batches that have any, across restarts."""
-    stream = stream_table(spark, data_dir, "envelopes", files_per_trigger)
+    stream = envelope_source(spark, data_dir, source, files_per_trigger)
     return BatchCounter(output_folder(spark, out_dir)).run(stream, follow)
 
 

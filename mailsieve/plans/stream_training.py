@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.learners import learner_named
+from mailsieve.learners import MultinomialNaiveBayes, NewtonSvm, learner_named
 from mailsieve.learners.linear import LinearSvm
 from mailsieve.learners.naive_bayes import NaiveBayes
-from mailsieve.operators.featuriser import Featuriser
+from mailsieve.operators.featuriser import Featuriser, SavedFeaturiser
 from mailsieve.sources.folders import Folder, output_folder
-from mailsieve.sources.streams import stream_envelopes
-from mailsieve.sources.tables import read_stop_words, read_table, stream_table
+from mailsieve.sources.logs import log_path
+from mailsieve.sources.streams import envelope_source
+from mailsieve.sources.tables import TRAIN_SPLIT, read_emails, read_stop_words, read_table, stream_table
 from mailsieve.streaming.ingest import RECORD_KEY
-from mailsieve.streaming.resume import ResumeKMeans, ResumeNaiveBayes
+from mailsieve.streaming.resume import ResumeKMeans, ResumeLinearSvm, ResumeNaiveBayes
 from mailsieve.streaming.training import Training
 
+_PREDICTIONS_SIDE_BY_SIDE = (
+    "envelope_id bigint, row_no int, batch_id bigint, label int, held_out boolean, features array<double>,"
+    " mnb int, sgd int, score double"
+)
+
 
 def stream_train(
     spark: SparkSession,
@@ -23,6 +29,7 @@ def stream_train(
     learner: str = "kmc",
     alpha: float | None = None,
     threshold: float | None = None,
+    batch_size: int | None = None,
     source: str | None = None,
     featuriser_dir: str | None = None,
     follow: bool = False,
@@ -32,21 +39,21 @@ def stream_train(
 
     ``learner`` is bnb, mnb, sgd or kmc. ``alpha`` is a classifier's smoothing or penalty, and
     ``threshold`` is where bnb takes a feature as present. The envelopes come from the ``envelopes``
-    table, or from ``source``: an outbox, or ``socket://host:port``. Features are fitted anew on each
-    batch, unless ``featuriser_dir`` names a featuriser that ``featurise_emails`` saved.
+    table, or from ``source``: a folder of envelope lines, or ``socket://host:port``. Features are
+    fitted anew on each batch, unless ``featuriser_dir`` names a featuriser that ``featurise_emails``
+    saved. A run cannot be resumed with another featuriser.
 
     Writes ``emails``, ``quarantine`` and ``features``, and for the learner ``models``, ``metrics``
-    and ``logs``. Returns every e-mail's features and prediction.
+    and ``logs``. A log is named after ``alpha`` and the ``batch_size`` that the sender used, so that
+    the reports can compare runs. Returns every e-mail's features and prediction.
     """
     settings = {name: value for name, value in (("alpha", alpha), ("threshold", threshold)) if value is not None}
     chosen, stop_words = learner_named(learner, **settings), read_stop_words(spark, data_dir)
-    featuriser = Featuriser(Folder(spark, featuriser_dir), stop_words) if featuriser_dir else None
-    if source:
-        # An envelope from these sources is a whole batch, so there is nothing to wait for.
-        stream, open_batches = stream_envelopes(spark, source, files_per_trigger), 0
-    else:
-        stream, open_batches = stream_table(spark, data_dir, "envelopes", files_per_trigger), 1
-    job = Training(output_folder(spark, out_dir), chosen, stop_words, open_batches if follow else None, featuriser)
+    featuriser = SavedFeaturiser(Folder(spark, featuriser_dir)) if featuriser_dir else None
+    # An envelope from a source is a whole batch, so there is nothing to wait for.
+    open_batches, log = (0 if source else 1) if follow else None, log_path(learner, batch_size, alpha)
+    job = Training(output_folder(spark, out_dir), chosen, stop_words, open_batches, featuriser, log)
+    stream = envelope_source(spark, data_dir, source, files_per_trigger)
     scored = job.run(stream, follow).withColumn("held_out", ~F.col("is_train"))
     if isinstance(chosen, NaiveBayes):
         scored = scored.withColumn("prediction", F.when(F.col("held_out"), F.col("prediction")))
@@ -74,6 +81,38 @@ def stream_train_linear_svm(spark: SparkSession, data_dir: str, out_dir: str | N
     return stream_train(spark, data_dir, out_dir, learner="sgd")
 
 
+def stream_train_with_saved_featuriser(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    source: str | None = None,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Learn naive Bayes and a linear filter from ``topic_envelopes``, in one stable feature space.
+
+    The ``featuriser`` is fitted once, on the train split of ``topic_emails``, and later runs load it.
+    Until that split has e-mails, nothing is read. Otherwise this is ``stream_train`` with
+    ``featuriser_dir`` for both learners; it returns their predictions side by side.
+    """
+    out = output_folder(spark, out_dir)
+    if not SavedFeaturiser.exists(out / "featuriser"):
+        train = read_emails(spark, data_dir, "topic_emails").where(F.col("split_name") == TRAIN_SPLIT)
+        if train.isEmpty():
+            return spark.createDataFrame([], _PREDICTIONS_SIDE_BY_SIDE)
+        Featuriser(out / "featuriser", read_stop_words(spark, data_dir)).fit_transform(train, ["email_id"])
+    featuriser = SavedFeaturiser(out / "featuriser")
+    bayes, linear = (
+        Training(out, learner, featuriser.stop_words, featuriser=featuriser)
+        for learner in (MultinomialNaiveBayes(), NewtonSvm())
+    )
+    scored = bayes.run(envelope_source(spark, data_dir, source, files_per_trigger, "topic_envelopes"))
+    linear.export()
+    return linear.predict(scored.withColumnRenamed("prediction", "mnb")).selectExpr(
+        *RECORD_KEY, "label", "NOT is_train AS held_out", "features", "mnb", "prediction AS sgd", "score"
+    )
+
+
 def stream_resume_naive_bayes(
     spark: SparkSession,
     data_dir: str,
@@ -99,3 +138,20 @@ def stream_resume_kmeans(
     saved_models = read_table(spark, data_dir, "saved_models")
     job = ResumeKMeans(output_folder(spark, out_dir), saved_models, open_batches=1 if follow else None)
     return job.run(stream_table(spark, data_dir, "feature_rows", files_per_trigger), follow)
+
+
+def stream_resume_linear_svm(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    follow: bool = False,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Continue the saved linear model on streamed feature rows, and list its weights after each batch.
+
+    Every saved version carries what its rows have taught, so a small or one-sided batch moves it little.
+    """
+    saved_models = read_table(spark, data_dir, "saved_models")
+    job = ResumeLinearSvm(output_folder(spark, out_dir), saved_models, open_batches=1 if follow else None)
+    return job.run(stream_table(spark, data_dir, "feature_rows", files_per_trigger), follow)

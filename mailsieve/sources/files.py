@@ -7,20 +7,22 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.functions import text
 from mailsieve.functions.csv_text import MISSING_CELLS
-from mailsieve.operators.ordering import rank_rows
+from mailsieve.operators.lookup import lookup
+from mailsieve.operators.ordering import rank_rows, running_totals
+from mailsieve.runtime import checkpointed
 from mailsieve.sources.folders import Folder
-from mailsieve.sources.tables import SPLITS, TEXT_DATASET
+from mailsieve.sources.tables import SPLITS, TEXT_DATASET, read_table
 
 # Spark's defaults would cut a record at a line end inside quotes, and unescape backslashes.
-CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST"}
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "columnNameOfCorruptRecord": "ragged_record"}
 
 _CSV_PATH = r"\A([^/]+)/([^/]+?)(?:/[^/]+)?\.csv\z"
-_EXPERIMENT_PATH = r"\A(?:([0-9]{1,18})/)?(.*)\z"
+_EXPERIMENT_PATH = r"\A(?:(-?[0-9]{1,19})/)?(.*)\z"
+_EXPORTED_PATH = r"\Aexperiment_id=([^/]+)/file_path=([^/]+)/part-[^/]+\z"
 
 
 def read_dataset_files(folder: Folder) -> DataFrame:
@@ -35,13 +37,16 @@ def read_dataset_files(folder: Folder) -> DataFrame:
 
 
 def read_metric_logs(folder: Folder) -> DataFrame:
-    """Rows of ``metric_logs`` from the CSV files under ``[<experiment number>/]<file_path>``."""
-    lines = F.posexplode(text.lines("content")).alias("place", "log_line")
-    return (
-        _by_experiment(_whole_files(folder, "*.csv"))
-        .select("*", lines)
-        .selectExpr("experiment_id", "file_path", "place + 1 AS line_no", "modified_at AS received_at", "log_line")
+    """Rows of ``metric_logs`` from the CSV files under ``[<experiment number>/]<file_path>``, or from an export."""
+    lines = folder.spark.read.text(folder.path, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+        relative_path(folder).alias("path"),
+        F.col("_metadata.file_path").alias("address"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("log_line"),
     )
+    numbered = number_lines(checkpointed(_by_experiment(lines)), ["experiment_id", "file_path"])
+    return numbered.select("experiment_id", "file_path", F.col("line_no").cast("int"), "received_at", "log_line")
 
 
 def read_centroid_files(folder: Folder) -> DataFrame:
@@ -50,35 +55,79 @@ def read_centroid_files(folder: Folder) -> DataFrame:
     return _by_experiment(files).select("snapshot_id", "experiment_id", "file_path", "content")
 
 
-def read_csv_splits(folder: Folder, columns: Sequence[str], splits: Sequence[str] = SPLITS) -> DataFrame:
-    """The records of ``<split>.csv`` for each split, for files too large to hold in one row.
+def read_results(spark: SparkSession, data_dir: str, table: str, raw: bool) -> DataFrame:
+    """``metric_logs`` or ``centroid_files``: the input table or, with ``raw``, the files in ``data_dir`` itself."""
+    read_raw = {"metric_logs": read_metric_logs, "centroid_files": read_centroid_files}[table]
+    return read_raw(Folder(spark, data_dir)) if raw else read_table(spark, data_dir, table)
+
 
-    Cells are named by position, and the missing ones are null. ``record_id`` counts the records
-    from 0, split after split and in file order. A record of the wrong width is an error.
+def read_csv_splits(
+    folder: Folder, columns: Sequence[str], splits: Sequence[str] = SPLITS
+) -> tuple[DataFrame, DataFrame]:
+    """The records of ``<split>.csv`` for each split, and the ragged ones, for files too large to hold in one row.
+
+    Cells are named by position, and the missing ones are null. ``record_id`` counts the records of
+    the right width from 0, split after split and in file order.
     """
-    schema = ", ".join(f"{name} string" for name in columns)
+    schema = ", ".join(f"{name} string" for name in [*columns, "ragged_record"])
     cells = [F.when(~F.col(name).isin(*MISSING_CELLS), F.col(name)).alias(name) for name in columns]
 
     def read(place: int, split: str) -> DataFrame:
         records = folder.spark.read.schema(schema).options(**CSV_OPTIONS).csv((folder / f"{split}.csv").path)
         # Files with multi-line cells are not split, so this id rises through each file.
         position = F.struct(F.lit(place), "_metadata.file_path", F.monotonically_increasing_id())
-        return records.select(position.alias("position"), F.lit(split).alias("split_name"), *cells)
+        return records.select(position.alias("position"), F.lit(split).alias("split_name"), *cells, "ragged_record")
+
+    records = checkpointed(reduce(DataFrame.union, (read(place, split) for place, split in enumerate(splits))))
+    fitting = rank_rows(records.where("ragged_record IS NULL"), [], ["position"], "record_id")
+    ragged = records.select("split_name", "ragged_record").dropna()
+    return fitting.select("record_id", "split_name", *columns), ragged
 
-    records = reduce(DataFrame.union, (read(place, split) for place, split in enumerate(splits)))
-    return rank_rows(records, [], ["position"], "record_id").select("record_id", "split_name", *columns)
+
+def relative_path(folder: Folder) -> Column:
+    """In a scan of the folder: the file's path below it. For a pattern, that is the whole address."""
+    return _unescaped(F.regexp_replace("_metadata.file_path", rf"\A.*?{re.escape(folder.uri_path)}/", ""))
+
+
+def number_lines(lines: DataFrame, document: Sequence[str]) -> DataFrame:
+    """Count scanned lines from 1: ``line_no`` within their ``document``, and ``place`` through all of them.
+
+    The lines have their file's ``address`` and the ``block_start`` of the part of it that their task
+    read, and are stored or belong to a trigger, so that each scan gives them in the same order. A
+    document may span several files, in name order. Only the sizes of the parts are shuffled.
+    """
+    part = ["address", "block_start"]
+    scanned = lines.withColumn("_scanned", F.monotonically_increasing_id())
+    parts = scanned.groupBy(*document, *part).agg(F.max("_scanned").alias("_last"), F.count("*").alias("line_no"))
+    parts = checkpointed(parts.withColumn("place", F.col("line_no")))
+    # Numbers in names are padded, so that part 9 comes before part 10.
+    natural = F.regexp_replace(F.regexp_replace("address", "[0-9]+", "0" * 19 + "$0"), "0*([0-9]{20})", "$1")
+    ranked, n_parts = rank_rows(parts, [], [natural, *part], "_rank"), parts.count()
+    totals = running_totals(ranked, document, "_rank", ["line_no"], n_parts)
+    totals = running_totals(totals, [], "_rank", ["place"], n_parts)
+    still_to_come = F.col("_last") - F.col("_scanned")
+    return (
+        lookup(scanned, checkpointed(totals.drop(*document, "_rank")), part)
+        .withColumns({name: F.col(name) - still_to_come for name in ("line_no", "place")})
+        .drop("_scanned", "_last", "block_start")
+    )
 
 
 def _whole_files(folder: Folder, names: str = "*") -> DataFrame:
     files = folder.spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
-    relative = F.regexp_replace("_metadata.file_path", rf"\A.*?{re.escape(folder.uri_path)}/", "")
     return files.select(
-        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("path"),
+        relative_path(folder).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
     )
 
 
 def _by_experiment(files: DataFrame) -> DataFrame:
-    number, file_path = (F.regexp_extract("path", _EXPERIMENT_PATH, group) for group in (1, 2))
+    exported_as = _unescaped(F.regexp_replace("path", _EXPORTED_PATH, "$1/$2"))
+    path = F.when(F.col("path").rlike(_EXPORTED_PATH), exported_as).otherwise(F.col("path"))
+    number, file_path = (F.regexp_extract(path, _EXPERIMENT_PATH, group) for group in (1, 2))
     return files.withColumns({"experiment_id": F.coalesce(number.try_cast("bigint"), F.lit(0)), "file_path": file_path})
+
+
+def _unescaped(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

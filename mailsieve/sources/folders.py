@@ -29,12 +29,6 @@ class Folder:
         """The absolute path without scheme and host, escaped as in the file names that Spark reports."""
         return self._file_system.makeQualified(self._location).toUri().getRawPath().rstrip("/")
 
-    @property
-    def mounted_path(self) -> str | None:
-        """The operating system's path of a ``file:`` folder, or None on any other file system."""
-        address = self._file_system.makeQualified(self._location).toUri()
-        return address.getPath() if address.getScheme() == "file" else None
-
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         return self._file_system.exists(self._location)
@@ -54,6 +48,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """The content of one small file here."""
+        stream = self._file_system.open((self / name)._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     @contextmanager
     def drafted(self) -> Iterator[Folder]:
         """Create this folder in one step: fill the hidden draft, which is then renamed.

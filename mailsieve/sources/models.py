@@ -42,16 +42,16 @@ def save_versions(versions: DataFrame, folder: Folder) -> DataFrame:
 class ModelStore(VersionedTable):
     """Every version of one job's model, with the columns of the ``saved_models`` input table.
 
-    The version number is the ``model_id``. ``settings`` describes the learner, ``batch_id`` is the
-    last batch learned, ``batches_completed`` counts them, and ``revision`` tells apart the versions
-    of a batch that was learned again because of late rows.
+    The version number is the ``model_id``. ``settings`` describes the learner and ``featuriser``
+    identifies its features. ``batch_id`` is the last batch learned, ``batches_completed`` counts
+    them, and ``revision`` tells apart the versions of a batch that late rows made it learn again.
     """
 
     def __init__(self, folder: Folder):
-        details = "settings string, batch_id bigint, batches_completed bigint, revision bigint"
+        details = "settings string, featuriser string, batch_id bigint, batches_completed bigint, revision bigint"
         super().__init__(folder, f"model_id bigint, {MODEL_COLUMNS}, {details}")
 
-    def save(self, model: Model, model_id: int | None = None, **details: int | str) -> int:
+    def save(self, model: Model, model_id: int | None = None, **details: int | str | None) -> int:
         """Store the model under the given or the next id, unless that is taken, and return the id.
 
         A model is a single row, so its file is written directly and not by a Spark job.

@@ -8,6 +8,8 @@ version without touching it.
 
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,12 @@ from pyspark.sql.types import StructType
 
 from mailsieve.sources.folders import Folder
 
+# So many versions are merged into one, so many of those into the next, and so on.
+FAN_IN = 8
+
+# The most ranges of keys that one scan of a table's history is narrowed to.
+KEY_RANGES = 32
+
 
 class VersionedTable:
     """Use ``latest`` when each version replaces the one before, and ``read`` when it adds rows."""
@@ -23,14 +31,19 @@ class VersionedTable:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if schema else None
         self.partition_by = list(partition_by)
+        self._next: int | None = None
 
     def versions(self, before: int | None = None) -> list[int]:
         """The committed versions, oldest first."""
         return [version for version in self.folder.numbered("version") if before is None or version < before]
 
     def next_version(self) -> int:
-        """The number that follows the newest version."""
-        return max(self.versions(), default=-1) + 1
+        """The number that follows the newest version. The versions are listed only the first time."""
+        if self._next is None:
+            self._next = max(self.versions(), default=-1) + 1
+        while self.location(self._next).exists():
+            self._next += 1
+        return self._next
 
     def location(self, version: int) -> Folder:
         """The folder of one version."""
@@ -38,7 +51,10 @@ class VersionedTable:
 
     def new_version(self, version: int | None = None) -> AbstractContextManager[Folder]:
         """A draft folder for files of any format, which becomes the given or the next version."""
-        return self.location(self.next_version() if version is None else version).drafted()
+        version = self.next_version() if version is None else version
+        if self._next is not None:
+            self._next = max(self._next, version)
+        return self.location(version).drafted()
 
     def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store the rows as the given or the next version, unless it exists, and read it back."""
@@ -55,6 +71,8 @@ class VersionedTable:
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest version."""
+        if before and self.location(before - 1).exists():
+            return self.read([before - 1])
         return self.read(self.versions(before)[-1:])
 
     def read_folders(self, folders: Iterable[Folder]) -> DataFrame:
@@ -73,8 +91,58 @@ class VersionedTable:
         return spark.createDataFrame([], schema).limit(0)
 
 
-class KeyedTable(VersionedTable):
-    """A table with one current row per key. A version holds only the rows that it changed."""
+class GrowingTable(VersionedTable):
+    """A table whose versions count from 0 without gaps, and in which a stream looks up old keys.
+
+    Runs of ``FAN_IN`` versions are merged into copies that are sorted by the first column, an
+    integer, and runs of those copies again. The history of a million triggers is thus at most a
+    few dozen folders, which are found without listing anything.
+    """
+
+    def __init__(self, folder: Folder, schema: str):
+        super().__init__(folder, schema)
+        self._merged = VersionedTable(folder / "_merged" / "runs", schema)
+
+    def near(self, rows: DataFrame, before: int) -> DataFrame:
+        """The stored rows that could share their first column with ``rows``, each with a ``version``.
+
+        Old and new keys give separate ranges, so the files between them are skipped.
+        """
+        if not before:
+            return self._history(0, 0)
+        key = self.schema.names[0]
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        width = 1 if low is None else (high - low) // KEY_RANGES + 1
+        ranges = rows.groupBy(F.expr(f"{key} div {width}")).agg(F.min(key), F.max(key)).collect()
+        is_near = reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges), F.lit(False))
+        return self._history(0, before).where(is_near)
+
+    def _history(self, start: int, stop: int) -> DataFrame:
+        """A merged copy goes by the last version that it covers, and is made when it is first needed."""
+        single, merged = [], []
+        while stop > start:
+            last, span = stop - 1, 1
+            while stop % (span * FAN_IN) == 0:
+                span *= FAN_IN
+            stop -= span
+            if span == 1:
+                single.append(self.location(last))
+                continue
+            merged.append(self._merged.location(last))
+            if not merged[-1].exists():
+                run = self._history(stop, last).unionByName(self._scan([self.location(last)]))
+                self._merged.commit(self._condensed(run).orderBy(self.schema.names[0]), last)
+        return self._scan(single).unionByName(self._merged._scan(merged)) if merged else self._scan(single)
+
+    def _condensed(self, history: DataFrame) -> DataFrame:
+        return history.drop("version")
+
+
+class KeyedTable(GrowingTable):
+    """A table with one current row per key. A version holds only the rows that it changed.
+
+    The first column is the first of the keys.
+    """
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str]):
         super().__init__(folder, schema)
@@ -82,33 +150,26 @@ class KeyedTable(VersionedTable):
 
     def current(self) -> DataFrame:
         """The newest row of every key."""
-        versions = self.versions()
-        return self.read(versions) if len(versions) <= 1 else self._newest(self._scan(map(self.location, versions)))
+        stop = self.next_version()
+        return self.read(range(stop)) if stop <= 1 else self._condensed(self._history(0, stop))
 
     def matching(self, rows: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
-        """The current rows that agree with some of ``rows`` in the columns ``on``."""
-        versions = self.versions(before)
-        if not versions:
+        """The current rows that agree with some of ``rows`` in the columns ``on``, which include the first."""
+        before = self.next_version() if before is None else before
+        if not before:
             return self.read([])
-        history = in_range_of(rows, self._scan(map(self.location, versions)), on[0])
-        return self._newest(history.join(rows.select(*on).distinct(), list(on), "left_semi"))
+        return self._condensed(self.near(rows, before).join(rows.select(*on).distinct(), list(on), "left_semi"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store those of the rows that are new or differ from the current row of their key."""
         rows = rows.select(*self.schema.names)
-        self.commit(rows.subtract(self.current()) if self.versions() else rows)
+        self.commit(rows.subtract(self.current()) if self.next_version() else rows)
 
-    def _newest(self, history: DataFrame) -> DataFrame:
+    def _condensed(self, history: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self.schema.names), "version")
         return history.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")
 
 
-def in_range_of(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` is in the range that ``rows`` span, so that other files are skipped."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(low, high))
-
-
 def save(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows as the newest version of the table in ``folder`` and read them back."""
     return VersionedTable(folder, partition_by=partition_by).commit(rows)

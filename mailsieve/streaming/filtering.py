@@ -1,4 +1,4 @@
-"""Jobs on a stream of e-mails with unique ids: giving verdicts, and keeping a filter's counts."""
+"""Jobs on a stream of e-mails: giving verdicts, and keeping a filter's counts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from mailsieve.functions import vectors
 from mailsieve.functions.hashing import HASH_BUCKETS
 from mailsieve.learners import NewtonSvm
-from mailsieve.operators.emails import FIELDS, field_bigrams, labelled
-from mailsieve.operators.embedding import assemble, embed
+from mailsieve.learners.filters import SavedFilters
+from mailsieve.operators import envelopes
+from mailsieve.operators.emails import FIELDS, field_bigrams, labelled, with_label
+from mailsieve.operators.embedding import embed_fields
 from mailsieve.operators.hashed import CLASS_SIZE_DIM, count_by_class, hash_emails
 from mailsieve.operators.scaling import rescale
 from mailsieve.runtime import spread
 from mailsieve.sources.folders import Folder
 from mailsieve.sources.models import newest_model
 from mailsieve.sources.versioned import VersionedTable
+from mailsieve.streaming.ingest import EnvelopeJob
 from mailsieve.streaming.job import StreamJob
 
 # A single e-mail has no batch to take a range from, so this range is scaled to [0, 1].
@@ -45,7 +48,7 @@ class EmailScoring(StreamJob):
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         texts = field_bigrams(spread(rows, "email_id"), self._stop_words, ["email_id"])
         lows, highs = (vectors.constant([bound] * self._learner.width) for bound in VECTOR_RANGE)
-        features = rescale(assemble(embed(texts, self._vocabulary)), lows, highs)
+        features = rescale(embed_fields(texts, self._vocabulary), lows, highs)
         model_id = F.lit(self._saved.model_id).cast("bigint").alias("model_id")
         scored = self._learner.predict(features, self._saved.model)
         self._verdicts.commit(scored.select("email_id", model_id, "score", "prediction"), trigger_id)
@@ -54,6 +57,37 @@ class EmailScoring(StreamJob):
         return self._verdicts.read()
 
 
+class MailFiltering(EnvelopeJob):
+    """Appends each saved filter's verdict on every e-mail in the envelopes, labelled or not.
+
+    Records of any other shape go to ``quarantine/records``, field by field.
+    """
+
+    def __init__(self, folder: Folder, filters: Folder):
+        super().__init__(folder)
+        self._filters = SavedFilters(filters) if SavedFilters.exist(filters) else None
+        columns = "filter_name string, envelope_id bigint, row_no int, label int, score double, prediction int"
+        self._verdicts = VersionedTable(folder / "verdicts", columns)
+
+    def run(self, stream: DataFrame, follow: bool = False) -> DataFrame:
+        """Without filters nothing is read, so that a later run with them misses no e-mail."""
+        return super().run(stream, follow) if self._filters else self.result()
+
+    def outputs(self, opened: DataFrame) -> dict[VersionedTable, DataFrame]:
+        def only(emails: bool) -> DataFrame:
+            return opened.withColumn("records", F.map_filter("records", lambda _, x: envelopes.is_email(x) == emails))
+
+        mail = with_label(envelopes.unpack_emails(only(emails=True)))
+        keep = [name for name in mail.columns if name not in envelopes.EMAIL_FIELDS]
+        return {
+            self._verdicts: self._filters.verdicts(mail, keep),
+            self.rejected_records: envelopes.unpack_fields(only(emails=False), keep_empty=True),
+        }
+
+    def result(self) -> DataFrame:
+        return self._verdicts.read()
+
+
 class HashedCounts(StreamJob):
     """Keeps the counts per class and hash bucket. Their number is fixed, so each version is whole."""
 

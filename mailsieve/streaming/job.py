@@ -1,16 +1,21 @@
 """The frame of a streaming job, and the memory of what it has already been sent."""
 
+import math
 import threading
+import time
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mailsieve.sources.folders import Folder
-from mailsieve.sources.versioned import VersionedTable, in_range_of
+from mailsieve.sources.versioned import GrowingTable
 
 TRIGGER_INTERVAL = "1 second"
 
+# A followed stream that has had no trigger for this long finishes the work that was waiting for more rows.
+IDLE_SECONDS = 10
+
 # PySpark sets up the callback for foreachBatch on first use, and not in a thread-safe way.
 _STARTING = threading.Lock()
 
@@ -24,6 +29,8 @@ class StreamJob(ABC):
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._busy = threading.Lock()
+        self._unsettled_since = math.inf
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Row-by-row steps. They are planned with the source, so they prune its scan."""
@@ -33,6 +40,9 @@ class StreamJob(ABC):
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         """Take in the prepared rows of one trigger."""
 
+    def settle(self) -> None:
+        """Do the work that triggers have put off. This never runs at the same time as ``process``."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The outcome of all the triggers so far."""
@@ -42,34 +52,50 @@ class StreamJob(ABC):
         trigger = {"processingTime": TRIGGER_INTERVAL} if follow else {"availableNow": True}
         writer = self.prepare(stream).writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
         with _STARTING:
-            return writer.foreachBatch(self.process).trigger(**trigger).start()
+            return writer.foreachBatch(self._take_trigger).trigger(**trigger).start()
 
     def run(self, stream: DataFrame, follow: bool = False) -> DataFrame:
-        """Start, wait until the source is drained or the query is stopped, and return the result."""
+        """Start, wait until the source is drained or a followed query is stopped or interrupted, and settle."""
         query = self.start(stream, follow)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(1):
+                if follow:
+                    self._settle_if_idle()
+        except KeyboardInterrupt:
+            if not follow:
+                raise
         finally:
             query.stop()
+        with self._busy:
+            self.settle()
         return self.result()
 
+    def _take_trigger(self, rows: DataFrame, trigger_id: int) -> None:
+        with self._busy:
+            self.process(rows, trigger_id)
+            self._unsettled_since = time.monotonic()
+
+    def _settle_if_idle(self) -> None:
+        with self._busy:
+            if time.monotonic() - self._unsettled_since >= IDLE_SECONDS:
+                self.settle()
+                self._unsettled_since = math.inf
+
 
 class DeliveryLedger:
     """The keys that a stream has delivered, for dropping repeats however late they come.
 
     With no limit on lateness, ``dropDuplicates`` would hold every key in executor state for ever.
-    The ledger is a table, of which a trigger reads only the files in its own range of keys.
+    The ledger is a table, of which a trigger reads only the parts near its own keys.
     """
 
     def __init__(self, folder: Folder, key_schema: str):
-        self._keys = VersionedTable(folder, key_schema)
+        self._keys = GrowingTable(folder, key_schema)
         self._names = self._keys.schema.names
 
     def earlier(self, rows: DataFrame, trigger_id: int) -> DataFrame:
         """The keys of earlier triggers that the rows might repeat."""
-        versions = self._keys.versions(before=trigger_id)
-        keys = self._keys.read(versions)
-        return in_range_of(rows, keys, self._names[0]) if versions else keys
+        return self._keys.near(rows, trigger_id).drop("version")
 
     def first_deliveries(self, rows: DataFrame, trigger_id: int, reduced: DataFrame | None = None) -> DataFrame:
         """One row for each key that no earlier trigger brought.

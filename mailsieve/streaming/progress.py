@@ -14,6 +14,7 @@ from mailsieve.operators import envelopes, metric_logs
 from mailsieve.operators.ordering import number_rows
 from mailsieve.runtime import cached, spread, together
 from mailsieve.sources.folders import Folder
+from mailsieve.sources.streams import as_envelopes
 from mailsieve.sources.versioned import KeyedTable
 from mailsieve.streaming.job import DeliveryLedger, StreamJob
 
@@ -27,18 +28,16 @@ class BatchCounter(StreamJob):
         self._progress = KeyedTable(folder / "progress", columns, ["batch_id"])
         self._ledger = DeliveryLedger(folder / "delivered", "envelope_id bigint")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(json_text.opens_with(F.col("payload"), "{")).drop("received_at")
-
     def process(self, rows: DataFrame, trigger_id: int) -> None:
-        with_records = envelopes.classify(spread(rows)).where(F.col("status") == "records")
-        sizes = with_records.selectExpr("envelope_id", "batch_id", "1L AS n_envelopes", "n_entries AS n_rows")
-        with cached(self._ledger.first_deliveries(rows, trigger_id, reduced=sizes)) as new:
-            together(
-                rows.sparkSession,
-                lambda: _merge(self._progress, new, _sums("n_envelopes", "n_rows"), trigger_id),
-                lambda: self._ledger.record(new, trigger_id),
-            )
+        def count(new: DataFrame) -> None:
+            _merge(self._progress, new, _sums("n_envelopes", "n_rows"), trigger_id)
+
+        if "envelope_id" not in rows.columns:
+            with cached(_envelope_sizes(as_envelopes(rows, trigger_id))) as new:
+                count(new)
+            return
+        with cached(self._ledger.first_deliveries(rows, trigger_id, reduced=_envelope_sizes(spread(rows)))) as new:
+            together(rows.sparkSession, lambda: count(new), lambda: self._ledger.record(new, trigger_id))
 
     def result(self) -> DataFrame:
         return number_rows(self._progress.current(), [], "batch_id", "batches_completed", start=1)
@@ -138,6 +137,11 @@ class RunStatus(StreamJob):
         return status.drop("accuracy_sum", "n_accuracies")
 
 
+def _envelope_sizes(rows: DataFrame) -> DataFrame:
+    objects = envelopes.classify(rows.where(json_text.opens_with(F.col("payload"), "{"))).where("status = 'records'")
+    return objects.selectExpr("envelope_id", "batch_id", "1L AS n_envelopes", "n_entries AS n_rows")
+
+
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 

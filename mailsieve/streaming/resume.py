@@ -1,11 +1,12 @@
 """Continuing the models of an earlier run on a stream of ready-made feature rows."""
 
 from functools import partial, reduce
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsieve.learners import BernoulliNaiveBayes, KMeans, Model, MultinomialNaiveBayes
+from mailsieve.learners import BernoulliNaiveBayes, KMeans, Learner, Model, MultinomialNaiveBayes, NewtonSvm
 from mailsieve.learners.naive_bayes import NaiveBayes
 from mailsieve.operators import feature_rows
 from mailsieve.runtime import cached, together
@@ -14,7 +15,7 @@ from mailsieve.sources.models import ModelStore, SavedModel, newest_model
 from mailsieve.sources.tables import SCHEMAS
 from mailsieve.sources.versioned import VersionedTable
 from mailsieve.streaming.job import DeliveryLedger, StreamJob
-from mailsieve.streaming.revisions import Revisions, including_earlier, last_arrivals, learn_missing, without_newest
+from mailsieve.streaming.revisions import Landed, Learning, including_earlier
 
 
 class _ResumingJob(StreamJob):
@@ -65,45 +66,71 @@ class ResumeNaiveBayes(_ResumingJob):
 
     def _model(self, learner: NaiveBayes, before: int | None = None) -> Model:
         store, base = self._stores[learner], self._bases[learner]
-        if versions := store.versions(before):
-            return store.load(versions[-1])
+        if following := store.next_version() if before is None else before:
+            return store.load(following - 1)
         return base.model if base else learner.untrained()
 
 
-class ResumeKMeans(_ResumingJob):
-    """Applies whole batches, in order, to the saved centres. ``open_batches`` is as in ``Training``."""
+class _ResumingInOrder(_ResumingJob):
+    """Applies whole batches, in order, and saves a model after each. ``open_batches`` is as in ``Training``."""
+
+    learner: ClassVar[Learner]
+    needs_label: ClassVar[bool]
 
     def __init__(self, folder: Folder, saved_models: DataFrame, open_batches: int | None = None):
         super().__init__(folder, saved_models)
         self.open_batches = open_batches
-        self.models = ModelStore(folder / "models" / KMeans.name)
-        self._learner = KMeans()
-        self._base = newest_model(self._saved, self._learner)
-        columns = "batch_id bigint, features array<double>"
-        self._train = VersionedTable(folder / "rows", columns, partition_by=["batch_id"])
+        self._base = newest_model(self._saved, self.learner)
+        self._learning = Learning(folder / "models" / self.learner.name, self.learner, self._base and self._base.model)
+        columns = "batch_id bigint, is_train boolean, label int, features array<double>"
+        self._landed = Landed(VersionedTable(folder / "rows", columns, partition_by=["batch_id"]))
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         with cached(self._ledger.first_deliveries(rows, trigger_id)) as new:
-            train = feature_rows.with_split(feature_rows.valid(new, need_label=False)).where("is_train")
+            usable = feature_rows.with_split(feature_rows.valid(new, self.needs_label))
             together(
                 rows.sparkSession,
-                lambda: self._train.commit(train.select("batch_id", "features"), trigger_id),
-                lambda: self._quarantine(new, trigger_id, need_label=False),
+                lambda: self._landed.table.commit(usable.drop("row_id"), trigger_id),
+                lambda: self._quarantine(new, trigger_id, self.needs_label),
                 lambda: self._ledger.record(new, trigger_id),
             )
-        if self._base and self.open_batches is not None:
-            self._catch_up(without_newest(last_arrivals(self._train), self.open_batches))
+        if self.open_batches is not None:
+            self._learning.catch_up(self._landed, self._landed.arrivals(self.open_batches))
+
+    def settle(self) -> None:
+        self._learning.catch_up(self._landed, self._landed.arrivals())
+
+
+class ResumeKMeans(_ResumingInOrder):
+    """Moves the saved centres."""
+
+    learner = KMeans()
+    needs_label = False
+
+    def run(self, stream: DataFrame, follow: bool = False) -> DataFrame:
+        """Without saved centres there is nothing to continue."""
+        return super().run(stream, follow) if self._base else self.result()
 
     def result(self) -> DataFrame:
-        """Learn what is outstanding, and return one row per cluster and dimension."""
-        model = self._catch_up(last_arrivals(self._train)) if self._base else self._learner.untrained()
-        centres = _with_base_id(self._learner.by_coordinate(model.to_frame(self.folder.spark), []), self._base)
+        """One row per cluster and dimension of the newest model."""
+        if model_ids := self._learning.model_ids(including_earlier(self._landed.arrivals())):
+            model = self._learning.store.load(model_ids[-1])
+        else:
+            model = self._base.model if self._base else self.learner.untrained()
+        centres = _with_base_id(self.learner.by_coordinate(model.to_frame(self.folder.spark), []), self._base)
         return centres.select("cluster_no", "dim", "base_model_id", "n_rows", "centre")
 
-    def _catch_up(self, arrivals: Revisions) -> Model:
-        rows = self._train.read().withColumn("is_train", F.lit(True))
-        model_ids = learn_missing(self._learner, self.models, rows, including_earlier(arrivals), self._base.model)
-        return self.models.load(model_ids[max(model_ids)]) if model_ids else self._base.model
+
+class ResumeLinearSvm(_ResumingInOrder):
+    """Updates the saved weights, or zeros if there are none."""
+
+    learner = NewtonSvm()
+    needs_label = True
+
+    def result(self) -> DataFrame:
+        """The model after each batch."""
+        models = _with_base_id(self._learning.models(including_earlier(self._landed.arrivals())), self._base)
+        return models.selectExpr("batch_id", "base_model_id", "rows_seen", "params[0] AS weights", "intercept")
 
 
 def _with_base_id(model: DataFrame, base: SavedModel | None) -> DataFrame:

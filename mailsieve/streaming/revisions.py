@@ -5,15 +5,21 @@ last trigger that brought rows it depends on: a batch's features depend on that
 model after it on that batch and all earlier ones. Whatever is not stored at its revision is
 computed. That one rule resumes after a stop, makes a replay do nothing, and lets a late envelope
 wind learning back to its batch and no further.
+
+Stored versions never change, so a job looks at each of them once and remembers what it holds. A
+trigger then lists and reads only its own batches, however long the stream has run.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cached_property
 from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mailsieve.learners import Learner, Model
+from mailsieve.operators.lookup import lookup
+from mailsieve.runtime import small_frame
 from mailsieve.sources.folders import Folder
 from mailsieve.sources.models import ModelStore
 from mailsieve.sources.versioned import VersionedTable
@@ -22,80 +28,111 @@ from mailsieve.sources.versioned import VersionedTable
 Revisions = Mapping[int, int]
 
 
-def last_arrivals(landed: VersionedTable) -> Revisions:
-    """The last trigger that brought rows for each batch, read off the table's folder names."""
-    last = {}
-    for trigger in landed.versions():
-        last |= dict.fromkeys(landed.location(trigger).numbered("batch_id"), trigger)
-    return dict(sorted(last.items()))
+class _ByBatch:
+    """A table that is partitioned by batch, and whose versions count from 0 without gaps."""
 
+    def __init__(self, table: VersionedTable):
+        self.table = table
+        self._n_listed = 0
 
-def without_newest(arrivals: Revisions, count: int) -> Revisions:
-    """All but the ``count`` highest batches, which may still be filling up."""
-    return dict(list(arrivals.items())[: max(len(arrivals) - count, 0)])
+    def _new_folders(self) -> Iterator[tuple[int, int, Folder]]:
+        """The version, batch id and folder of each partition that this has not given before."""
+        for version in range(self._n_listed, self.table.next_version()):
+            location = self.table.location(version)
+            yield from ((version, number, location / f"batch_id={number}") for number in location.numbered("batch_id"))
+            self._n_listed = version + 1
 
 
-def including_earlier(arrivals: Revisions) -> Revisions:
-    """The revisions of what depends on a batch and on all earlier ones."""
-    return dict(zip(arrivals, accumulate(arrivals.values(), max)))
+class Landed(_ByBatch):
+    """The rows as they arrived, with one version per trigger."""
+
+    def __init__(self, table: VersionedTable):
+        super().__init__(table)
+        self._folders: dict[int, dict[int, Folder]] = defaultdict(dict)
 
+    def arrivals(self, open_batches: int = 0) -> Revisions:
+        """The last trigger that brought rows for each batch but the highest ``open_batches``."""
+        for trigger, batch_id, folder in self._new_folders():
+            self._folders[batch_id][trigger] = folder
+        closed = sorted(self._folders)[: max(len(self._folders) - open_batches, 0)]
+        return {batch_id: max(self._folders[batch_id]) for batch_id in closed}
 
-class BatchTable:
+    def read(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of some of the batches that ``arrivals`` gave."""
+        return self.table.read_folders(folder for number in batch_ids for folder in self._folders[number].values())
+
+
+class BatchTable(_ByBatch):
     """Rows that are derived batch by batch, and derived again when a batch's revision changes."""
 
     def __init__(self, folder: Folder, schema: str):
-        self._table = VersionedTable(folder, f"{schema}, revision bigint", partition_by=["batch_id", "revision"])
+        super().__init__(VersionedTable(folder, f"{schema}, revision bigint", partition_by=["batch_id", "revision"]))
+        self._folders: dict[tuple[int, int], Folder] = {}
 
     def missing(self, wanted: Revisions) -> Revisions:
         """The wanted batches that are not stored at their revision."""
         stored = self._stored()
-        return {batch_id: revision for batch_id, revision in wanted.items() if (batch_id, revision) not in stored}
+        return dict(entry for entry in wanted.items() if entry not in stored)
 
     def add(self, rows: DataFrame, revisions: Revisions) -> None:
         """Store all rows of the given batches in one commit, in files of an even size."""
-        revision = F.map_from_arrays(F.lit(list(revisions)), F.lit(list(revisions.values())))[F.col("batch_id")]
-        stored = rows.withColumn("revision", revision).select(*self._table.schema.names)
-        self._table.commit(stored.hint("rebalance", "batch_id"))
-
-    def versions(self) -> list[int]:
-        """One number for each call of ``add`` so far."""
-        return self._table.versions()
+        entries = [{"batch_id": batch_id, "revision": revision} for batch_id, revision in revisions.items()]
+        rows = lookup(rows, small_frame(rows.sparkSession, entries, "batch_id bigint, revision bigint"), ["batch_id"])
+        self.table.commit(rows.select(*self.table.schema.names).hint("rebalance", "batch_id"))
 
     def read(self, wanted: Revisions) -> DataFrame:
         """The rows of the wanted batches."""
         stored = self._stored()
-        return self._table.read_folders(stored[entry] for entry in wanted.items()).drop("revision")
+        return self.table.read_folders(stored[entry] for entry in wanted.items()).drop("revision")
 
     def _stored(self) -> dict[tuple[int, int], Folder]:
-        stored = {}
-        for version in map(self._table.location, self._table.versions()):
-            for batch_id in version.numbered("batch_id"):
-                batch = version / f"batch_id={batch_id}"
-                for revision in batch.numbered("revision"):
-                    stored[batch_id, revision] = batch / f"revision={revision}"
-        return stored
+        for _, batch_id, folder in self._new_folders():
+            self._folders |= {(batch_id, n): folder / f"revision={n}" for n in folder.numbered("revision")}
+        return self._folders
+
 
+def including_earlier(arrivals: Revisions) -> Revisions:
+    """The revisions of what depends on a batch and on all earlier ones."""
+    return dict(zip(arrivals, accumulate(arrivals.values(), max)))
 
-def learn_missing(
-    learner: Learner, store: ModelStore, rows: DataFrame, wanted: Revisions, start: Model | None = None
-) -> dict[int, int]:
-    """Learn and save, one by one, the batches whose model is not stored at its revision.
 
-    Learning goes on from the stored model of the batch before, and from ``start`` only if there
-    is no such batch. Returns the id of the current model of every wanted batch.
+class Learning:
+    """One learner's models, one per batch and revision. ``featuriser`` names the space of its features.
+
+    It refuses a folder whose models have other settings or another featuriser.
     """
-    stored = {}
-    for row in store.read().select("batch_id", "revision", "model_id", "settings").toLocalIterator():
-        if row.settings != repr(learner):
-            raise ValueError(f"{store.folder.path} holds models of {row.settings}; use another output folder")
-        stored[row.batch_id, row.revision] = row.model_id
-
-    learned = takewhile(lambda entry: entry in stored, wanted.items())
-    model_ids = {batch_id: stored[batch_id, revision] for batch_id, revision in learned}
-    if missing := list(wanted)[len(model_ids) :]:
-        start = store.load(model_ids[max(model_ids)]) if model_ids else start
-        outstanding = rows.where(F.col("batch_id").between(missing[0], missing[-1]))
-        for batch_id, model in learner.learn_in_order(outstanding, start):
-            progress = {"batch_id": batch_id, "batches_completed": len(model_ids) + 1, "revision": wanted[batch_id]}
-            model_ids[batch_id] = store.save(model, settings=repr(learner), **progress)
-    return model_ids
+
+    def __init__(self, folder: Folder, learner: Learner, start: Model | None = None, featuriser: str | None = None):
+        self.store = ModelStore(folder)
+        self._learner = learner
+        self._start = start
+        self._origin = {"settings": repr(learner), "featuriser": featuriser}
+
+    def catch_up(self, rows: Landed | BatchTable, arrivals: Revisions) -> None:
+        """Learn and save the batches whose model is not stored at its revision, from the last one that is."""
+        wanted = including_earlier(arrivals)
+        model_ids = self.model_ids(dict(takewhile(self._stored.__contains__, wanted.items())))
+        if outstanding := dict(list(arrivals.items())[len(model_ids) :]):
+            start = self.store.load(model_ids[-1]) if model_ids else self._start
+            learned = self._learner.learn_in_order(rows.read(outstanding), start)
+            for completed, (batch_id, model) in enumerate(learned, len(model_ids) + 1):
+                progress = {"batch_id": batch_id, "batches_completed": completed, "revision": wanted[batch_id]}
+                self._stored[batch_id, wanted[batch_id]] = self.store.save(model, **self._origin, **progress)
+
+    def model_ids(self, wanted: Revisions) -> list[int]:
+        """The ids of the models of learned batches."""
+        return [self._stored[entry] for entry in wanted.items()]
+
+    def models(self, wanted: Revisions) -> DataFrame:
+        """The models of learned batches."""
+        return self.store.read(self.model_ids(wanted))
+
+    @cached_property
+    def _stored(self) -> dict[tuple[int, int], int]:
+        stored = {}
+        for row in self.store.read().select("batch_id", "revision", "model_id", *self._origin).toLocalIterator():
+            if any(row[name] != value for name, value in self._origin.items()):
+                found = f"{row.settings} on the features {row.featuriser}"
+                raise ValueError(f"{self.store.folder.path} holds models of {found}; use another output folder")
+            stored[row.batch_id, row.revision] = row.model_id
+        return stored

@@ -3,27 +3,22 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mailsieve.functions.hashing import is_train
-from mailsieve.learners import Learner
-from mailsieve.operators.featuriser import Featuriser
+from mailsieve.learners import KMeans, Learner
+from mailsieve.operators.featuriser import Featuriser, SavedFeaturiser
 from mailsieve.operators.metrics import evaluate
+from mailsieve.sources import logs
 from mailsieve.sources.folders import Folder, scratch_folder
-from mailsieve.sources.logs import export_learner_log
-from mailsieve.sources.models import ModelStore
+from mailsieve.sources.versioned import VersionedTable
 from mailsieve.streaming.ingest import RECORD_KEY, EmailIngest, as_raw_emails
-from mailsieve.streaming.revisions import (
-    BatchTable,
-    Revisions,
-    including_earlier,
-    last_arrivals,
-    learn_missing,
-    without_newest,
-)
+from mailsieve.streaming.revisions import BatchTable, Landed, Learning, Revisions, including_earlier
 
 logger = logging.getLogger(__name__)
 
+# The identity of features that no saved featuriser made.
+REFITTED = "refitted on every batch"
+
 _FEATURE_COLUMNS = (
     "envelope_id bigint, row_no int, batch_id bigint, label int, is_train boolean, features array<double>"
 )
@@ -36,12 +31,13 @@ _METRIC_COLUMNS = (
 class Training(EmailIngest):
     """Lands the e-mails, featurises them, updates the model and logs the metrics.
 
-    Unless a fitted ``featuriser`` is given, a new one is fitted on every batch. Learners that are
-    run one after another in the same folder share its e-mails and features.
+    Unless a saved ``featuriser`` is given, a new one is fitted on every batch. Learners that are
+    run one after another in the same folder share its e-mails and features, so a folder is bound
+    to the featuriser of its first run.
 
-    With ``open_batches`` set, every trigger learns all but that many of the newest batches. Without
-    it, learning waits until the result is asked for, which suits draining a backlog. The outcome
-    is the same either way.
+    With ``open_batches`` set, every trigger learns all but that many of the newest batches, and
+    writes just their log lines under ``live_logs``. Without it, learning waits until the job
+    settles, which suits draining a backlog. The outcome is the same either way.
     """
 
     def __init__(
@@ -50,59 +46,82 @@ class Training(EmailIngest):
         learner: Learner,
         stop_words: list[str],
         open_batches: int | None = None,
-        featuriser: Featuriser | None = None,
+        featuriser: SavedFeaturiser | None = None,
+        log_path: str | None = None,
     ):
         super().__init__(folder)
         self.learner = learner
         self.stop_words = stop_words
         self.open_batches = open_batches
         self.featuriser = featuriser
-        self.models = ModelStore(folder / "models" / learner.name)
+        self.log_path = log_path or logs.log_path(learner.name)
+        identity = _bind_to_features(folder, featuriser.identity if featuriser else REFITTED)
+        self._landed = Landed(self.emails)
         self._features = BatchTable(folder / "features", _FEATURE_COLUMNS)
+        self._learning = Learning(folder / "models" / learner.name, learner, featuriser=identity)
         self._metrics = BatchTable(folder / "metrics" / learner.name, _METRIC_COLUMNS)
+        self._live_logs = VersionedTable(folder / "live_logs" / learner.name)
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         super().process(rows, trigger_id)
         if self.open_batches is not None:
-            self._catch_up(without_newest(last_arrivals(self.emails), self.open_batches))
+            self._catch_up(self._landed.arrivals(self.open_batches))
+
+    def settle(self) -> None:
+        self._catch_up(self._landed.arrivals())
 
     def result(self) -> DataFrame:
-        """Learn what is outstanding, and return every e-mail's features and prediction."""
-        return self._catch_up(last_arrivals(self.emails))
+        """Learn what is outstanding, export the logs, and return every e-mail's features and prediction."""
+        self.export()
+        return self.predict(self._features.read(self._landed.arrivals()))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Predict featurised rows of learned batches, each with the model after its batch."""
+        return self._predict(rows, including_earlier(self._landed.arrivals()))
 
     def metrics(self) -> DataFrame:
         """One row of metrics for each batch that is learned and has had no rows since."""
-        wanted = including_earlier(last_arrivals(self.emails))
+        wanted = including_earlier(self._landed.arrivals())
         missing = self._metrics.missing(wanted)
         return self._metrics.read({batch_id: wanted[batch_id] for batch_id in wanted if batch_id not in missing})
 
-    def _catch_up(self, arrivals: Revisions) -> DataFrame:
+    def export(self) -> Folder:
+        """Settle, and return a folder with the whole run's result files in the form that the reports read."""
+        self.settle()
+        wanted, newest_metrics = including_earlier(self._landed.arrivals()), self._metrics.table.next_version() - 1
+        files = VersionedTable(self.folder / "logs" / self.learner.name).location(newest_metrics)
+        if not files.exists():
+            with files.drafted() as draft:
+                logs.write_learner_log(self._metrics.read(wanted), draft, self.log_path)
+                if isinstance(self.learner, KMeans):
+                    logs.write_clustering_log(self._metrics.read(wanted), draft)
+                    logs.write_centroids(self._learning.models(wanted), draft)
+        return files
+
+    def _catch_up(self, arrivals: Revisions) -> None:
         if changed := self._features.missing(arrivals):
             self._featurise(changed)
-        features = self._features.read(arrivals)
+        self._learning.catch_up(self._features, arrivals)
+        if unscored := self._metrics.missing(including_earlier(arrivals)):
+            features = self._features.read({batch_id: arrivals[batch_id] for batch_id in unscored})
+            self._metrics.add(evaluate(self._predict(features, unscored), ["batch_id"]), unscored)
+            self._report(self._metrics.read(unscored), completed=len(arrivals))
 
-        wanted = including_earlier(arrivals)
-        model_ids = learn_missing(self.learner, self.models, features, wanted)
-        scored = self.learner.predict_each(features, self.models.read(model_ids.values()), ["batch_id"])
+    def _predict(self, rows: DataFrame, batches: Revisions) -> DataFrame:
+        return self.learner.predict_each(rows, self._learning.models(batches), ["batch_id"])
 
-        if unscored := self._metrics.missing(wanted):
-            self._metrics.add(evaluate(scored.where(F.col("batch_id").isin(*unscored)), ["batch_id"]), unscored)
-            self._report(unscored, completed=len(wanted))
-        if versions := self._metrics.versions():
-            name = self.learner.name
-            export_learner_log(self._metrics.read(wanted), self.folder / "logs" / name, name, versions[-1])
-        return scored
-
-    def _report(self, batches: Revisions, completed: int) -> None:
+    def _report(self, metrics: DataFrame, completed: int) -> None:
+        if self.open_batches is not None:
+            with self._live_logs.new_version() as draft:
+                logs.write_learner_log(metrics, draft, self.log_path)
         if logger.isEnabledFor(logging.INFO):
-            for batch in self._metrics.read(batches).orderBy("batch_id").toLocalIterator():
+            for batch in metrics.orderBy("batch_id").toLocalIterator():
                 logger.info("%s: %s", self.learner.name, batch.asDict())
             logger.info("%s: %d batches completed", self.learner.name, completed)
 
     def _featurise(self, batches: Revisions) -> None:
         """Batches do not depend on each other here, so all of them go through in one pass."""
-        landed = self.emails.read().where(F.col("batch_id").isin(*batches))
-        emails = as_raw_emails(landed).withColumn("is_train", is_train("envelope_id", "row_no"))
+        emails = as_raw_emails(self._landed.read(batches)).withColumn("is_train", is_train("envelope_id", "row_no"))
         keep = [*RECORD_KEY, "label", "is_train"]
         if self.featuriser:
             self._features.add(self.featuriser.transform(emails, keep), batches)
@@ -110,3 +129,14 @@ class Training(EmailIngest):
         with scratch_folder(self.folder.spark) as scratch:
             featuriser = Featuriser(scratch, self.stop_words, per=["batch_id"])
             self._features.add(featuriser.fit_transform(emails, keep), batches)
+
+
+def _bind_to_features(folder: Folder, identity: str) -> str:
+    """Note the identity of a new folder's features, and refuse any other one later."""
+    note = folder / "feature_space"
+    if not note.exists():
+        with note.drafted() as draft:
+            draft.write_file("identity.txt", identity.encode())
+    if (noted := note.read_text("identity.txt")) != identity:
+        raise ValueError(f"{folder.path} holds features of another featuriser ({noted}); use another output folder")
+    return identity
