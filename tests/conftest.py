@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from mailsieve import catalogue
 from mailsieve.operators.lookup import BROADCAST_SETTING
 from mailsieve.sources.folders import Folder
 from tests.support import awkward
@@ -18,6 +20,9 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("mailsieve-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "3g")
+        # The jobs are too short for the JVM's optimising compiler to pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "20")
@@ -28,13 +33,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def samples() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_dir(samples) -> str:
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +79,27 @@ def nothing_fits_in_a_broadcast(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def finished_runs() -> dict:
+    return {}
+
+
+@pytest.fixture
+def result_of(spark, request, finished_runs):
+    """Runs a job, once per session. Small jobs leave most cores idle, so all selected cases of a test run together."""
+    cases = [item for item in request.session.items if item.function is request.function]
+
+    def run(name: str, data_dir: str):
+        result = catalogue.jobs()[name](spark, data_dir)
+        return result.toArrow(), result.schema
+
+    def result_of(name: str, data_dir: str):
+        runs = finished_runs.setdefault((data_dir, spark.conf.get(BROADCAST_SETTING, None)), {})
+        with ThreadPoolExecutor(4) as pool:
+            for other in dict.fromkeys(case.callspec.params["name"] for case in cases):
+                runs[other] = runs.get(other) or pool.submit(run, other, data_dir)
+        return spark.createDataFrame(*runs[name].result())
+
+    return result_of

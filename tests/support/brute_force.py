@@ -91,13 +91,13 @@ def cell_text(value) -> str | None:
     return value if type(value) is str else compact_json(value)
 
 
-def distinct_envelopes(data_dir: str) -> list:
-    return list({row.envelope_id: row for row in read_rows(data_dir, "envelopes")}.values())
+def distinct_envelopes(data_dir: str, table: str = "envelopes") -> list:
+    return list({row.envelope_id: row for row in read_rows(data_dir, table)}.values())
 
 
-def envelope_records(data_dir: str) -> list[tuple[int, int, int, dict]]:
+def envelope_records(data_dir: str, table: str = "envelopes") -> list[tuple[int, int, int, dict]]:
     """Envelope id, row number, batch id and fields of every record."""
-    opened = [(row, *open_payload(row.payload)) for row in distinct_envelopes(data_dir)]
+    opened = [(row, *open_payload(row.payload)) for row in distinct_envelopes(data_dir, table)]
     return [
         (row.envelope_id, row_no, row.batch_id, record)
         for row, status, records in opened
@@ -106,9 +106,9 @@ def envelope_records(data_dir: str) -> list[tuple[int, int, int, dict]]:
     ]
 
 
-def landed_emails(data_dir: str) -> list[tuple]:
+def landed_emails(data_dir: str, table: str = "envelopes") -> list[tuple]:
     landed = []
-    for *key, record in envelope_records(data_dir):
+    for *key, record in envelope_records(data_dir, table):
         texts = ["nan" if (text := cell_text(record.get(f"feature{n}"))) is None else text for n in range(3)]
         if class_number(texts[2]) is not None:
             landed.append((*key, len(texts[1]), *(text.strip(" ") for text in texts)))

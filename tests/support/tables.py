@@ -25,6 +25,7 @@ COLUMNS = {
         model_id=_LONG, learner=_TEXT, counts=pa.list_(_LONG), params=pa.list_(pa.list_(_DOUBLE)), intercept=_DOUBLE
     ),
 }
+COLUMNS |= {"topic_emails": COLUMNS["emails"], "topic_envelopes": COLUMNS["envelopes"]}
 
 
 def append_rows(data_dir: Path | str, name: str, rows: list[tuple]) -> None:
@@ -44,6 +45,13 @@ def write_tables(data_dir: Path, **tables: list[tuple]) -> str:
     return str(data_dir)
 
 
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text(content, newline="")
+    return str(folder)
+
+
 def read_rows(data_dir: str, name: str) -> list[SimpleNamespace]:
     return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 

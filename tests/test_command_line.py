@@ -2,7 +2,6 @@
 
 import os
 import random
-from pathlib import Path
 
 import pytest
 
@@ -10,14 +9,7 @@ from mailsieve import catalogue
 from mailsieve.cli import main
 from tests.support import awkward
 from tests.support.compare import assert_same_rows
-from tests.support.tables import read_rows
-
-
-def write_files(folder: Path, files: dict[str, str]) -> str:
-    for path, content in files.items():
-        (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_text(content, newline="")
-    return str(folder)
+from tests.support.tables import read_rows, write_files
 
 
 def loaded(tmp_path, table: str, raw_dir: str, *options: str) -> list[tuple]:
@@ -42,7 +34,8 @@ def test_dataset_files_are_told_apart_by_their_paths(spark, tmp_path):
 
 def test_large_csv_splits_are_read_in_file_order(spark, tmp_path):
     train = 'Subject,Message,Spam/Ham\n a ,"two\nlines, ""quoted"" \\",ham\nNA,"",spam\n\nc,back\\slash,\n'
-    raw_dir = write_files(tmp_path / "raw", {"train.csv": train, "test.csv": "s,m,l\r\nd,e,ham\r\n"})
+    test = "s,m,l\r\ntoo,few\r\none,too,many,cells\r\nd,e,ham\r\n"
+    raw_dir = write_files(tmp_path / "raw", {"train.csv": train, "test.csv": test})
     assert_same_rows(
         loaded(tmp_path, "emails", raw_dir, "--batch-size", "2"),
         [
@@ -52,6 +45,8 @@ def test_large_csv_splits_are_read_in_file_order(spark, tmp_path):
             (3, 1, "test", "d", "e", "ham"),
         ],
     )
+    ragged = spark.read.parquet(str(tmp_path / "data/emails_quarantine")).collect()
+    assert sorted(row.ragged_record.strip() for row in ragged) == ["one,too,many,cells", "too,few"]
 
 
 def test_log_files_are_split_into_numbered_lines(spark, tmp_path):

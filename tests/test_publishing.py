@@ -11,6 +11,7 @@ import pytest
 
 from mailsieve.plans import publishing
 from mailsieve.sources import outbox
+from mailsieve.sources.streams import stream_envelopes
 from mailsieve.sources.versioned import load
 from mailsieve.streaming.ingest import EmailIngest
 from tests.support import brute_force
@@ -126,8 +127,20 @@ def test_a_stream_reads_the_outbox_in_batch_order(spark, tmp_path, out, monkeypa
     files = [(1, "spam", "train", numbered_emails(50)), (2, "other", "train", numbered_emails(9))]
     publishing.publish_csv_datasets(spark, write_tables(tmp_path, dataset_files=files), out.path, batch_size=2)
 
-    stream = outbox.stream_outbox(spark, f"{out.path}/outbox/version=*/dataset=spam", files_per_trigger=4)
+    stream = stream_envelopes(spark, f"{out.path}/outbox/version=*/dataset=spam", files_per_trigger=4)
     landed = EmailIngest(out / "landed").run(stream).orderBy("batch_id", "row_no").collect()
 
     assert [row.subject_of_message for row in landed] == [f"number {n}" for n in range(50)]
     assert len({row.batch_id for row in landed}) == 25
+
+
+def test_every_record_of_several_datasets_is_landed_or_quarantined(spark, tmp_path, out):
+    contents = {"crime": "a,b,c,d\n" + "1,2,3,4\n" * 400, "mood": "a,b\n" + "1,x\n" * 1000, "spam": numbered_emails(30)}
+    data_dir = write_tables(tmp_path, dataset_files=[(n, k, "train", v) for n, (k, v) in enumerate(contents.items())])
+    publishing.publish_csv_datasets(spark, data_dir, out.path, batch_size=10)
+
+    ingest = EmailIngest(out / "landed", by_batch=False)
+    landed = ingest.run(stream_envelopes(spark, f"{out.path}/outbox")).orderBy("batch_id", "row_no").collect()
+
+    assert [row.subject_of_message for row in landed] == [f"number {n}" for n in range(30)]
+    assert_same_rows(ingest.records().groupBy("landed").count(), [(True, 30), (False, 1400)])

@@ -3,11 +3,9 @@
 from pathlib import Path
 from urllib.parse import unquote
 
-import pytest
-
-from mailsieve.operators.metric_logs import RUN
+from mailsieve.operators.metric_logs import RUN, counted, parse
 from mailsieve.plans import centroid_reports, run_reports
-from mailsieve.sources.folders import Folder
+from mailsieve.sources.files import read_metric_logs
 from mailsieve.sources.versioned import load
 from tests.support.awkward import START
 from tests.support.compare import assert_same_rows
@@ -54,10 +52,7 @@ def test_importing_logs_again_adds_nothing_and_late_lines_take_their_place(spark
     assert_same_rows(load(out / "quarantine"), [(1, "1k/mNB.csv", 4, "cut,off", "malformed line")])
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_exported_logs_import_to_the_same_metrics(spark, awkward_dir, tmp_path, out, monkeypatch, is_mounted):
-    if not is_mounted:
-        monkeypatch.setattr(Folder, "mounted_path", None)
+def test_exported_logs_import_to_the_same_metrics(spark, awkward_dir, tmp_path, out):
     imported = run_reports.import_metric_logs(spark, awkward_dir, out.path)
     assert_same_rows(spark.read.csv(f"{out.path}/export").select(*RUN), imported.select(*RUN))
     lines = []
@@ -67,6 +62,7 @@ def test_exported_logs_import_to_the_same_metrics(spark, awkward_dir, tmp_path,
     exported = [(experiment, file_path, n, START, line) for n, (experiment, file_path, line) in enumerate(lines)]
     again = run_reports.import_metric_logs(spark, write_tables(tmp_path, metric_logs=exported))
     assert_same_rows(again.drop("line_no"), imported.drop("line_no"))
+    assert_same_rows(counted(parse(read_metric_logs(out / "export/version=0"))), imported.drop("line_no"))
 
 
 def test_the_clustering_report_names_what_it_could_not_use(spark, awkward_dir, out):

@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve import catalogue
+from mailsieve.learners import MultinomialNaiveBayes
 from mailsieve.operators import ordering
+from mailsieve.operators.emails import field_bigrams
+from mailsieve.operators.embedding import embed_fields
 from mailsieve.operators.lookup import BROADCAST_SETTING, lookup
 from mailsieve.runtime import cached, spread
+from mailsieve.sources import versioned
+from mailsieve.sources.folders import Folder
+from mailsieve.sources.tables import read_table
+from mailsieve.streaming.job import DeliveryLedger
+from mailsieve.streaming.revisions import Landed, Learning
 from tests.support.compare import assert_same_rows
+from tests.support.tables import write_tables
 
 JOBS = catalogue.jobs()
 
@@ -128,3 +137,53 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir, name, expec
 )
 def test_texts_are_parsed_once(spark, small_dir, name, costly_step):
     assert plan_of(JOBS[name](spark, small_dir)).count(costly_step) == 1
+
+
+def embedded_emails(spark, data_dir: str) -> DataFrame:
+    texts = field_bigrams(read_table(spark, data_dir, "emails"), [], ["email_id"])
+    return embed_fields(texts, read_table(spark, data_dir, "bigram_vectors"))
+
+
+def test_embedding_with_saved_vectors_shuffles_once(spark, small_dir):
+    plan = plan_of(embedded_emails(spark, small_dir))
+    assert (plan.count("Exchange hashpartitioning"), plan.count("lower(")) == (1, 1)
+
+
+def test_a_large_vocabulary_does_not_make_texts_be_tokenised_again(spark, small_dir, room_for_a_few_entries):
+    assert "lower(" not in plan_of(embedded_emails(spark, small_dir))
+
+
+def test_a_very_long_list_of_stop_words_is_used_whole(spark, tmp_path):
+    emails, stop_words = [(1, 0, "train", "w0 a w20000 b", "", "ham")], [(f"w{n}",) for n in range(20_001)]
+    data_dir = write_tables(tmp_path, emails=emails, stop_words=stop_words)
+    assert_same_rows(JOBS["email_bigrams"](spark, data_dir), [(1, ["a b"], [])])
+
+
+def test_naive_bayes_takes_no_more_spark_jobs_for_more_batches(spark, out):
+    def n_jobs(n_batches: int) -> int:
+        rows = spark.range(200).selectExpr(f"id % {n_batches} AS batch_id", "true AS is_train", "int(id % 2) AS label")
+        landed = Landed(versioned.VersionedTable(out / f"rows_{n_batches}", partition_by=["batch_id"]))
+        landed.table.commit(rows.withColumn("features", F.lit([0.5] * 10)).coalesce(1))
+        spark.sparkContext.setJobGroup(group := f"{out.path} {n_batches}", "")
+        learning = Learning(out / f"models_{n_batches}", MultinomialNaiveBayes())
+        learning.catch_up(landed, landed.arrivals())
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(learning.store.versions()) == n_batches
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < n_jobs(30) <= n_jobs(3)
+
+
+def test_a_trigger_lists_no_history_and_reads_few_files_even_for_an_old_key(spark, out, monkeypatch):
+    monkeypatch.setattr(versioned, "FAN_IN", 3)
+    monkeypatch.delattr(Folder, "numbered")
+    ledger, n_files = DeliveryLedger(out, "id bigint"), []
+    for trigger in range(13):
+        rows = spark.range(1).selectExpr(f"explode(array(0L, {trigger // 2 * 1000}L, {trigger * 1000}L)) AS id")
+        earlier = ledger.earlier(rows, trigger)
+        n_files.append(len(earlier.inputFiles()))
+        new = ledger.first_deliveries(rows, trigger)
+        assert new.collect() == [(trigger * 1000,)]
+        ledger.record(new.coalesce(1), trigger)
+    assert n_files == [0, 1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2]
+    assert_same_rows(earlier, [(0,), (6000,)])

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from mailsieve.sources import versioned
 from mailsieve.sources.folders import SHARED_FOLDER_SETTING, output_folder, scratch_folder, shared_folder
 from mailsieve.sources.versioned import KeyedTable, VersionedTable, load, save
 from tests.support.compare import assert_same_rows
@@ -55,6 +56,16 @@ def test_an_upsert_stores_only_what_changed(spark, out):
     assert_same_rows(table.latest(), [(3, None), (4, "d")])
 
 
+def test_merged_history_keeps_the_newest_row_of_each_key(spark, out, monkeypatch):
+    monkeypatch.setattr(versioned, "FAN_IN", 2)
+    table = KeyedTable(out, "key bigint, value int", ["key"])
+    for version in range(7):
+        table.commit(spark.range(version, version + 3).selectExpr("id AS key", f"{version} AS value"))
+    assert_same_rows(table.current(), [(key, min(key, 6)) for key in range(9)])
+    assert_same_rows(table.matching(spark.range(3, 9, 2).toDF("key"), ["key"], before=5), [(3, 3), (5, 4)])
+    assert spark.read.parquet(out.path).count() == 21
+
+
 def test_working_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = (output_folder(spark, None).path for _ in range(2))
     assert first != second and first.startswith(shared_folder(spark).path)
