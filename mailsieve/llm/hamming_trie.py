@@ -38,7 +38,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, least_part: int = LEA
     """Edges that connect exactly what the pairs within ``max_distance`` bits connect.
 
     ``fingerprints`` is a stored table with a bigint ``fingerprint`` that is distinct and not null.
-    Tasks reduce their pairs to one edge per fingerprint, so a dense cluster never yields all pairs.
+    Tasks skip the pairs that are already connected, and return one edge per fingerprint, so a dense
+    cluster never yields all pairs.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must lie between 0 and {BITS - 1}")
@@ -61,28 +62,34 @@ def _tiles(fingerprints: DataFrame, n_blocks: int, least_part: int) -> DataFrame
         lookup(keys, checkpointed(crowded), ["subtree"])
         .fillna({"parts": 1})
         .selectExpr("*", "pmod(xxhash64(key), parts) AS part", "explode(sequence(0, parts - 1)) AS other")
-        .selectExpr("subtree", "least(part, other) * parts + greatest(part, other) AS tile", "part", "key", "fingerprint")
+        .withColumn("tile", F.expr("least(part, other) * parts + greatest(part, other)"))
+        .select(*_TILE, "part", "key", "fingerprint")
     )
 
 
 def _link_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     budgets = np.maximum((np.arange(BITS + 1) * (max_distance + 1) - 1) // BITS, 0)
     for rows in _whole_tiles(batches):
-        fingerprints, leaf_owner = np.unique(rows[:, 4], return_inverse=True)
+        *_, keys, fingerprints = rows.T
+        fingerprints, leaf_owner = np.unique(fingerprints, return_inverse=True)
         parent = np.arange(len(fingerprints))
         trie_starts = _run_starts(rows[:, :3])
         first_root = _run_starts(rows[trie_starts, :2])
         second_root = np.append(first_root[1:], len(trie_starts)) - 1
-        tries = _Tries(rows[:, 3].astype(np.uint64), trie_starts)
+        tries = _Tries(keys.astype(np.uint64), trie_starts)
+        n_new_pairs = 0
         for one, other in tries.join(first_root, second_root, budgets):
             _unite(parent, leaf_owner[one], leaf_owner[other])
+            if (n_new_pairs := n_new_pairs + len(one)) > len(rows):
+                tries.skip_pairs_within(_roots(parent, leaf_owner))
+                n_new_pairs = 0
         least = fingerprints[_roots(parent, np.arange(len(parent)))]
         is_linked = least != fingerprints
         yield pa.record_batch({"fingerprint": fingerprints[is_linked], "linked": least[is_linked]})
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The sorted rows as matrices that end where a tile ends."""
+    """The sorted rows as matrices that end where a tile ends. Two columns identify a tile, and three a trie."""
     held, n_held = [], 0
     for batch in batches:
         rows = np.column_stack([column.to_numpy() for column in batch.columns])
@@ -102,7 +109,7 @@ def _run_starts(rows: np.ndarray) -> np.ndarray:
 class _Tries:
     """One path-compressed binary trie for each run of sorted, distinct keys. Node ``i`` is the root of run ``i``.
 
-    A node has the place of its first key, the length of its prefix, and its left child, which the right one follows.
+    A node has its range of keys, the length of its prefix, and its left child, which the right one follows.
     """
 
     def __init__(self, keys: np.ndarray, starts: np.ndarray):
@@ -112,12 +119,18 @@ class _Tries:
             n_nodes += len(first)
             depth = _leading_zeros(keys[first] ^ keys[last])
             inner = depth < BITS
-            levels.append((first, depth, n_nodes + 2 * (np.cumsum(inner) - 1)))
+            levels.append((first, last, depth, n_nodes + 2 * (np.cumsum(inner) - 1)))
             first, last = first[inner], last[inner]
             middle = _first_outside(keys, first, last, _PREFIX_MASKS[depth[inner] + 1])
             first, last = np.column_stack([first, middle]).ravel(), np.column_stack([middle - 1, last]).ravel()
-        self._first, self._depth, self._left = map(np.concatenate, zip(*levels))
+        self._first, self._last, self._depth, self._left = map(np.concatenate, zip(*levels))
         self._key = keys[self._first]
+        self._group = -1 - np.arange(n_nodes)
+
+    def skip_pairs_within(self, groups: np.ndarray) -> None:
+        """Given each key's group, prune from now on the pairs of nodes whose keys are all in one."""
+        run = np.cumsum(np.append(0, groups[1:] != groups[:-1]))
+        self._group = np.where(run[self._first] == run[self._last], groups[self._first], self._group)
 
     def join(self, one: np.ndarray, other: np.ndarray, budgets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places of the leaf pairs below the node pairs that stay within the budget of each depth.
@@ -134,7 +147,7 @@ class _Tries:
             upper, lower = np.where(is_deeper, other, one), np.where(is_deeper, one, other)
             depth = self._depth[upper]
             differing = np.bitwise_count((self._key[upper] ^ self._key[lower]) & _PREFIX_MASKS[depth])
-            alive = (upper != lower) & (differing <= budgets[depth])
+            alive = (self._group[upper] != self._group[lower]) & (differing <= budgets[depth])
             at_leaves, descending = alive & (depth == BITS), alive & (depth < BITS)
             yield self._first[upper[at_leaves]], self._first[lower[at_leaves]]
 

@@ -37,7 +37,7 @@ _WORDING = (
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
     ("bsd-3-clause", "endorse", r"neither the names? of (?:\S+ ){1,20}?may be used to endorse or promote products"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software must"),
-    ("apache-2.0", "compliance", "apache license version 2 0 the license you may not use this file except in compliance"),
+    ("apache-2.0", "apache", "apache license version 2 0 the license you may not use this file except in compliance"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more contributor license"),
     ("apache-1.1", "apache", "this product includes software developed by the apache software foundation"),
     ("gpl-3.0-or-later", "foundation", f"{_GPL} {_BY_FSF} 3 of the license {_LATER}"),
@@ -49,7 +49,7 @@ _WORDING = (
     ("lgpl-2.1", "lesser", f"lesser general public license {_BY_FSF} 2 1"),
     ("lgpl-2.0", "library", f"library general public license {_BY_FSF} 2"),
     ("agpl-3.0", "affero", f"affero general public license {_BY_FSF} 3"),
-    ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts and (?:with )?no back cover texts"),
+    ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts and (?:with )?no back cover"),
     ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),

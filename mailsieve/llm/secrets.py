@@ -174,7 +174,7 @@ def _candidates(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
     )
     in_text = Window.partitionBy(_TEXT_KEY)
     end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy(_TEXT_KEY, "rank").orderBy("place"))
-    described = {name: F.lit([getattr(part, name) for part in parts])[F.col("rank")] for name in ("kind", "role", "weak")}
+    by_rank = {name: F.lit([getattr(part, name) for part in parts]) for name in ("kind", "role", "weak")}
     ends_scope = F.col("rank") == len(parts) - 1
     return (
         matches.distinct()
@@ -184,7 +184,7 @@ def _candidates(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
         .withColumn("scope", F.count_if(ends_scope).over(in_text.orderBy("start")))
         .where(F.col("confirmed") & ~ends_scope)
         .select(_TEXT_KEY, "scope", "start", "end", "rank")
-        .withColumns(described)
+        .withColumns({name: values[F.col("rank")] for name, values in by_rank.items()})
     )
 
 

@@ -74,7 +74,9 @@ class SortedLists:
             unseen &= ~is_read
 
 
-def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, shard_values: int = SHARD_VALUES) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, candidates: DataFrame, k: int, shard_values: int = SHARD_VALUES
+) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have a ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties

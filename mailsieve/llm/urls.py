@@ -117,19 +117,19 @@ def _link_targets(html: Column) -> Column:
     return F.array_distinct(F.filter(targets, lambda found: found != ""))
 
 
-def _resolved(base: Column, reference: Column) -> Column:
-    """The absolute URL that a reference means on the page at ``base``."""
+def _resolved(base: Column, link: Column) -> Column:
+    """The absolute URL that a link means on the page at ``base``."""
 
     def after(base_part: str) -> Column:
-        return F.concat(F.regexp_extract(base, base_part, 0), reference)
+        return F.concat(F.regexp_extract(base, base_part, 0), link)
 
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), after(r"^[^:/?#]*:"))
-        .when(reference.startswith("/"), after(r"^[^?#]*?://[^/?#]*"))
-        .when(reference.startswith("?"), after(r"^[^?#]*"))
-        .when(reference.startswith("#"), base)
-        .when(url_path(base) == "", F.concat(F.regexp_extract(base, r"^[^?#]*", 0), F.lit("/"), reference))
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), after(r"^[^:/?#]*:"))
+        .when(link.startswith("/"), after(r"^[^?#]*?://[^/?#]*"))
+        .when(link.startswith("?"), after(r"^[^?#]*"))
+        .when(link.startswith("#"), base)
+        .when(url_path(base) == "", F.concat(F.regexp_extract(base, r"^[^?#]*", 0), F.lit("/"), link))
         .otherwise(after(r"^[^?#]*/"))
     )
 
