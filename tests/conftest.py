@@ -13,6 +13,16 @@ from tests.support.tables import write_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
 
+# The tests spend their time on planning and compiling, not on rows. These settings change no plan.
+FOR_TINY_JOBS = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,9 +30,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("mailsieve-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "3g")
-        # The jobs are too short for the JVM's optimising compiler to pay off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config(map=FOR_TINY_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "20")
