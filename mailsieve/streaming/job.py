@@ -6,8 +6,11 @@ import time
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mailsieve.operators.lookup import lookup
+from mailsieve.runtime import checkpointed
 from mailsieve.sources.folders import Folder
 from mailsieve.sources.versioned import GrowingTable
 
@@ -105,6 +108,14 @@ class DeliveryLedger:
         once = (rows if reduced is None else reduced).dropDuplicates(self._names)
         return once.join(self.earlier(rows, trigger_id), self._names, "left_anti")
 
+    def without_repeats(self, rows: DataFrame, trigger_id: int) -> DataFrame:
+        """Like ``first_deliveries``, for a trigger's own wide rows: only their keys are shuffled."""
+        placed = rows.withColumn("_place", F.monotonically_increasing_id())
+        keys = placed.select(*self._names, "_place").union(self.earlier(rows, trigger_id).select("*", F.lit(-1)))
+        repeated = keys.groupBy(*self._names).agg(F.min("_place").alias("_first"), F.count("*").alias("_deliveries"))
+        marked = lookup(placed, checkpointed(repeated.where("_deliveries > 1")), self._names)
+        return marked.where("nvl(_first, _place) = _place").select(*rows.columns)
+
     def record(self, first_deliveries: DataFrame, trigger_id: int) -> None:
         """Remember a trigger's new keys."""
         self._keys.commit(first_deliveries.select(*self._names), trigger_id)
