@@ -66,8 +66,11 @@ class VersionedTable:
         return self.read([version])
 
     def read(self, versions: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given versions, or of all of them."""
-        return self.read_folders(map(self.location, self.versions() if versions is None else versions))
+        """The rows of the given versions, or of all of them. A single version's columns may have any names."""
+        folders = [self.location(version) for version in (self.versions() if versions is None else versions)]
+        if len(folders) == 1:
+            return self._in_order(self.folder.spark.read.load(folders[0].path, "parquet", self.schema))
+        return self.read_folders(folders)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest version."""
@@ -77,8 +80,10 @@ class VersionedTable:
 
     def read_folders(self, folders: Iterable[Folder]) -> DataFrame:
         """The rows under some of the table's version or partition folders."""
-        rows = self._scan(folders)
-        return rows.select(*self.schema.names) if self.schema else rows.drop("version")
+        return self._in_order(self._scan(folders).drop("version"))
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(f"`{name.replace('`', '``')}`" for name in self.schema.names)) if self.schema else rows
 
     def _scan(self, folders: Iterable[Folder]) -> DataFrame:
         spark, paths = self.folder.spark, [folder.path for folder in folders]
