@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.support.tables import read_rows
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING_NAMES = ("row", "score", "fingerprint", "spans", "ids", "shard", "slot", "place", "n", "text_key", "a.b c")
+CLASHING_NAMES = ("row", "score", "fingerprint", "spans", "ids", "shard", "slot", "place", "n", "version", "a.b c")
 
 ODD_TEXTS = [
     None,

@@ -43,6 +43,12 @@ def test_ties_few_rows_and_huge_values_over_many_shards(spark, n_rows, scale):
     assert_same_rows(top_inner_products(rows, rows, 5, shard_values=100), best_of_all_pairs(vectors, vectors, 5))
 
 
+def test_components_beyond_the_range_of_a_bigint_saturate(spark, tmp_path):
+    rows = table([(0, [1e30]), (1, [-1e30]), (2, [2**-10])], vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
+    found = queries.nearest_embeddings(spark, write_corpus(tmp_path, embeddings=rows))
+    assert_same_rows(found, [(0, 1, 2, GREATEST), (0, 2, 1, -GREATEST)])
+
+
 def test_the_bound_stops_the_search_early():
     rng = np.random.default_rng(0)
     vectors = np.rint(rng.normal(0, 100, (50_000, 3))).astype(np.int64)
