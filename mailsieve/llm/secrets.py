@@ -46,6 +46,7 @@ class Part:
     weak: bool = False
 
 
+_SETTING_SIGNS = (":", "=")
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]"
 _URL_REST = r"""[^\s"'<>]"""
@@ -55,7 +56,7 @@ PARTS = (
         "assign",
         SECRET,
         rf"(?i)(password|passwd|secret|token|api_?key){_IS_SET_TO}({_VALUE}+)",
-        hints=":=",
+        hints=_SETTING_SIGNS,
         confirm=rf"^\w+{_IS_SET_TO}{_VALUE}{{6}}",
     ),
     Part("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}", hints=["AKIA"]),
@@ -85,7 +86,7 @@ PARTS = (
         SECRET,
         rf"(?i)(?<![a-z])((pass|passphrase|pwd|pin){_IS_SET_TO}{_VALUE}{{4,}}"
         rf"|passw(or)?d{_IS_SET_TO}{_VALUE}{{3,5}}(?!{_VALUE}))",
-        hints=":=",
+        hints=_SETTING_SIGNS,
         weak=True,
     ),
     Part("session_access", IDENTIFIER, r"(?<!\w)ASIA[A-Z0-9]{16}(?!\w)", hints=["ASIA"], weak=True),
@@ -93,7 +94,7 @@ PARTS = (
         "account",
         IDENTIFIER,
         rf"(?i)(?<![a-z])(user(_?name)?|login|(client|account|app|key)_?id){_IS_SET_TO}[\w.@+-]{{3,}}",
-        hints=":=",
+        hints=_SETTING_SIGNS,
         weak=True,
     ),
     Part("url", ENDPOINT, rf"(?<!\w)[a-z][a-z0-9+]{{1,15}}://{_URL_REST}+", hints=["://"], weak=True),
@@ -101,7 +102,7 @@ PARTS = (
         "host",
         ENDPOINT,
         rf"(?i)(?<![a-z])(host(name)?|server|endpoint){_IS_SET_TO}[\w-]+\.[\w.:-]*\w",
-        hints=":=",
+        hints=_SETTING_SIGNS,
         weak=True,
     ),
 )
