@@ -10,7 +10,6 @@ Sequences are runs in one array of symbols, and ``END`` follows each of them.
 """
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 
@@ -22,31 +21,41 @@ RECALL_TRIALS = 1000
 
 _REPETITIONS_TO_TRY = (32, 128, 512)
 _WALKS_AT_ONCE = 1 << 15
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
-class Sequences(NamedTuple):
-    """Symbols, with the place of the next ``END`` and the number of known words before each."""
+class KnownPairs:
+    """The pairs of neighbouring symbols in some patterns, as a hashed bitmap that may hold a few more."""
 
-    symbols: np.ndarray
-    ends: np.ndarray
-    known_before: np.ndarray
+    def __init__(self, patterns: Sequence[np.ndarray]):
+        symbols = np.concatenate(patterns)
+        self._bits = len(symbols).bit_length() + 3
+        self._bitmap = np.zeros(1 << self._bits, bool)
+        self._bitmap[self._slots(symbols)] = True
+
+    def count_before(self, symbols: np.ndarray) -> np.ndarray:
+        """For each place, how many known pairs end there or earlier."""
+        return np.append(0, np.cumsum(self._bitmap[self._slots(symbols)]))
+
+    def _slots(self, symbols: np.ndarray) -> np.ndarray:
+        pairs = symbols[:-1].astype(np.uint64) << 32 | symbols[1:].astype(np.uint64)
+        return (pairs * _GOLDEN_RATIO >> 64 - self._bits).astype(np.intp)
 
-    @classmethod
-    def of(cls, runs: Sequence[np.ndarray]) -> "Sequences":
-        """The runs, one after the other."""
-        sizes = np.array([len(run) for run in runs])
-        symbols = np.insert(np.concatenate(runs).astype(np.uint32), np.cumsum(sizes), END)
-        is_known = symbols >= FIRST_WORD
-        return cls(symbols, np.repeat(np.cumsum(sizes + 1) - 1, sizes + 1), np.cumsum(is_known) - is_known)
 
-    def starts(self) -> np.ndarray:
-        """Where each run begins."""
-        return np.append(0, np.flatnonzero(self.symbols[:-1] == END) + 1)
+class Sequences:
+    """Runs of symbols, one after the other, with the place where each of them ``starts``."""
+
+    def __init__(self, runs: Sequence[np.ndarray], pairs: KnownPairs):
+        sizes = np.array([len(run) for run in runs])
+        self.symbols = np.insert(np.concatenate(runs).astype(np.uint32), np.cumsum(sizes), END)
+        self.starts = np.cumsum(sizes + 1) - sizes - 1
+        self._lasts = np.repeat(self.starts + np.maximum(sizes - 1, 0), sizes + 1)
+        self._known_before = pairs.count_before(self.symbols)
 
     def windows(self, size: int, max_edits: int) -> np.ndarray:
-        """The starts of all windows, except those whose unknown words alone would cost too many edits."""
-        stops = np.minimum(np.arange(size, size + len(self.symbols)), self.ends)
-        return np.flatnonzero(self.known_before[stops] - self.known_before >= size - max_edits)
+        """The starts of all windows but those that cannot be near any pattern, since an edit breaks only two pairs."""
+        lasts = np.minimum(np.arange(len(self.symbols)) + size - 1, self._lasts)
+        return np.flatnonzero(self._known_before[lasts] - self._known_before >= size - 1 - 2 * max_edits)
 
 
 def embed(symbols: np.ndarray, starts: np.ndarray, coins: np.ndarray) -> Iterator[np.ndarray]:
@@ -68,14 +77,14 @@ class HashTables:
     all these edits, in random places. A copy with fewer is found more often, and an exact one always.
     """
 
-    def __init__(self, patterns: Sequence[np.ndarray], max_edits: int, recall: float, random: np.random.Generator):
+    def __init__(self, patterns: Sequence[np.ndarray], pairs: KnownPairs, max_edits: int, recall: float, seed: int):
         self._size, self._max_edits = min(map(len, patterns)), max_edits
-        indexed = Sequences.of(patterns)
+        indexed, random = Sequences(patterns, pairs), np.random.default_rng([seed, max_edits])
         originals = random.integers(len(patterns), size=RECALL_TRIALS)
-        trials = Sequences.of([_edited(patterns[original], max_edits, random) for original in originals])
+        trials = Sequences([_edited(patterns[original], max_edits, random) for original in originals], pairs)
         for repetitions in _REPETITIONS_TO_TRY:
             self._draw(indexed, repetitions, random)
-            keys = self._hash(indexed.symbols, indexed.starts())
+            keys = self._hash(indexed.symbols, indexed.starts)
             if (enough := np.flatnonzero(self._recall_curve(trials, keys[:, originals]) >= recall)).size:
                 break
         else:
@@ -101,7 +110,7 @@ class HashTables:
         A key then depends only on words inside the pattern, so one walk serves windows of all their lengths.
         """
         coins = random.integers(1 << 32, size=(3 * self._size, repetitions), dtype=np.uint32)
-        unpadded = sum((written != END).all(axis=1) for written in embed(patterns.symbols, patterns.starts(), coins))
+        unpadded = sum((written != END).all(axis=1) for written in embed(patterns.symbols, patterns.starts, coins))
         self._coins = coins[: unpadded.max()]
         self._weights = np.zeros(self._coins.shape, np.uint64)
         for repetition, length in enumerate(unpadded):
@@ -125,9 +134,8 @@ class HashTables:
     def _recall_curve(self, trials: Sequences, wanted_keys: np.ndarray) -> np.ndarray:
         """The share of the trials that the first 1, 2, ... repetitions find."""
         found = np.zeros(wanted_keys.shape, bool)
-        trial_starts = trials.starts()
         for starts, keys in self._window_keys(trials):
-            trial = np.searchsorted(trial_starts, starts, "right") - 1
+            trial = np.searchsorted(trials.starts, starts, "right") - 1
             repetition, window = np.nonzero(keys == wanted_keys[:, trial])
             found[repetition, trial[window]] = True
         return np.logical_or.accumulate(found).mean(axis=1)

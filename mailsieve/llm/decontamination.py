@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsieve.llm.cgk import FIRST_WORD, UNKNOWN, HashTables, Sequences
+from mailsieve.llm.cgk import FIRST_WORD, UNKNOWN, HashTables, KnownPairs, Sequences
 from mailsieve.llm.columns import map_texts, utf8
 from mailsieve.runtime import checkpointed
 
@@ -106,6 +106,7 @@ class _Index:
         words, spans = self._split(texts)
         self._vocabulary = pc.unique(words)
         self._items = self._symbols(words, spans)
+        self._pairs = KnownPairs(self._items)
 
         parts = defaultdict(list)
         for number, item in enumerate(self._items):
@@ -115,15 +116,14 @@ class _Index:
         self._tables = []
         for max_edits, entries in parts.items():
             patterns, origins = zip(*entries)
-            random = np.random.default_rng([search.seed, max_edits])
-            self._tables.append((HashTables(patterns, max_edits, search.recall, random), origins))
+            self._tables.append((HashTables(patterns, self._pairs, max_edits, search.recall, search.seed), origins))
 
     def leaks(self, texts: list[bytes]) -> list[list[tuple]]:
         """The verified leaks of each text."""
         words, spans = self._split(texts)
         runs = self._symbols(words, spans)
         leaks = [[] for _ in texts]
-        for (text, number), starts in sorted(self._candidates(Sequences.of(runs)).items()):
+        for (text, number), starts in sorted(self._candidates(Sequences(runs, self._pairs)).items()):
             item = self._items[number].tolist()
             if passage := _closest_passage(item, runs[text], starts, self._search.max_edits(len(item))):
                 edits, first, stop = passage
@@ -133,13 +133,12 @@ class _Index:
 
     def _candidates(self, texts: Sequences) -> dict[tuple[int, int], set[int]]:
         """By text and item, about where the item would begin."""
-        run_starts = texts.starts()
         candidates = defaultdict(set)
         for tables, origins in self._tables:
             for pattern, start in tables.collisions(texts):
-                text = int(run_starts.searchsorted(start, "right")) - 1
+                text = int(texts.starts.searchsorted(start, "right")) - 1
                 number, offset = origins[pattern]
-                candidates[text, number].add(start - int(run_starts[text]) - offset)
+                candidates[text, number].add(start - int(texts.starts[text]) - offset)
         return candidates
 
     def _split(self, texts: list[bytes]) -> tuple[pa.Array, list[np.ndarray]]:

@@ -93,8 +93,8 @@ def test_a_benchmark_without_words_matches_nothing(spark):
 def test_the_embedding_turns_few_edits_into_a_small_hamming_distance():
     rng = np.random.default_rng(0)
     original, unrelated = rng.integers(cgk.FIRST_WORD, 1000, (2, 100))
-    runs = cgk.Sequences.of([original, np.delete(original, 10), unrelated])
+    runs = cgk.Sequences([original, np.delete(original, 10), unrelated], cgk.KnownPairs([original]))
     coins = rng.integers(1 << 32, size=(300, 200), dtype=np.uint32)
-    embedded = np.array(list(cgk.embed(runs.symbols, runs.starts(), coins)))
+    embedded = np.array(list(cgk.embed(runs.symbols, runs.starts, coins)))
     _, after_deletion, to_unrelated = np.median((embedded != embedded[..., :1]).sum(axis=0), axis=0)
     assert after_deletion < 15 and to_unrelated > 150
