@@ -34,15 +34,6 @@ def room_for_a_few_entries(spark, nothing_fits_in_a_broadcast):
     spark.conf.set(BROADCAST_SETTING, "400")
 
 
-@pytest.fixture
-def partitions_stay_apart(spark):
-    """Shows how the keys spread. Spark would otherwise merge partitions as small as those of a test."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
 @pytest.mark.parametrize(
     "keys",
     [
