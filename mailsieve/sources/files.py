@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve.functions.csv_text import MISSING_CELLS
+from mailsieve.operators.csv_files import cut_into_parts
 from mailsieve.operators.lookup import lookup
 from mailsieve.operators.ordering import rank_rows, running_totals
 from mailsieve.runtime import checkpointed
@@ -20,18 +21,31 @@ from mailsieve.sources.tables import SPLITS, TEXT_DATASET, read_table
 # Spark's defaults would cut a record at a line end inside quotes, and unescape backslashes.
 CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "columnNameOfCorruptRecord": "ragged_record"}
 
+# A CSV file of more bytes than this is read by many tasks, and stored in parts of about so many lines.
+WHOLE_FILE_BYTES = 16 << 20
+PART_LINES = 5_000
+
 _CSV_PATH = r"\A([^/]+)/([^/]+?)(?:/[^/]+)?\.csv\z"
 _EXPERIMENT_PATH = r"\A(?:(-?[0-9]{1,19})/)?(.*)\z"
 _EXPORTED_PATH = r"\Aexperiment_id=([^/]+)/file_path=([^/]+)/part-[^/]+\z"
 
 
-def read_dataset_files(folder: Folder) -> DataFrame:
+def read_dataset_files(folder: Folder, whole_bytes: int = WHOLE_FILE_BYTES, part_lines: int = PART_LINES) -> DataFrame:
     """Rows of ``dataset_files``.
 
     ``<dataset>/<split>.csv`` and ``<dataset>/<split>/<part>.csv`` are CSV; other files are text.
+    A CSV file of over ``whole_bytes`` becomes rows with consecutive ids, each with a copy of its
+    header, so its split has the same records in the same order.
     """
+    is_large_csv = relative_path(folder).rlike(_CSV_PATH) & (F.col("_metadata.file_size") > whole_bytes)
+    files = _whole_files(folder, unless=is_large_csv).select("path", F.lit(0).alias("part"), "content")
+    lines = folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True).where(is_large_csv)
+    if not lines.isEmpty():
+        files = files.unionByName(cut_into_parts(_lines_as_written(lines, folder), part_lines))
     dataset, split = (F.nullif(F.regexp_extract("path", _CSV_PATH, group), F.lit("")) for group in (1, 2))
-    return rank_rows(_whole_files(folder), [], ["path"], "file_id").select(
+    # Only the names are ranked, since a few of them may stand for more content than one task can hold.
+    ids = checkpointed(rank_rows(checkpointed(files.drop("content")), [], ["path", "part"], "file_id"))
+    return lookup(files, ids, ["path", "part"]).select(
         "file_id", F.coalesce(dataset, F.lit(TEXT_DATASET)).alias("dataset"), split.alias("split_name"), "content"
     )
 
@@ -40,8 +54,7 @@ def read_metric_logs(folder: Folder) -> DataFrame:
     """Rows of ``metric_logs`` from the CSV files under ``[<experiment number>/]<file_path>``, or from an export."""
     lines = folder.spark.read.text(folder.path, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
         relative_path(folder).alias("path"),
-        F.col("_metadata.file_path").alias("address"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+        *_line_origin(),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("log_line"),
     )
@@ -113,9 +126,25 @@ def number_lines(lines: DataFrame, document: Sequence[str]) -> DataFrame:
     )
 
 
-def _whole_files(folder: Folder, names: str = "*") -> DataFrame:
+def _line_origin() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("address"), F.col("_metadata.file_block_start").alias("block_start")]
+
+
+def _lines_as_written(scan: DataFrame, folder: Folder) -> DataFrame:
+    """``path``, ``line_no`` and ``line``, with the line feed that the scan took off.
+
+    The file's size tells whether its last line had one. The scan also drops a byte order mark, of three bytes.
+    """
+    lines = checkpointed(scan.select(relative_path(folder).alias("path"), *_line_origin(), "_metadata.file_size", "*"))
+    surplus = "sum(octet_length(value) + 1L) - max(file_size)"
+    endings = lines.groupBy("path").agg(F.expr(f"if(({surplus}) % 3 = 0, NULL, count(*)) AS unended_line"))
+    numbered = lookup(number_lines(lines, ["path"]), checkpointed(endings), ["path"])
+    return numbered.selectExpr("path", "line_no", r"if(line_no = unended_line, value, value || '\n') AS line")
+
+
+def _whole_files(folder: Folder, names: str = "*", unless: Column | bool = False) -> DataFrame:
     files = folder.spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
-    return files.select(
+    return files.where(~F.lit(unless)).select(
         relative_path(folder).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),

@@ -2,11 +2,16 @@
 
 import os
 import random
+from collections import defaultdict
+from functools import partial
 
 import pytest
 
 from mailsieve import catalogue
 from mailsieve.cli import main
+from mailsieve.operators.csv_files import read_records
+from mailsieve.sources.files import read_dataset_files
+from mailsieve.sources.folders import Folder
 from tests.support import awkward
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows, write_files
@@ -32,6 +37,37 @@ def test_dataset_files_are_told_apart_by_their_paths(spark, tmp_path):
     )
 
 
+def records_by_split(files) -> dict[tuple, list]:
+    """The fitting records and the ragged ones of each split, both in order."""
+    splits = defaultdict(list)
+    for row in sorted(read_records(files).collect(), key=lambda row: row.file_id):
+        splits[row.dataset, row.split_name, row.cells is None].append(row.cells or row.rejected_text)
+    return splits
+
+
+@pytest.mark.parametrize("part_lines", [1, 40])
+def test_a_large_csv_file_is_cut_only_between_records(spark, tmp_path, request, part_lines):
+    rng, signs = random.Random(part_lines), ['"', '"', ",", ",", "\n", "\n", "\r", "a", "é"]
+    raw = {f"noise{n}/train.csv": "".join(rng.choices(signs, k=300)) for n in range(30)}
+    record = '{0} 5" disks,"line\r\n\n""{0}"", and\n",ham\r\n'
+    raw["spam/train.csv"] = '\ufeff\n\nsubject,"the\nmessage",label\n' + "".join(map(record.format, range(600)))
+    raw |= {"spam/test.csv": "a\nsmall", "notes.txt": '"no\ncsv\n' * 50}
+    folder = Folder(spark, write_files(tmp_path / "raw", raw))
+    expected = records_by_split(read_dataset_files(folder))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        request.addfinalizer(partial(spark.conf.unset, f"spark.sql.files.{setting}"))
+
+    parts = read_dataset_files(folder, whole_bytes=100, part_lines=part_lines)
+
+    assert records_by_split(parts) == expected and len(expected["spam", "train", False]) == 600
+    rows = sorted(parts.collect())
+    assert [row.file_id for row in rows] == list(range(len(rows)))
+    assert max(row.content.count("\n") for row in rows if row.dataset == "spam") <= part_lines + 6
+    assert {raw["spam/test.csv"], raw["notes.txt"]} <= {row.content for row in rows}
+
+
 def test_large_csv_splits_are_read_in_file_order(spark, tmp_path):
     train = 'Subject,Message,Spam/Ham\n a ,"two\nlines, ""quoted"" \\",ham\nNA,"",spam\n\nc,back\\slash,\n'
     test = "s,m,l\r\ntoo,few\r\none,too,many,cells\r\nd,e,ham\r\n"
