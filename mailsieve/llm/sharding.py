@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.hashing import uniform
 from mailsieve.llm.columns import whole_row
-from mailsieve.operators.ordering import number_rows
+from mailsieve.operators.lookup import lookup
+from mailsieve.operators.ordering import running_totals
+from mailsieve.runtime import checkpointed
 from mailsieve.sources.folders import Folder
 from mailsieve.sources.versioned import save
 
@@ -72,12 +74,18 @@ def assign_shards(rows: DataFrame, tree: Sequence[Shard], key: str = "doc_id", o
     """Every row with its ``shard``, and its ``slot`` there, which counts from 0 along the integer ``order``.
 
     Rows with equal keys share a shard. Ties and repeated rows get neighbouring slots, a null order
-    counts as -1, and columns called ``shard`` or ``slot`` are replaced. Slots are counted in blocks,
-    so no task sees a whole shard, even if one key fills it.
+    counts as -1, and columns called ``shard`` or ``slot`` are replaced.
+
+    Rows are sorted once by range, and each sorted run is offset by the sizes of the earlier ones. Ties
+    are cut by the partition that they came from, so neither one key nor one order value fills a task.
     """
     place = F.coalesce(F.col(order).cast("bigint"), F.lit(-1))
     placed = rows.select(whole_row(), shard_of(F.col(key), tree).alias("shard"), place.alias("place"))
-    numbered = number_rows(placed, ["shard"], "place", "slot")
+    ordered = placed.withColumn("origin", F.spark_partition_id()).orderBy("shard", "place", "origin")
+    runs = checkpointed(
+        ordered.selectExpr("row", "shard", "spark_partition_id() AS run", "monotonically_increasing_id() AS position")
+    )
+    numbered = lookup(runs, _slot_offsets(runs), ["shard", "run"]).withColumn("slot", F.expr("position + offset"))
     return numbered.withColumn("row", F.col("row").dropFields("shard", "slot")).select("row.*", "shard", "slot")
 
 
@@ -87,6 +95,13 @@ def write_shards(assigned: DataFrame, out_dir: str) -> DataFrame:
     return save(ordered, Folder(assigned.sparkSession, out_dir), partition_by=["shard"])
 
 
+def _slot_offsets(runs: DataFrame) -> DataFrame:
+    """Per ``shard`` and ``run``: the ``offset`` that turns its consecutive positions into slots."""
+    sizes = checkpointed(runs.groupBy("shard", "run").agg(F.max("position").alias("last"), F.count("*").alias("end")))
+    ends = running_totals(sizes, ["shard"], "run", ["end"])
+    return checkpointed(ends.selectExpr("shard", "run", "end - 1 - last AS offset"))
+
+
 def _levels(tree: Sequence[Shard]) -> list[list[list[dict]]]:
     """For regions, racks and shards: the children of each node of the level above, by that node's number."""
     levels, parents = [], [()]
