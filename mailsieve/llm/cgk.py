@@ -19,6 +19,10 @@ END, UNKNOWN, FIRST_WORD = 0, 1, 2
 SAMPLED_COORDINATES = 4
 RECALL_TRIALS = 1000
 
+# Patterns that share a template fill the same buckets. Those of a larger bucket than this are screened together.
+CROWDED_BUCKET = 8
+_SCREEN_BITS = 16
+
 _REPETITIONS_TO_TRY = (32, 128, 512)
 _WALKS_AT_ONCE = 1 << 15
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -31,15 +35,29 @@ class KnownPairs:
         symbols = np.concatenate(patterns)
         self._bits = len(symbols).bit_length() + 3
         self._bitmap = np.zeros(1 << self._bits, bool)
-        self._bitmap[self._slots(symbols)] = True
+        self._bitmap[_pair_hashes(symbols, self._bits)] = True
 
     def count_before(self, symbols: np.ndarray) -> np.ndarray:
         """For each place, how many known pairs end there or earlier."""
-        return np.append(0, np.cumsum(self._bitmap[self._slots(symbols)]))
+        return np.append(0, np.cumsum(self._bitmap[_pair_hashes(symbols, self._bits)]))
+
+
+class PairScreen:
+    """Rules out many patterns at once near one place. No near pattern is lost, since an edit breaks only two pairs."""
+
+    def __init__(self, patterns: Sequence[np.ndarray], max_edits: int):
+        longest = max(map(len, patterns))
+        self._reach, self._most_broken = longest + max_edits, 2 * max_edits
+        self._hashes = np.zeros((len(patterns), longest - 1), np.uint16)
+        for row, pattern in zip(self._hashes, patterns):
+            row[: len(pattern) - 1] = _pair_hashes(pattern, _SCREEN_BITS)
 
-    def _slots(self, symbols: np.ndarray) -> np.ndarray:
-        pairs = symbols[:-1].astype(np.uint64) << 32 | symbols[1:].astype(np.uint64)
-        return (pairs * _GOLDEN_RATIO >> 64 - self._bits).astype(np.intp)
+    def possible(self, numbers: np.ndarray, symbols: np.ndarray, place: int) -> np.ndarray:
+        """Those of the patterns that have enough of their pairs around the place. The padding, 0, counts as there."""
+        around = symbols[max(place - self._reach, 0) : place + 2 * self._reach]
+        is_absent = np.ones(1 << _SCREEN_BITS, bool)
+        is_absent[0] = is_absent[_pair_hashes(around, _SCREEN_BITS)] = False
+        return numbers[is_absent.take(self._hashes[numbers]).sum(axis=1) <= self._most_broken]
 
 
 class Sequences:
@@ -94,15 +112,23 @@ class HashTables:
         keys = keys[: self.repetitions].ravel()
         order = np.argsort(keys)
         self._keys, self._patterns = keys[order], order % len(patterns)
+        self._screen = PairScreen(patterns, max_edits)
 
     def collisions(self, texts: Sequences) -> Iterator[tuple[int, int]]:
-        """Each pattern's number with the start of every window that shares a key with it."""
+        """Each pattern's number with the start of every window that shares a key with it and may be near it."""
+
+        def members(start: int, low: int, high: int) -> list[int]:
+            numbers = self._patterns[low:high]
+            if len(numbers) > CROWDED_BUCKET:
+                numbers = self._screen.possible(numbers, texts.symbols, start)
+            return numbers.tolist()
+
         for starts, keys in self._window_keys(texts):
             first = np.searchsorted(self._keys, keys)
             found = self._keys.take(first, mode="clip") == keys
             stops = np.searchsorted(self._keys, keys[found], "right")
             buckets = zip(starts[np.nonzero(found)[1]].tolist(), first[found], stops)
-            yield from {(number, start) for start, low, high in buckets for number in self._patterns[low:high].tolist()}
+            yield from {(number, start) for start, low, high in buckets for number in members(start, low, high)}
 
     def _draw(self, patterns: Sequences, repetitions: int, random: np.random.Generator) -> None:
         """Choose the coins, and the coordinates among those that no pattern pads.
@@ -141,6 +167,11 @@ class HashTables:
         return np.logical_or.accumulate(found).mean(axis=1)
 
 
+def _pair_hashes(symbols: np.ndarray, bits: int) -> np.ndarray:
+    pairs = symbols[:-1].astype(np.uint64) << 32 | symbols[1:].astype(np.uint64)
+    return (pairs * _GOLDEN_RATIO >> 64 - bits).astype(np.intp)
+
+
 def _edited(pattern: np.ndarray, n_edits: int, random: np.random.Generator) -> np.ndarray:
     """The pattern after random substitutions, insertions and deletions."""
     words = pattern.tolist()
