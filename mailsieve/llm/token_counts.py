@@ -9,6 +9,7 @@ joined inside the tasks that read the texts. Only the others are shuffled, and t
 The sample decides which way a pre-token takes, never a count.
 """
 
+import hashlib
 import json
 import re
 from collections import Counter
@@ -26,12 +27,15 @@ from mailsieve.runtime import checkpointed
 from mailsieve.sources.folders import scratch_folder
 from mailsieve.sources.versioned import save
 
-# Together these bound the table that is sent to every task.
+# Together these bound the table that is sent to every task: a longer pre-token stands in it as its SHA-256.
 COMMON_PRETOKENS = 300_000
-COMMON_PRETOKEN_BYTES = 32
+SPELLED_CHARACTERS = 32
 
 SAMPLE_DOCUMENTS = 20_000
 
+# From a pre-token, or the digest of a long one, to its number of pieces.
+Pieces = dict[str | bytes, int]
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: Path | str, n_common: int = COMMON_PRETOKENS) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, also for repeated rows and null ids.
@@ -74,7 +78,7 @@ class _ByteLevelTokenizer:
         self._definition = json.dumps(definition)
         self._special = sorted((token["content"] for token in added), key=len, reverse=True)
 
-    def frequencies(self, known: dict[str, int]) -> Column:
+    def frequencies(self, known: Pieces) -> Column:
         """For ``text``: the ``known_tokens`` that its pre-tokens in ``known`` give, and how often ``others`` occur."""
         split, special = splitter(), re.compile(f"({'|'.join(map(re.escape, self._special)) or '(?!)'})")
 
@@ -86,6 +90,8 @@ class _ByteLevelTokenizer:
                     counts.update(pretokens)
             total, others = 0, []
             for entry, n_pieces in zip(counts.items(), map(known.get, counts)):
+                if not n_pieces and len(entry[0]) > SPELLED_CHARACTERS:
+                    n_pieces = known.get(hashlib.sha256(entry[0].encode()).digest())
                 if n_pieces:
                     total += entry[1] * n_pieces
                 else:
@@ -110,11 +116,17 @@ class _ByteLevelTokenizer:
         return F.arrow_udf(count_pieces, "bigint")("pretoken")
 
 
-def _common_pieces(docs: DataFrame, tokenizer: _ByteLevelTokenizer, limit: int) -> dict[str, int]:
-    """The number of pieces of the short pre-tokens that most documents of a sample share."""
+def _common_pieces(docs: DataFrame, tokenizer: _ByteLevelTokenizer, limit: int) -> Pieces:
+    """The number of pieces of the pre-tokens that most documents of a sample share."""
     sample = docs.select("text").sample(min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1)), seed=0)
     pretokens = sample.select(F.explode(tokenizer.frequencies({})["others"]["pretoken"]).alias("pretoken"))
-    shared = pretokens.where(F.octet_length("pretoken") <= COMMON_PRETOKEN_BYTES).groupBy("pretoken").count()
-    common = shared.where("count > 1").select("count", "pretoken", tokenizer.n_pieces().alias("n_pieces"))
-    table = common.orderBy(F.desc("count"), "pretoken").limit(limit).toArrow()
-    return dict(zip(table["pretoken"].to_pylist(), table["n_pieces"].to_pylist()))
+    shared = pretokens.groupBy("pretoken").count().where("count > 1")
+    is_long = F.length("pretoken") > SPELLED_CHARACTERS
+    common = shared.select(
+        "count",
+        F.when(~is_long, F.col("pretoken")).alias("spelled"),
+        F.when(is_long, F.unhex(F.sha2("pretoken", 256))).alias("digest"),
+        tokenizer.n_pieces().alias("n_pieces"),
+    )
+    table = common.orderBy(F.desc("count"), "spelled", "digest").limit(limit).toArrow().to_pydict()
+    return {spelled or digest: n for spelled, digest, n in zip(table["spelled"], table["digest"], table["n_pieces"])}

@@ -9,10 +9,11 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from mailsieve.llm import bpe, queries
+from mailsieve.llm import bpe, queries, token_counts
 from mailsieve.llm.pretokens import SPLIT_PATTERN, splitter
 from mailsieve.llm.tables import tokenizer_file
 from mailsieve.llm.token_counts import count_tokens
+from mailsieve.sources.versioned import save
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows
 from tests.support.compare import assert_same_rows
 
@@ -102,6 +103,21 @@ def test_counts_do_not_depend_on_which_pretokens_are_common(spark):
     assert_same_rows(counts, library_counts(rows))
 
 
+def test_a_long_pretoken_that_many_documents_share_is_not_shuffled(spark, monkeypatch):
+    shuffled = set()
+
+    def save_and_note(rows, folder):
+        stored = save(rows, folder)
+        if "pretoken" in stored.columns:
+            shuffled.update(row.pretoken for row in stored.collect())
+        return stored
+
+    monkeypatch.setattr(token_counts, "save", save_and_note)
+    rows = [(n, f"{'=' * 80} {'é' * 32} {'😀' * 31} {n}") for n in range(30)] + [(30, "-" * 80)]
+    assert_same_rows(count_tokens(documents(spark, rows), tokenizer_file(queries.TOKENIZER_FILE)), library_counts(rows))
+    assert shuffled == {"-" * 80, *(f" {n}" for n in range(30))}
+
+
 def test_other_kinds_of_vocabulary_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(documents(spark, []), tokenizer_file("word_bpe_49k.json"))
