@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mailsieve.operators import csv_files, packing
 from mailsieve.operators.batching import BATCH_SIZE, Batching
 from mailsieve.runtime import cached, together
+from mailsieve.sources.files import read_text_lines
 from mailsieve.sources.folders import Folder, output_folder
 from mailsieve.sources.outbox import publish
 from mailsieve.sources.tables import SPLITS, read_csv_files, read_table, read_text_files
@@ -56,11 +57,21 @@ def publish_text_files(
     file_ids: Sequence[int] = (),
     batch_size: int = BATCH_SIZE,
     tail: str = "near_full",
+    raw: bool = False,
 ) -> DataFrame:
-    """Publish the lines of the given text files, or of all, as JSON arrays."""
-    files = _chosen(read_text_files(spark, data_dir), "file_id", file_ids)
-    envelopes = packing.pack_lines(files, Batching(batch_size, tail))
-    return publish(envelopes, output_folder(spark, out_dir), ["file_id", "batch_no"], batch_size)
+    """Publish the lines of the given text files, or of all, as JSON arrays.
+
+    With ``raw``, the text files in ``data_dir`` itself are published. They may be of any size, and
+    go by their ``path`` instead of a ``file_id``, so files can be added between runs.
+    """
+    if raw and file_ids:
+        raise ValueError("raw files have no ids; choose them by their folder")
+    batching = Batching(batch_size, tail)
+    if raw:
+        envelopes = packing.pack_numbered_lines(read_text_lines(Folder(spark, data_dir)), batching)
+    else:
+        envelopes = packing.pack_lines(_chosen(read_text_files(spark, data_dir), "file_id", file_ids), batching)
+    return publish(envelopes, output_folder(spark, out_dir), ["path" if raw else "file_id", "batch_no"], batch_size)
 
 
 def publish_flat_images(

@@ -39,9 +39,9 @@ def read_dataset_files(folder: Folder, whole_bytes: int = WHOLE_FILE_BYTES, part
     """
     is_large_csv = relative_path(folder).rlike(_CSV_PATH) & (F.col("_metadata.file_size") > whole_bytes)
     files = _whole_files(folder, unless=is_large_csv).select("path", F.lit(0).alias("part"), "content")
-    lines = folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True).where(is_large_csv)
+    lines = _cut_at_line_feeds(folder, is_large_csv)
     if not lines.isEmpty():
-        files = files.unionByName(cut_into_parts(_lines_as_written(lines, folder), part_lines))
+        files = files.unionByName(cut_into_parts(_lines_as_written(lines), part_lines))
     dataset, split = (F.nullif(F.regexp_extract("path", _CSV_PATH, group), F.lit("")) for group in (1, 2))
     # Only the names are ranked, since a few of them may stand for more content than one task can hold.
     ids = checkpointed(rank_rows(checkpointed(files.drop("content")), [], ["path", "part"], "file_id"))
@@ -50,6 +50,17 @@ def read_dataset_files(folder: Folder, whole_bytes: int = WHOLE_FILE_BYTES, part
     )
 
 
+def read_text_lines(folder: Folder) -> DataFrame:
+    """``path``, ``line_no`` from 1 and ``line`` for the files that ``read_dataset_files`` takes as text.
+
+    No file is held whole, so one of any size is read by many tasks. LF, CRLF and a lone CR all end
+    a line and are kept as LF. A byte order mark is dropped, and an empty file has no lines.
+    """
+    scan = _cut_at_line_feeds(folder, ~relative_path(folder).rlike(_CSV_PATH))
+    lines = _lines_as_written(scan.withColumn("value", F.explode(F.split("value", r"\r(?!\z)"))))
+    return lines.withColumn("line", F.regexp_replace("line", r"\r\n?", "\n"))
+
+
 def read_metric_logs(folder: Folder) -> DataFrame:
     """Rows of ``metric_logs`` from the CSV files under ``[<experiment number>/]<file_path>``, or from an export."""
     lines = folder.spark.read.text(folder.path, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
@@ -130,14 +141,19 @@ def _line_origin() -> list[Column]:
     return [F.col("_metadata.file_path").alias("address"), F.col("_metadata.file_block_start").alias("block_start")]
 
 
-def _lines_as_written(scan: DataFrame, folder: Folder) -> DataFrame:
-    """``path``, ``line_no`` and ``line``, with the line feed that the scan took off.
+def _cut_at_line_feeds(folder: Folder, chosen: Column) -> DataFrame:
+    scan = folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True).where(chosen)
+    return scan.select(relative_path(folder).alias("path"), *_line_origin(), "_metadata.file_size", "value")
+
+
+def _lines_as_written(scan: DataFrame) -> DataFrame:
+    """``path``, ``line_no`` and ``line``, with a line feed for the one byte that was cut from each line's end.
 
     The file's size tells whether its last line had one. The scan also drops a byte order mark, of three bytes.
     """
-    lines = checkpointed(scan.select(relative_path(folder).alias("path"), *_line_origin(), "_metadata.file_size", "*"))
+    lines = checkpointed(scan)
     surplus = "sum(octet_length(value) + 1L) - max(file_size)"
-    endings = lines.groupBy("path").agg(F.expr(f"if(({surplus}) % 3 = 0, NULL, count(*)) AS unended_line"))
+    endings = lines.groupBy("path").agg(F.expr(f"if({surplus} IN (1, -2), count(*), NULL) AS unended_line"))
     numbered = lookup(number_lines(lines, ["path"]), checkpointed(endings), ["path"])
     return numbered.selectExpr("path", "line_no", r"if(line_no = unended_line, value, value || '\n') AS line")
 
