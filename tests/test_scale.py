@@ -1,6 +1,7 @@
 """The building blocks that keep jobs distributed, and the plans that come of them."""
 
 import random
+from dataclasses import astuple
 from itertools import accumulate
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve import catalogue
-from mailsieve.learners import MultinomialNaiveBayes
+from mailsieve.learners import MultinomialNaiveBayes, NewtonSvm, linear
 from mailsieve.operators import ordering
 from mailsieve.operators.emails import field_bigrams
 from mailsieve.operators.embedding import embed_fields
@@ -178,3 +179,36 @@ def test_a_trigger_lists_no_history_and_reads_few_files_even_for_an_old_key(spar
         ledger.record(new.coalesce(1), trigger)
     assert n_files == [0, 1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2]
     assert_same_rows(earlier, [(0,), (6000,)])
+
+
+def noisy_batches(spark, sizes: list[int]) -> DataFrame:
+    """Batches with so many training rows, and one held-out row each."""
+    rng = random.Random(8)
+    places = [(3 * n, place < size) for n, size in enumerate(sizes) for place in range(size + 1)]
+    points = [[rng.random(), rng.random()] for _ in places]
+    rows = [(*place, point, int(point[0] + rng.gauss(0, 0.2) > point[1])) for place, point in zip(places, points)]
+    rng.shuffle(rows)
+    return spark.createDataFrame(rows, "batch_id bigint, is_train boolean, features array<double>, label int")
+
+
+def test_the_linear_learner_needs_no_job_of_its_own_for_a_small_batch(spark):
+    context = spark.sparkContext
+    with cached(noisy_batches(spark, [20] * 40)) as rows:
+        context.setLocalProperty("spark.jobGroup.id", "small linear batches")
+        versions = list(NewtonSvm(width=2).learn_in_order(rows))
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [model.rows_seen for _, model in versions] == list(range(20, 801, 20))
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("small linear batches")) < 10
+
+
+def test_stretches_of_batches_are_bounded_and_give_the_models_of_single_updates(spark, monkeypatch):
+    for name, value in {"LEAST_ROWS_PER_TASK": 50, "STRETCH_ROWS": 80, "STRETCH_BATCHES": 3}.items():
+        monkeypatch.setattr(linear, name, value)
+    sizes, learner = [0, 30, 1, 40, 40, 20, 90, 0], NewtonSvm(width=2)
+    assert [list(stretch) for stretch in linear._stretches(enumerate(sizes))] == [[0, 1, 2], [3, 4], [5], [6], [7]]
+    with cached(noisy_batches(spark, sizes)) as rows:
+        model, expected = learner.untrained(), []
+        for batch_id in range(0, 3 * len(sizes), 3):
+            model = learner.update(model, rows.where(f"batch_id = {batch_id} AND is_train"))
+            expected.append((batch_id, *astuple(model)))
+        assert_same_rows([(batch_id, *astuple(model)) for batch_id, model in learner.learn_in_order(rows)], expected)
