@@ -65,6 +65,12 @@ def test_exported_logs_import_to_the_same_metrics(spark, awkward_dir, tmp_path,
     assert_same_rows(counted(parse(read_metric_logs(out / "export/version=0"))), imported.drop("line_no"))
 
 
+def test_an_exported_run_is_one_file_and_nothing_else(spark, tmp_path, out):
+    run_reports.import_metric_logs(spark, logs(tmp_path, "logs", {1: "1,1,1,0.5,nan"}), out.path)
+    files = Path(out.path, "export/version=0").glob("*/*/*")
+    assert [file.read_bytes() for file in files] == [b"1.0,1.0,1.0,0.5,nan\n"]
+
+
 def test_the_clustering_report_names_what_it_could_not_use(spark, awkward_dir, out):
     centroid_reports.clustering_run_report(spark, awkward_dir, out.path)
     reasons = load(out / "rejected_files").groupBy("reason").count()
