@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailsieve.operators import emails, featuriser, skipgram
-from mailsieve.plans import features
+from mailsieve.operators.lookup import lookup
+from mailsieve.plans import features, studies
 from tests.support import awkward
 from tests.support.compare import assert_same_rows
 from tests.support.tables import write_tables
@@ -58,3 +59,15 @@ def test_many_shards_are_merged_by_more_tasks_into_the_same_vectors(spark, monke
     assert learned.rdd.getNumPartitions() == 12
     monkeypatch.setattr(skipgram, "MOST_SHARDS_PER_TASK", 1000)
     assert_same_rows(learned, skipgram.fit_vectors(texts, ["model"], settings))
+
+
+def test_refit_and_frozen_features_both_cut_their_texts_by_size(largest_shares):
+    shares = largest_shares(studies.refit_versus_frozen_features, featuriser)
+    assert len(shares) == 2 and max(shares) < 0.75
+
+
+def test_a_large_table_is_joined_by_the_tasks_asked_for(spark, nothing_fits_in_a_broadcast):
+    rows, table = spark.range(3000), spark.range(0, 3000, 2).selectExpr("id", "-id AS value")
+    joined = lookup(rows, table, ["id"], tasks=20).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in joined}) == 20
+    assert_same_rows([row[:2] for row in joined], rows.join(table, "id", "left"))
